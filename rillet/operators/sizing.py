@@ -1,0 +1,21 @@
+"""Broadcasting only what is proven small.
+
+``broadcast_if_small`` counts the rows of a candidate side (one cheap job over an already small
+or heavily filtered table) and hints a broadcast only under the limit; above it the join stays a
+shuffle join, which adaptive execution may still turn into a broadcast from runtime sizes.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged."""
+    if df.isStreaming:
+        return df
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
