@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_B = "_order_bucket"
+_B = "__order_bucket"
 
 
 def _cols(cs) -> list[Column]:
@@ -32,13 +32,13 @@ def _cols(cs) -> list[Column]:
 def _join_carry(df: DataFrame, carry: DataFrame, keys: Sequence[str], payload: Sequence[str]) -> DataFrame:
     """Attach the per-(key, bucket) carry columns ``payload`` to every row of ``df``."""
     names = list(keys) + [_B]
-    renamed = carry.select(*[F.col(n).alias(f"_k{i}") for i, n in enumerate(names)], *payload)
+    renamed = carry.select(*[F.col(n).alias(f"__k{i}") for i, n in enumerate(names)], *payload)
     cond = None
     for i, n in enumerate(names):
-        c = df[n].eqNullSafe(renamed[f"_k{i}"])
+        c = df[n].eqNullSafe(renamed[f"__k{i}"])
         cond = c if cond is None else cond & c
     out = df.join(renamed, cond, "left")
-    return out.drop(*[f"_k{i}" for i in range(len(names))])
+    return out.drop(*[f"__k{i}" for i in range(len(names))])
 
 
 def prefix_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], value, out: str,
@@ -49,15 +49,15 @@ def prefix_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], value,
     ``bucket`` must never decrease along ``order`` within a key.
     """
     val = F.col(value) if isinstance(value, str) else value
-    base = df.withColumn(_B, bucket).withColumn("_v", val)
+    base = df.withColumn(_B, bucket).withColumn("__v", val)
     upto = -1 if exclusive else Window.currentRow
     w = Window.partitionBy(*keys, _B).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, upto)
-    d = base.withColumn("_local", F.coalesce(F.sum("_v").over(w), F.lit(0)))
-    totals = base.groupBy(*keys, _B).agg(F.sum("_v").alias("_bt"))
+    d = base.withColumn("__local", F.coalesce(F.sum("__v").over(w), F.lit(0)))
+    totals = base.groupBy(*keys, _B).agg(F.sum("__v").alias("__bt"))
     wb = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.withColumn("_off", F.coalesce(F.sum("_bt").over(wb), F.lit(0))).drop("_bt")
-    d = _join_carry(d, totals, keys, ["_off"])
-    return d.withColumn(out, F.col("_local") + F.col("_off")).drop("_local", "_off", "_v", _B)
+    totals = totals.withColumn("__off", F.coalesce(F.sum("__bt").over(wb), F.lit(0))).drop("__bt")
+    d = _join_carry(d, totals, keys, ["__off"])
+    return d.withColumn(out, F.col("__local") + F.col("__off")).drop("__local", "__off", "__v", _B)
 
 
 def prefix_count(df: DataFrame, keys: Sequence[str], order: Sequence[str], out: str,
@@ -73,18 +73,18 @@ def previous_row(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols:
     base = df.withColumn(_B, bucket)
     order_struct = F.struct(*_cols(order))
     w = Window.partitionBy(*keys, _B).orderBy(*_cols(order))
-    d = base.withColumn("_first", F.row_number().over(w) == 1)
+    d = base.withColumn("__first", F.row_number().over(w) == 1)
     for c in cols:
-        d = d.withColumn(f"_lag_{c}", F.lag(c, 1).over(w))
+        d = d.withColumn(f"__lag_{c}", F.lag(c, 1).over(w))
     last = base.groupBy(*keys, _B).agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols]), order_struct).alias("_last"))
+        F.max_by(F.struct(*[F.col(c) for c in cols]), order_struct).alias("__last"))
     wb = Window.partitionBy(*keys).orderBy(_B)
-    carry = last.withColumn("_carry", F.lag("_last", 1).over(wb)).drop("_last")
-    d = _join_carry(d, carry, keys, ["_carry"])
+    carry = last.withColumn("__carry", F.lag("__last", 1).over(wb)).drop("__last")
+    d = _join_carry(d, carry, keys, ["__carry"])
     for c in cols:
         d = d.withColumn(f"{prefix}{c}",
-                         F.when(F.col("_first"), F.col("_carry")[c]).otherwise(F.col(f"_lag_{c}")))
-    return d.drop("_first", "_carry", _B, *[f"_lag_{c}" for c in cols])
+                         F.when(F.col("__first"), F.col("__carry")[c]).otherwise(F.col(f"__lag_{c}")))
+    return d.drop("__first", "__carry", _B, *[f"__lag_{c}" for c in cols])
 
 
 def running_max_before(df: DataFrame, order: Sequence[str], value, out: str,
@@ -95,16 +95,16 @@ def running_max_before(df: DataFrame, order: Sequence[str], value, out: str,
     order); it still runs one task per bucket, and only the per-bucket maxima meet in one place.
     """
     val = F.col(value) if isinstance(value, str) else value
-    base = df.withColumn(_B, bucket).withColumn("_v", val)
+    base = df.withColumn(_B, bucket).withColumn("__v", val)
     w = Window.partitionBy(*keys, _B).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, -1)
-    d = base.withColumn("_local", F.max("_v").over(w))
-    maxima = base.groupBy(*keys, _B).agg(F.max("_v").alias("_bm"))
+    d = base.withColumn("__local", F.max("__v").over(w))
+    maxima = base.groupBy(*keys, _B).agg(F.max("__v").alias("__bm"))
     wb = (Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))).orderBy(_B) \
         .rowsBetween(Window.unboundedPreceding, -1)
-    maxima = maxima.withColumn("_carry", F.max("_bm").over(wb)).drop("_bm")
-    d = _join_carry(d, maxima, keys, ["_carry"])
-    return d.withColumn(out, F.greatest(F.col("_local"), F.col("_carry"))) \
-        .drop("_local", "_carry", "_v", _B)
+    maxima = maxima.withColumn("__carry", F.max("__bm").over(wb)).drop("__bm")
+    d = _join_carry(d, maxima, keys, ["__carry"])
+    return d.withColumn(out, F.greatest(F.col("__local"), F.col("__carry"))) \
+        .drop("__local", "__carry", "__v", _B)
 
 
 def arrival_bucket(order_col: str, width: int) -> Column:
