@@ -162,6 +162,20 @@ def catalog_access_table(spark: SparkSession, base_dir: str, table: str = "acces
     return read_catalog_table(spark, table)
 
 
+def owner_table_copy(spark: SparkSession, base_dir: str, target: str = "domain_owners_copy") -> DataFrame:
+    """Copy the owner table, unchanged, into a new table and read the target back.
+
+    Against a database, ``rillet.sinks.tables.copy_jdbc_table`` does the same with parallel id
+    range reads and batched inserts.
+    """
+    from rillet.sinks.tables import copy_to_catalog_table
+    ensure_utc(spark)
+    owners = read_table(spark, base_dir, "domain_owners").select("id", "user_id", "domain")
+    return copy_to_catalog_table(owners, target).select("id", "user_id", "domain")
+
+
+OWNER_TABLE_COPY_SQL = "SELECT id, user_id, domain FROM domain_owners"
+
 # DuckDB form of the valid access rows; the other statements build on it.
 VALID_ACCESS_ROWS_SQL = r"""
 WITH raw AS (
@@ -185,6 +199,8 @@ WHERE len(f) = 8
 
 ACCESS_LOG_LOAD_SQL = VALID_ACCESS_ROWS_SQL
 
+CATALOG_ACCESS_TABLE_SQL = VALID_ACCESS_ROWS_SQL
+
 ACCESS_PARTITION_ROUTING_SQL = f"""
 SELECT line_id, domain,
        CAST(CASE WHEN domain = 'shop0.site000.example.test' THEN 0

@@ -216,4 +216,15 @@ SELECT strftime(make_timestamp(ts * 1000000), '%Y-%m-%d--%H') AS bucket,
 FROM behavior_log WHERE ts IS NOT NULL
 """
 
+BEHAVIOR_JSON_MESSAGES_SQL = """
+SELECT CAST(user_id AS VARCHAR) AS msg_key,
+       '{' || concat_ws(',',
+           CASE WHEN user_id IS NOT NULL THEN '"user_id":' || user_id END,
+           CASE WHEN item_id IS NOT NULL THEN '"item_id":' || item_id END,
+           CASE WHEN category_id IS NOT NULL THEN '"category_id":' || category_id END,
+           CASE WHEN behavior IS NOT NULL THEN '"behavior":' || to_json(behavior) END,
+           CASE WHEN ts IS NOT NULL THEN '"ts":' || ts END) || '}' AS value
+FROM behavior_log
+"""
+
 PROCESSED_ROW_METRIC_SQL = "SELECT count(*) AS rows_processed FROM behavior_log"
