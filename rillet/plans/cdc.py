@@ -99,7 +99,8 @@ def wide_cells_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # DuckDB form of the deciding change per table and id.
 CHANGE_STATE_SQL = """
-SELECT tbl, id, arg_max(op, seq) AS op, arg_max(after, seq) AS after FROM db_changes GROUP BY tbl, id
+SELECT tbl, id, s.op AS op, s.after AS after
+FROM (SELECT tbl, id, arg_max({'op': op, 'after': after}, seq) AS s FROM db_changes GROUP BY tbl, id)
 """
 
 CDC_PERSON_SNAPSHOT_SQL = f"""
@@ -132,8 +133,8 @@ WITH p AS ({CDC_PERSON_SNAPSHOT_SQL}),
            FROM p, (VALUES ('name'), ('age'), ('is_man'), ('phone')) t(q),
            LATERAL (SELECT CASE q WHEN 'name' THEN name WHEN 'age' THEN CAST(age AS VARCHAR)
                                   WHEN 'is_man' THEN CAST(is_man AS VARCHAR) ELSE phone END AS v))
-SELECT row_key, 'info' AS family, q AS qualifier, arg_max(v, id) AS value
-FROM c WHERE row_key IS NOT NULL GROUP BY row_key, q HAVING arg_max(v, id) IS NOT NULL
+SELECT row_key, 'info' AS family, q AS qualifier, arg_max({'v': v}, id).v AS value
+FROM c WHERE row_key IS NOT NULL GROUP BY row_key, q HAVING arg_max({'v': v}, id).v IS NOT NULL
 """
 
 WIDE_CELLS_SCAN_SQL = f"""

@@ -1,0 +1,91 @@
+"""A keyed table on shared files that micro-batches update exactly once.
+
+Each attempt at a micro-batch writes its rows to a fresh folder ``batch=<id>/<attempt>``, then
+records that folder in ``_commits/<id>``. A batch whose id is already recorded is skipped, so a
+batch replayed after a failure is never applied twice; an attempt that failed before its record
+was written is ignored by readers and the replay writes a new attempt, so nothing is lost
+either. Readers see only recorded attempts, and per key the row of the latest batch wins; a
+``_deleted`` flag makes a row a tombstone that hides the key.
+
+The commit record is one small file created through the cluster file system (HDFS, object
+stores), so the protocol needs no database and no driver-side data: the rows are written by the
+executors. Nothing is ever deleted.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+DELETED = "_deleted"
+BATCH = "_batch"
+
+
+class KeyedTable:
+    """Latest row per ``keys`` over all committed batches under ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = list(keys)
+        jvm = spark.sparkContext._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self._fs = self._Path(self.path).getFileSystem(conf)
+
+    def _commit_path(self, batch_id: int):
+        return self._Path(f"{self.path}/_commits/{batch_id}")
+
+    def committed(self, batch_id: int) -> bool:
+        return bool(self._fs.exists(self._commit_path(batch_id)))
+
+    def committed_folders(self) -> dict[int, str]:
+        d = self._Path(f"{self.path}/_commits")
+        if not self._fs.exists(d):
+            return {}
+        out = {}
+        for status in self._fs.listStatus(d):
+            stream = self._fs.open(status.getPath())
+            try:
+                reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
+                    self.spark.sparkContext._jvm.java.io.InputStreamReader(stream))
+                out[int(status.getPath().getName())] = reader.readLine()
+            finally:
+                stream.close()
+        return dict(sorted(out.items()))
+
+    def write_batch(self, rows: DataFrame, batch_id: int, deleted: bool | None = None) -> bool:
+        """Apply one batch: rows to upsert (or, with a ``_deleted`` column, to delete).
+
+        Returns False when the batch was already committed and so skipped.
+        """
+        if self.committed(batch_id):
+            return False
+        out = rows
+        if DELETED not in out.columns:
+            out = out.withColumn(DELETED, F.lit(bool(deleted)))
+        folder = f"{self.path}/batch={batch_id}/{uuid.uuid4().hex}"
+        out.withColumn(BATCH, F.lit(batch_id).cast("long")).write.parquet(folder)
+        stream = self._fs.create(self._commit_path(batch_id), False)
+        try:
+            stream.write(bytearray(folder.encode("utf-8")))
+        finally:
+            stream.close()
+        return True
+
+    def read(self, with_tombstones: bool = False) -> DataFrame:
+        """Current rows: per key, the row of the latest committed batch."""
+        folders = list(self.committed_folders().values())
+        if not folders:
+            raise ValueError(f"no committed batches under {self.path}")
+        allrows = self.spark.read.parquet(*folders)
+        cols = [c for c in allrows.columns if c not in self.keys and c != BATCH]
+        latest = allrows.groupBy(*self.keys).agg(
+            F.max_by(F.struct(*[F.col(c) for c in cols]), BATCH).alias("_r"))
+        out = latest.select(*self.keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
+        if not with_tombstones:
+            out = out.where(~F.col(DELETED)).drop(DELETED)
+        return out
