@@ -133,8 +133,8 @@ WITH p AS ({CDC_PERSON_SNAPSHOT_SQL}),
            FROM p, (VALUES ('name'), ('age'), ('is_man'), ('phone')) t(q),
            LATERAL (SELECT CASE q WHEN 'name' THEN name WHEN 'age' THEN CAST(age AS VARCHAR)
                                   WHEN 'is_man' THEN CAST(is_man AS VARCHAR) ELSE phone END AS v))
-SELECT row_key, 'info' AS family, q AS qualifier, arg_max({'v': v}, id).v AS value
-FROM c WHERE row_key IS NOT NULL GROUP BY row_key, q HAVING arg_max({'v': v}, id).v IS NOT NULL
+SELECT row_key, 'info' AS family, q AS qualifier, arg_max({{'v': v}}, id).v AS value
+FROM c WHERE row_key IS NOT NULL GROUP BY row_key, q HAVING arg_max({{'v': v}}, id).v IS NOT NULL
 """
 
 WIDE_CELLS_SCAN_SQL = f"""
