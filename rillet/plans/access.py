@@ -201,6 +201,10 @@ ACCESS_LOG_LOAD_SQL = VALID_ACCESS_ROWS_SQL
 
 CATALOG_ACCESS_TABLE_SQL = VALID_ACCESS_ROWS_SQL
 
+ACCESS_LOG_REJECTS_SQL = f"""
+SELECT line_id, line FROM access_lines WHERE line_id NOT IN (SELECT line_id FROM ({VALID_ACCESS_ROWS_SQL}) v)
+"""
+
 ACCESS_PARTITION_ROUTING_SQL = f"""
 SELECT line_id, domain,
        CAST(CASE WHEN domain = 'shop0.site000.example.test' THEN 0

@@ -43,7 +43,7 @@ def action_payload_parse(spark: SparkSession, base_dir: str) -> DataFrame:
                     j["id"].alias("user_key"), F.trim(j["info"]).alias("info"))
 
 
-def rejected_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
+def action_payload_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Payloads that do not parse, with their action_id: the quarantine."""
     return parse_actions(_actions(spark, base_dir)).where(~F.col("_ok")).select("action_id", "payload")
 
@@ -100,6 +100,11 @@ FROM (SELECT *, {_PAYLOAD} AS j FROM user_actions) a
 WHERE json_valid(j) AND json_type(j) = 'OBJECT'
 """
 
+ACTION_PAYLOAD_REJECTS_SQL = f"""
+SELECT action_id, payload FROM user_actions
+WHERE action_id NOT IN (SELECT action_id FROM ({ACTION_PAYLOAD_PARSE_SQL}) a)
+"""
+
 _RULES = """
 SELECT condition_id, first_action, second_action, topic, effective_at AS valid_from,
        lead(effective_at) OVER (ORDER BY effective_at, rule_seq) AS valid_to

@@ -58,6 +58,11 @@ def car_readings_typed(spark: SparkSession, base_dir: str) -> DataFrame:
     return typed_readings(_readings(spark, base_dir))
 
 
+def car_reading_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The quarantine of the validation: readings whose time cannot be read, with their seq."""
+    return invalid_readings(_readings(spark, base_dir)).select("seq", "point_id", "car_id", "event_time", "speed")
+
+
 def point_hourly_speed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per checkpoint and UTC hour: readings, distinct cars, mean and max speed."""
     rows = car_readings_typed(spark, base_dir)
@@ -187,6 +192,11 @@ SELECT seq, point_id, car_id, event_ts, epoch_ms(event_ts) AS event_ms,
 FROM ({TYPED_READINGS_SQL}) r
 """
 
+CAR_READING_REJECTS_SQL = f"""
+SELECT seq, point_id, car_id, event_time, speed FROM car_readings
+WHERE seq NOT IN (SELECT seq FROM ({TYPED_READINGS_SQL}) r)
+"""
+
 POINT_HOURLY_SPEED_SQL = f"""
 SELECT point_id, date_trunc('hour', event_ts) AS hour, count(*) AS readings, count(DISTINCT car_id) AS cars,
        avg(speed) AS avg_speed, max(speed) AS max_speed

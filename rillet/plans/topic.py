@@ -115,6 +115,21 @@ FROM ({TYPED_USER_LOG_SQL}) t WHERE ts IS NOT NULL GROUP BY 1
 
 HOURLY_PV_UV_CHANGELOG_SQL = HOURLY_PV_UV_UPSERT_SQL
 
+USER_LOG_REJECTS_SQL = f"""
+SELECT DISTINCT ON (topic, part_no, msg_offset) topic, part_no, msg_offset, msg_key, value
+FROM user_log_topic
+WHERE topic = 'user_behavior'
+  AND (part_no, msg_offset) NOT IN (SELECT (part_no, msg_offset) FROM ({TYPED_USER_LOG_SQL}) t WHERE ts IS NOT NULL)
+"""
+
+HOURLY_PV_UV_VERSIONS_SQL = f"""
+SELECT strftime(ts, '%Y-%m-%d %H:00') AS dt, part_no, msg_offset,
+       count(*) OVER w AS pv, count(DISTINCT user_id) OVER w AS uv
+FROM ({TYPED_USER_LOG_SQL}) t WHERE ts IS NOT NULL
+WINDOW w AS (PARTITION BY strftime(ts, '%Y-%m-%d %H:00') ORDER BY part_no, msg_offset
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
 PV_UV_ROLLUP_SQL = f"""
 SELECT CAST(ts AS DATE) AS day, CAST(hour(ts) AS INTEGER) AS hour, count(*) AS pv, count(DISTINCT user_id) AS uv
 FROM ({TYPED_USER_LOG_SQL}) t WHERE ts IS NOT NULL

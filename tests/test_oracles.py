@@ -81,6 +81,11 @@ JOBS = [
     (actions, "action_payload_parse", "ACTION_PAYLOAD_PARSE_SQL"),
     (actions, "action_rule_asof", "ACTION_RULE_ASOF_SQL"),
     (actions, "action_rule_matches", "ACTION_RULE_MATCHES_SQL"),
+    (access, "access_log_rejects", "ACCESS_LOG_REJECTS_SQL"),
+    (topic, "user_log_rejects", "USER_LOG_REJECTS_SQL"),
+    (topic, "hourly_pv_uv_versions", "HOURLY_PV_UV_VERSIONS_SQL"),
+    (cars, "car_reading_rejects", "CAR_READING_REJECTS_SQL"),
+    (actions, "action_payload_rejects", "ACTION_PAYLOAD_REJECTS_SQL"),
 ]
 
 FOLDERS = ["sf0.001", "odd"]
