@@ -60,9 +60,12 @@ class KeyedTable:
     def write_batch(self, rows: DataFrame, batch_id: int, deleted: bool | None = None) -> bool:
         """Apply one batch: rows to upsert (or, with a ``_deleted`` column, to delete).
 
-        Returns False when the batch was already committed and so skipped.
+        Returns False when the batch was already committed and so skipped. A skipped batch is
+        still evaluated (into a no-op sink), so that stateful steps upstream of a streaming write
+        advance and commit their state for that batch exactly as on the first attempt.
         """
         if self.committed(batch_id):
+            rows.write.format("noop").mode("overwrite").save()
             return False
         out = rows
         if DELETED not in out.columns:

@@ -25,7 +25,8 @@ SQL_DIR = os.path.join(os.path.dirname(os.path.dirname(__file__)), "plans", "sql
 def script_statements(script: str) -> list[str]:
     """The statements of a script: text between ``;`` line endings, comment lines dropped."""
     body = "\n".join(line for line in script.splitlines() if not line.lstrip().startswith("--"))
-    return [s.strip() for s in body.replace(";\r\n", ";\n").split(";\n") if s.strip().rstrip(";")]
+    parts = body.replace(";\r\n", ";\n").split(";\n")
+    return [p.strip().rstrip(";").strip() for p in parts if p.strip().rstrip(";").strip()]
 
 
 def run_script(spark: SparkSession, script: str, sources: dict[str, DataFrame]) -> DataFrame:
@@ -34,7 +35,7 @@ def run_script(spark: SparkSession, script: str, sources: dict[str, DataFrame])
         df.createOrReplaceTempView(name)
     out = None
     for stmt in script_statements(script):
-        out = spark.sql(stmt.rstrip(";"))
+        out = spark.sql(stmt)
     if out is None:
         raise ValueError("empty script")
     return out
