@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rillet.plans import access, documents, shop, topic
@@ -22,8 +23,11 @@ def small() -> str:
 
 
 def split_into_files(df, folder: str, n: int, order: str) -> None:
-    """Write ``df`` as ``n`` Parquet files in ``order`` ranges, so a replay reads them in turn."""
-    df.repartitionByRange(n, order).write.parquet(folder)
+    """Write ``df`` as ``n`` Parquet files of consecutive ``order`` ranges, one after another, so
+    a replay reads them in arrival order."""
+    ranked = df.withColumn("_chunk", F.ntile(n).over(Window.orderBy(order)))
+    for i in range(1, n + 1):
+        ranked.where(F.col("_chunk") == i).drop("_chunk").coalesce(1).write.mode("append").parquet(folder)
 
 
 def test_keyed_table_skips_replayed_batches(spark, tmp_path):
@@ -123,3 +127,38 @@ def test_bucketed_lines_round_trip(spark, tmp_path):
     write_bucketed_lines(rows, root, max_lines_per_file=50)
     back = read_bucketed_lines(spark, root)
     assert back.exceptAll(rows).count() == 0 and rows.exceptAll(back).count() == 0
+
+
+def test_cdc_sync_over_out_of_order_batches(spark, tmp_path):
+    from rillet.plans import cdc
+    from rillet.streaming.cdc_sync import run_cdc_sync
+    feed = spark.read.parquet(os.path.join(data_root(), "odd", "db_changes.parquet"))
+    src = str(tmp_path / "src")
+    # Batches cut by a hash of seq, so later batches carry older changes too.
+    feed.withColumn("_part", F.pmod(F.hash("seq"), F.lit(3))).repartition(3, "_part").drop("_part").write.parquet(src)
+    state = KeyedTable(spark, str(tmp_path / "state"), ["tbl", "id"])
+    target = KeyedTable(spark, str(tmp_path / "target"), ["id"])
+    run_available(run_cdc_sync(folder_stream(spark, src, feed, max_files_per_trigger=1), state, target,
+                               str(tmp_path / "ck")))
+    got = sorted(map(tuple, target.read().select("id", "age", "name").collect()), key=str)
+    want = sorted(map(tuple, cdc.cdc_person_age_sync(spark, os.path.join(data_root(), "odd")).collect()), key=str)
+    assert got == want
+
+
+def test_late_split_over_batches_equals_batch_rules(spark, tmp_path):
+    from rillet.plans import cars
+    from rillet.streaming.late import HighWaterMarks, run_late_split
+    readings = spark.read.parquet(os.path.join(small(), "car_readings.parquet"))
+    src = str(tmp_path / "src")
+    split_into_files(readings, src, 4, "seq")
+    marks = HighWaterMarks(spark, str(tmp_path / "marks"))
+    accepted = KeyedTable(spark, str(tmp_path / "acc"), ["seq"])
+    side = KeyedTable(spark, str(tmp_path / "late"), ["seq"])
+    run_available(run_late_split(folder_stream(spark, src, readings, max_files_per_trigger=1), marks, accepted,
+                                 side, str(tmp_path / "ck")))
+    assert len(marks.table.committed_folders()) == 4
+    got = side.read()
+    want = cars.too_late_readings(spark, small())
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    n_acc = accepted.read().count()
+    assert n_acc + got.count() == cars.car_readings_typed(spark, small()).count()
