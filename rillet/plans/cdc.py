@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.functions.json import is_object, parse_object
+from rillet.operators.dedupe import one_row_per_key
 from rillet.operators.wide_cells import reversed_key, scan_rows, to_cells
 from rillet.session import ensure_utc
 from rillet.sources.cdc import (PERSON_AGE_DDL, PERSON_DDL, change_state, person_age_join,
@@ -58,7 +59,7 @@ def join_changelog(feed: DataFrame) -> DataFrame:
     row existed. Returns ``seq, id, change, age, name``; the last change per id that is an upsert
     equals the synced target.
     """
-    c = feed.dropDuplicates(["seq"])
+    c = one_row_per_key(feed, ["seq"])
     w = Window.partitionBy("id").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     person = F.last(F.when(F.col("tbl") == "person", F.struct("op", "after")), ignorenulls=True).over(w)
     age = F.last(F.when(F.col("tbl") == "person_age", F.struct("op", "after")), ignorenulls=True).over(w)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillet.operators.dedupe import one_row_per_key
 from rillet.operators.sequences import adjacent_pairs
 from rillet.session import ensure_utc
 from rillet.sources.tables import read_table
@@ -24,7 +25,7 @@ TIME_BUCKET_S = 86_400
 def login_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Login events, each ``log_id`` once (repeated rows are copies of one event)."""
     ensure_utc(spark)
-    return read_table(spark, base_dir, "login_log").dropDuplicates(["log_id"])
+    return one_row_per_key(read_table(spark, base_dir, "login_log"), ["log_id"])
 
 
 def consecutive_fail_matches(events: DataFrame, within_s: int = MATCH_WITHIN_S) -> DataFrame:

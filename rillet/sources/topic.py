@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions.json import is_object, parse_object
 from rillet.functions.time import iso_ts
+from rillet.operators.dedupe import one_row_per_key
 
 MESSAGE_ID = ["topic", "part_no", "msg_offset"]
 # Declared schema of the behaviour messages: every field is read as text.
@@ -51,7 +52,7 @@ def kafka_source(spark: SparkSession, servers: str, topics: str | None = None,
 
 def unique_messages(messages: DataFrame) -> DataFrame:
     """Each ``(topic, part_no, msg_offset)`` once: redelivered copies collapse."""
-    return messages.dropDuplicates(MESSAGE_ID)
+    return one_row_per_key(messages, MESSAGE_ID)
 
 
 def decode_user_log(messages: DataFrame) -> DataFrame:

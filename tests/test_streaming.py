@@ -162,3 +162,35 @@ def test_late_split_over_batches_equals_batch_rules(spark, tmp_path):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     n_acc = accepted.read().count()
     assert n_acc + got.count() == cars.car_readings_typed(spark, small()).count()
+
+
+def _memory_run(df, name: str, checkpoint: str):
+    q = (df.writeStream.format("memory").queryName(name).outputMode("append")
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    run_available(q)
+    return df.sparkSession.table(name)
+
+
+def test_stateful_segments_span_batches(spark, tmp_path):
+    from rillet.plans import cars
+    from rillet.streaming.stateful import stream_speed_segments
+    readings = spark.read.parquet(os.path.join(small(), "car_readings.parquet"))
+    src = str(tmp_path / "src")
+    split_into_files(readings, src, 3, "seq")
+    got = _memory_run(stream_speed_segments(folder_stream(spark, src, readings, 1)), "segments_t", str(tmp_path / "ck"))
+    want = cars.speed_stop_segments(spark, small())
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_stateful_login_alerts_hold_events_until_watermark(spark, tmp_path):
+    from rillet.plans import logins
+    from rillet.streaming.stateful import stream_login_alerts
+    events = spark.read.parquet(os.path.join(small(), "login_log.parquet"))
+    last = events.agg(F.max("event_time")).first()[0]
+    # A far-future event, made up for the test, moves the watermark past every real event.
+    flush = spark.createDataFrame([(10 ** 9, -1, "x", "success", last + 10 ** 6)], events.schema)
+    src = str(tmp_path / "src")
+    split_into_files(events.unionByName(flush), src, 3, "log_id")
+    got = _memory_run(stream_login_alerts(folder_stream(spark, src, events, 1)), "alerts_t", str(tmp_path / "ck"))
+    want = logins.consecutive_fail_matches(logins.login_events(spark, small()))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
