@@ -194,3 +194,25 @@ def test_stateful_login_alerts_hold_events_until_watermark(spark, tmp_path):
     got = _memory_run(stream_login_alerts(folder_stream(spark, src, events, 1)), "alerts_t", str(tmp_path / "ck"))
     want = logins.consecutive_fail_matches(logins.login_events(spark, small()))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_hot_items_stream_ranks_each_closed_window_once(spark, tmp_path):
+    from rillet.streaming.hot_items import run_hot_items
+    log = spark.read.parquet(os.path.join(small(), "behavior_log.parquet"))
+    views = log.where((F.col("behavior") == "pv") & F.col("item_id").isNotNull() & F.col("ts").isNotNull()) \
+        .select("item_id", F.timestamp_seconds("ts").alias("ts"))
+    last = views.agg(F.max("ts")).first()[0]
+    # A far-future view, made up for the test, closes every real window; its own never close.
+    flush = spark.createDataFrame([(-1, last)], "item_id long, ts timestamp").select(
+        "item_id", (F.col("ts") + F.expr("INTERVAL 30 DAYS")).alias("ts"))
+    src = str(tmp_path / "src")
+    split_into_files(views.unionByName(flush), src, 3, "ts")
+    top = KeyedTable(spark, str(tmp_path / "top"), ["window_start", "rank"])
+    reports = KeyedTable(spark, str(tmp_path / "reports"), ["window_end"])
+    run_available(run_hot_items(folder_stream(spark, src, views, 1), top, reports, str(tmp_path / "ck")))
+    got = top.read().select("window_start", "window_end", "rank", "item_id", "views")
+    want = shop.hot_items_report(spark, small())
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    text = reports.read().select("window_end", "report")
+    want_text = shop.hot_items_leaderboard_text(spark, small())
+    assert text.exceptAll(want_text).count() == 0 and want_text.exceptAll(text).count() == 0
