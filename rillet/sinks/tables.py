@@ -71,3 +71,82 @@ def copy_to_catalog_table(df: DataFrame, name: str, root: str | None = None,
 def _is_external(spark: SparkSession, name: str) -> bool:
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
     return any(r["col_name"] == "Type" and r["data_type"].upper() == "EXTERNAL" for r in rows)
+
+
+# Table recording which (query, batch) pairs a database target has applied.
+COMMIT_TABLE = "applied_batches"
+
+
+def _connect(spark: SparkSession, url: str, properties: dict[str, str] | None):
+    jvm = spark.sparkContext._jvm
+    props = jvm.java.util.Properties()
+    for k, v in (properties or {}).items():
+        props.setProperty(k, v)
+    return jvm.java.sql.DriverManager.getConnection(url, props)
+
+
+def _applied(conn, query_id: str, batch_id: int) -> bool:
+    st = conn.prepareStatement(f"SELECT 1 FROM {COMMIT_TABLE} WHERE query_id = ? AND batch_id = ?")
+    st.setString(1, query_id)
+    st.setLong(2, batch_id)
+    rs = st.executeQuery()
+    try:
+        return bool(rs.next())
+    finally:
+        rs.close()
+        st.close()
+
+
+def jdbc_upsert_batch(batch: DataFrame, batch_id: int, url: str, table: str, keys: list[str], query_id: str,
+                      order: str | None = None, deleted: str | None = None,
+                      properties: dict[str, str] | None = None, batch_rows: int = DEFAULT_BATCH_ROWS) -> bool:
+    """Apply one micro-batch to a keyed database table exactly once.
+
+    The batch is reduced to its last row per key (by ``order``), written by the executors into a
+    staging table made for this call, then merged into ``table`` (rows flagged ``deleted`` are
+    deleted) and recorded as ``(query_id, batch_id)`` in one transaction. A batch already recorded
+    is skipped, so replays after a failure change nothing. Returns False for a skipped batch.
+    """
+    import uuid
+
+    from pyspark.sql import functions as F
+    spark = batch.sparkSession
+    conn = _connect(spark, url, properties)
+    try:
+        conn.setAutoCommit(False)
+        if _applied(conn, query_id, batch_id):
+            conn.rollback()
+            batch.write.format("noop").mode("overwrite").save()
+            return False
+        cols = [c for c in batch.columns if c not in keys]
+        rows = batch
+        if order:
+            last = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(order))
+            rows = batch.groupBy(*keys).agg(last.alias("_r")).select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
+        staging = f"{table}_stage_{uuid.uuid4().hex[:12]}"
+        jdbc_append(rows, url, staging, batch_rows, properties)
+        values = [c for c in rows.columns if c != deleted]
+        on = " AND ".join(f"t.{k} = s.{k}" for k in keys)
+        sets = ", ".join(f"{c} = s.{c}" for c in values if c not in keys)
+        live = f"(SELECT * FROM {staging} WHERE NOT {deleted})" if deleted else staging
+        st = conn.createStatement()
+        try:
+            if deleted:
+                st.executeUpdate(f"DELETE FROM {table} t WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {on} AND s.{deleted})")
+            st.executeUpdate(
+                f"MERGE INTO {table} t USING {live} s ON ({on}) "
+                f"WHEN MATCHED THEN UPDATE SET {sets} "
+                f"WHEN NOT MATCHED THEN INSERT ({', '.join(values)}) VALUES ({', '.join('s.' + c for c in values)})")
+            rec = conn.prepareStatement(f"INSERT INTO {COMMIT_TABLE} (query_id, batch_id) VALUES (?, ?)")
+            rec.setString(1, query_id)
+            rec.setLong(2, batch_id)
+            rec.executeUpdate()
+            rec.close()
+            conn.commit()
+            st.executeUpdate(f"DROP TABLE {staging}")
+            conn.commit()
+        finally:
+            st.close()
+        return True
+    finally:
+        conn.close()
