@@ -15,16 +15,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillet.operators.ordered import arrival_bucket, running_max_before
+from rillet.operators.ordered import arrival_bucket, arrival_width, running_max_before
 
 
 def classify_lateness(df: DataFrame, arrival: str, event_ts: str, size_ms: int, delay_ms: int,
-                      grace_ms: int, bucket_width: int = 1_000_000) -> DataFrame:
+                      grace_ms: int, bucket_width: int | None = None) -> DataFrame:
     """Add ``wm`` (timestamp), ``window_start``, ``window_end`` and ``lateness``
     (``on_time``, ``late`` or ``too_late``) to every row.
 
-    ``arrival`` is a unique arrival number over the whole input.
+    ``arrival`` is a unique arrival number over the whole input. Without ``bucket_width`` the
+    arrival buckets are sized from the data (``arrival_width``).
     """
+    if bucket_width is None:
+        bucket_width = arrival_width(df, arrival)
     d = df.withColumn("_ems", F.unix_millis(F.col(event_ts)))
     d = running_max_before(d, [arrival], "_ems", "_max_before", arrival_bucket(arrival, bucket_width))
     start = F.col("_ems") - F.pmod(F.col("_ems"), F.lit(size_ms))

@@ -107,6 +107,17 @@ def running_max_before(df: DataFrame, order: Sequence[str], value, out: str,
         .drop("__local", "__carry", "__v", _B)
 
 
+def arrival_width(df: DataFrame, order_col: str, min_buckets: int = 64, max_width: int = 1_000_000) -> int:
+    """A bucket width for a whole-table scan along arrival numbers ``order_col``: at least
+    ``min_buckets`` buckets over the observed range, and never more than ``max_width`` arrival
+    numbers per bucket. One small aggregation (min and max of one column) decides it."""
+    lo, hi = df.agg(F.min(order_col), F.max(order_col)).first()
+    if lo is None:
+        return 1
+    span = int(hi) - int(lo) + 1
+    return max(1, min(max_width, -(-span // min_buckets)))
+
+
 def arrival_bucket(order_col: str, width: int) -> Column:
     """Bucket of an arrival number: consecutive ranges of ``width`` values."""
     return F.floor(F.col(order_col) / F.lit(width)).cast("long")

@@ -130,8 +130,7 @@ def car_trajectory_prefixes(spark: SparkSession, base_dir: str) -> DataFrame:
 def classified_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every readable reading with its watermark, window and lateness class."""
     rows = car_readings_typed(spark, base_dir).select("seq", "car_id", "event_ts")
-    return classify_lateness(rows, "seq", "event_ts", LATE_WINDOW_MS, LATE_DELAY_MS, LATE_GRACE_MS,
-                             SEQ_BUCKET)
+    return classify_lateness(rows, "seq", "event_ts", LATE_WINDOW_MS, LATE_DELAY_MS, LATE_GRACE_MS)
 
 
 def late_tolerant_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rillet.operators.late import classify_lateness
-from rillet.plans.cars import LATE_DELAY_MS, LATE_GRACE_MS, LATE_WINDOW_MS, SEQ_BUCKET, typed_readings
+from rillet.operators.ordered import arrival_width
+from rillet.plans.cars import LATE_DELAY_MS, LATE_GRACE_MS, LATE_WINDOW_MS, typed_readings
 from rillet.session import ensure_utc
 from rillet.sinks.keyed import KeyedTable
 from rillet.streaming.replay import run_available, scratch_dir, table_stream
@@ -49,7 +50,8 @@ def classify_batch(batch: DataFrame, prior_max_ms, arrival: str, event_ts: str)
         marker = batch.sparkSession.createDataFrame([(-(1 << 62), prior_max_ms)], f"{arrival} long, ms long").select(
             arrival, F.timestamp_millis("ms").alias(event_ts), F.lit(0).alias("_marker"))
         d = d.unionByName(marker, allowMissingColumns=True)
-    c = classify_lateness(d, arrival, event_ts, LATE_WINDOW_MS, LATE_DELAY_MS, LATE_GRACE_MS, SEQ_BUCKET)
+    c = classify_lateness(d, arrival, event_ts, LATE_WINDOW_MS, LATE_DELAY_MS, LATE_GRACE_MS,
+                          arrival_width(batch, arrival))
     return c.where(F.col("_marker") == 1).drop("_marker")
 
 
