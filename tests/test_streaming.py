@@ -216,3 +216,30 @@ def test_hot_items_stream_ranks_each_closed_window_once(spark, tmp_path):
     text = reports.read().select("window_end", "report")
     want_text = shop.hot_items_leaderboard_text(spark, small())
     assert text.exceptAll(want_text).count() == 0 and want_text.exceptAll(text).count() == 0
+
+
+def test_validated_load_splits_rows_and_rejects(spark, tmp_path):
+    from rillet.sources.access_log import parse_access_lines, rejected_access_lines
+    from rillet.streaming.loads import run_validated_load
+    lines = spark.read.parquet(os.path.join(data_root(), "odd", "access_lines.parquet"))
+    src = str(tmp_path / "src")
+    split_into_files(lines, src, 2, "line_id")
+    target = KeyedTable(spark, str(tmp_path / "typed"), ["line_id"])
+    quarantine = KeyedTable(spark, str(tmp_path / "q"), ["line_id"])
+    run_available(run_validated_load(folder_stream(spark, src, lines, 1), parse_access_lines, rejected_access_lines,
+                                     target, quarantine, str(tmp_path / "ck")))
+    typed, rejected = target.read(), quarantine.read()
+    assert typed.count() + rejected.count() == lines.count()
+    assert typed.exceptAll(parse_access_lines(lines)).count() == 0
+    assert rejected.select("line_id", "line").exceptAll(rejected_access_lines(lines)).count() == 0
+
+
+def test_observed_row_counter_sums_batches(spark, tmp_path):
+    from rillet.streaming.loads import observed_rows, total_observed
+    log = spark.read.parquet(os.path.join(small(), "behavior_log.parquet"))
+    src = str(tmp_path / "src")
+    split_into_files(log, src, 3, "ts")
+    q = (observed_rows(folder_stream(spark, src, log, 1)).writeStream.format("noop")
+         .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
+    run_available(q)
+    assert total_observed(q) == log.count()
