@@ -52,6 +52,16 @@ def tokenize(df: DataFrame, col: str, out: str = "word", mode: str = "ascii_lowe
     return df.select("*", F.explode(arr).alias(out))
 
 
+def parse_delimited(df: DataFrame, col: str, sep: str, ddl: str) -> DataFrame:
+    """Typed columns from delimited text lines (comma, tab or space separated) under ``ddl``.
+
+    Fields that do not fit their type become null; the original line is kept as ``line`` so that
+    callers can route such rows aside.
+    """
+    parsed = F.from_csv(F.col(col), ddl, {"sep": sep, "mode": "PERMISSIVE"})
+    return df.select(F.col(col).alias("line"), parsed.alias("_p")).select("line", "_p.*")
+
+
 def tuple_text(*cols) -> Column:
     """Render columns as a tuple line ``(a,b,...)``."""
     return F.concat(F.lit("("), F.concat_ws(",", *[_col(c).cast("string") for c in cols]), F.lit(")"))
