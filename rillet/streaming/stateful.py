@@ -181,3 +181,79 @@ def stream_login_alerts(events: DataFrame, delay: str = "20 seconds", within_s:
     return rows.groupBy("user_id").transformWithStateInPandas(
         statefulProcessor=ConsecutiveFailures(within_s), outputStructType=ALERT_OUTPUT,
         outputMode="Append", timeMode="EventTime")
+
+
+RECONCILE_OUTPUT = "order_id string, status string, order_time long, pay_time long, channel string"
+
+
+class OrderPayReconciler(StatefulProcessor):
+    """Per order id: the earliest order and the earliest payment (ties by channel), decided once
+    ``timeout_ms`` of event time has passed the later of the two first sightings. A decided order
+    keeps only a small marker, so later repeats are ignored."""
+
+    def __init__(self, timeout_ms: int = 5000):
+        self.timeout = timeout_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.order = handle.getValueState("first_order", "t long")
+        self.pay = handle.getValueState("first_pay", "t long, channel string")
+        self.decided = handle.getValueState("decided", "flag boolean")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        if self.decided.exists():
+            return iter(())
+        d = _concat(rows)
+        orders = d[d["is_order"]]
+        pays = d[~d["is_order"]].sort_values(["event_time", "channel"], kind="stable")
+        if len(orders):
+            t = int(orders["event_time"].min())
+            if not self.order.exists() or t < self.order.get()[0]:
+                self.order.update((t,))
+        if len(pays):
+            first = pays.iloc[0]
+            cur = self.pay.get() if self.pay.exists() else None
+            cand = (int(first["event_time"]), first["channel"])
+            if cur is None or (cand[0], cand[1]) < (cur[0], cur[1]):
+                self.pay.update(cand)
+        seen = [v.get()[0] for v in (self.order, self.pay) if v.exists()]
+        for t in self.handle.listTimers():
+            self.handle.deleteTimer(t)
+        self.handle.registerTimer(max(seen) + self.timeout)
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        o = self.order.get()[0] if self.order.exists() else None
+        p = self.pay.get() if self.pay.exists() else None
+        rows = []
+        if o is not None and p is not None and abs(o - p[0]) <= self.timeout:
+            rows.append((key[0], "matched", o, p[0], p[1]))
+        else:
+            if o is not None:
+                rows.append((key[0], "order_unmatched", o, None, None))
+            if p is not None:
+                rows.append((key[0], "pay_unmatched", None, p[0], p[1]))
+        self.order.clear()
+        self.pay.clear()
+        self.decided.update((True,))
+        if rows:
+            yield pd.DataFrame(rows, columns=["order_id", "status", "order_time", "pay_time", "channel"]).astype(
+                {"order_time": "Int64", "pay_time": "Int64"})
+
+
+def stream_reconcile(orders: DataFrame, pays: DataFrame, delay: str = "10 seconds",
+                     timeout_ms: int = 5000) -> DataFrame:
+    """Streaming reconciliation of order and payment events (times in epoch ms).
+
+    Both streams are tagged and merged, watermarked on event time, and reconciled per order id;
+    matched pairs and unmatched sides are emitted once, after ``timeout_ms`` of event time.
+    """
+    use_rocksdb_state(orders.sparkSession)
+    o = orders.where(F.col("event_time").isNotNull()).select(
+        "order_id", "event_time", F.lit(None).cast("string").alias("channel"), F.lit(True).alias("is_order"))
+    p = pays.where(F.col("event_time").isNotNull()).select(
+        "order_id", "event_time", "channel", F.lit(False).alias("is_order"))
+    both = o.unionByName(p).withColumn("event_ts", F.timestamp_millis("event_time")).withWatermark("event_ts", delay)
+    return both.groupBy("order_id").transformWithStateInPandas(
+        statefulProcessor=OrderPayReconciler(timeout_ms), outputStructType=RECONCILE_OUTPUT,
+        outputMode="Append", timeMode="EventTime")

@@ -243,3 +243,20 @@ def test_observed_row_counter_sums_batches(spark, tmp_path):
          .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
     run_available(q)
     assert total_observed(q) == log.count()
+
+
+def test_stateful_reconcile_matches_batch(spark, tmp_path):
+    from rillet.plans import trades
+    from rillet.streaming.stateful import stream_reconcile
+    o = spark.read.parquet(os.path.join(small(), "order_events.parquet"))
+    p = spark.read.parquet(os.path.join(small(), "pay_events.parquet"))
+    last = max(o.agg(F.max("event_time")).first()[0], p.agg(F.max("event_time")).first()[0])
+    # A far-future order, made up for the test, moves the watermark past every real event.
+    flush = spark.createDataFrame([("flush", "pay", last + 10 ** 9)], o.schema)
+    so, sp = str(tmp_path / "o"), str(tmp_path / "p")
+    split_into_files(o.unionByName(flush), so, 2, "event_time")
+    split_into_files(p, sp, 2, "event_time")
+    stream = stream_reconcile(folder_stream(spark, so, o, 1), folder_stream(spark, sp, p, 1), delay="1 days")
+    got = _memory_run(stream, "reconcile_t", str(tmp_path / "ck"))
+    want = trades.order_pay_reconcile(spark, small())
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
