@@ -260,3 +260,21 @@ def test_stateful_reconcile_matches_batch(spark, tmp_path):
     got = _memory_run(stream, "reconcile_t", str(tmp_path / "ck"))
     want = trades.order_pay_reconcile(spark, small())
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_click_counts_and_sql_filter_on_streams(spark, tmp_path):
+    from rillet.plans import visits
+    v = spark.read.parquet(os.path.join(small(), "page_visits.parquet"))
+    src = str(tmp_path / "src")
+    split_into_files(v, src, 3, "visit_id")
+    counts = folder_stream(spark, src, v, 1).groupBy("user_name").agg(F.count(F.lit(1)).alias("clicks"))
+    target = KeyedTable(spark, str(tmp_path / "clicks"), ["user_name"])
+    run_available(run_keyed_updates(counts, target, str(tmp_path / "ck1")))
+    want = visits.user_click_counts_upsert(spark, small())
+    got = target.read()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    folder_stream(spark, src, v, 1).createOrReplaceTempView("visit_stream")
+    kept = spark.sql("SELECT visit_id, user_name, url FROM visit_stream WHERE user_name = :n", args={"n": "Crawler"})
+    assert kept.isStreaming
+    rows = _memory_run(kept, "kept_t", str(tmp_path / "ck2"))
+    assert rows.exceptAll(visits.click_append_filter(spark, small())).count() == 0
