@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rillet.operators.ordered import previous_row
 from rillet.operators.sizing import broadcast_if_small
 
 
@@ -47,26 +48,45 @@ def window_start(c, size: int) -> Column:
     return x - F.pmod(x, F.lit(size))
 
 
-def validity_ranges(rules: DataFrame, effective: str, tiebreak: str) -> DataFrame:
+def validity_ranges(rules: DataFrame, effective: str, tiebreak: str, bucket_s: int = 86_400) -> DataFrame:
     """Give each rule the time range in which it is in force: ``[valid_from, valid_to)``.
 
     A rule is in force from its ``effective`` time until the next rule's; of rules with the same
-    time the one with the larger ``tiebreak`` wins, so the others get an empty range. The rule
-    table is small (a broadcast set of rules), so one window over it is cheap.
+    time the one with the larger ``tiebreak`` wins, so the others get an empty range. The next
+    rule comes from a bucketed scan along descending time, so even a large rule history never
+    meets in one task.
     """
-    w = Window.orderBy(F.col(effective), F.col(tiebreak))
-    return (rules.withColumn("valid_from", F.col(effective))
-            .withColumn("valid_to", F.lead(effective, 1).over(w)))
+    r = rules.withColumn("_neg_t", -F.unix_micros(F.col(effective))).withColumn("_neg_k", -F.col(tiebreak))
+    bucket = F.floor(F.col("_neg_t") / F.lit(bucket_s * 1_000_000)).cast("long")
+    r = previous_row(r, [], ["_neg_t", "_neg_k"], [effective], bucket, prefix="_next_")
+    return (r.withColumn("valid_from", F.col(effective))
+            .withColumn("valid_to", F.col(f"_next_{effective}"))
+            .drop("_neg_t", "_neg_k", f"_next_{effective}"))
 
 
 def asof_range_join(events: DataFrame, ranges: DataFrame, event_time: str,
-                    max_broadcast_rows: int = 100_000) -> DataFrame:
+                    max_broadcast_rows: int = 100_000, bucket_s: int = 86_400) -> DataFrame:
     """Left join each event to the range ``[valid_from, valid_to)`` holding its time.
 
-    Ranges are broadcast (checked size) and matched with a range condition. A null
+    Up to ``max_broadcast_rows`` ranges are broadcast and matched with a range condition. Beyond
+    that, ranges are spread over the ``bucket_s`` time buckets they cover (an open-ended range up
+    to the latest event) and joined on the bucket, so the join stays an equi-join. A null
     ``valid_to`` means the range is open-ended.
     """
-    r = broadcast_if_small(ranges, max_broadcast_rows)
+    n = ranges.limit(max_broadcast_rows + 1).count()
     t = events[event_time]
-    cond = (t >= r["valid_from"]) & (r["valid_to"].isNull() | (t < r["valid_to"]))
-    return events.join(r, cond, "left")
+    if n <= max_broadcast_rows:
+        r = F.broadcast(ranges)
+        cond = (t >= r["valid_from"]) & (r["valid_to"].isNull() | (t < r["valid_to"]))
+        return events.join(r, cond, "left")
+    last = events.agg(F.max(event_time)).first()[0]
+
+    def day(c):
+        return F.floor(F.unix_seconds(c) / F.lit(bucket_s)).cast("long")
+
+    end = F.coalesce(F.col("valid_to"), F.lit(last))
+    spread = ranges.withColumn("_b", F.explode(F.sequence(day(F.col("valid_from")), F.greatest(day(F.col("valid_from")), day(end)))))
+    ev = events.withColumn("_b", day(t))
+    cond = ((ev["_b"] == spread["_b"]) & (ev[event_time] >= spread["valid_from"])
+            & (spread["valid_to"].isNull() | (ev[event_time] < spread["valid_to"])))
+    return ev.join(spread, cond, "left").drop(ev["_b"]).drop(spread["_b"])
