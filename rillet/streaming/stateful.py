@@ -257,3 +257,83 @@ def stream_reconcile(orders: DataFrame, pays: DataFrame, delay: str = "10 second
     return both.groupBy("order_id").transformWithStateInPandas(
         statefulProcessor=OrderPayReconciler(timeout_ms), outputStructType=RECONCILE_OUTPUT,
         outputMode="Append", timeMode="EventTime")
+
+
+HOT_PAGE_OUTPUT = "url string, period_end timestamp, total long"
+
+
+def period_totals(visits: pd.DataFrame, count: int, last_s, period_s: int, idle_s: int):
+    """Totals after each period of ordered visit times ``t`` (seconds), continuing from ``count``
+    and the previous visit time ``last_s``; a visit ``idle_s`` or more after the previous one
+    restarts the count. Returns ``(rows of (period_end_s, total), count, last_s)``."""
+    t = np.sort(visits["t"].to_numpy())
+    prev = np.concatenate([[last_s if last_s is not None else -(1 << 62)], t[:-1]])
+    restart = (t - prev) >= idle_s
+    if last_s is None:
+        restart[0] = True
+    seg = np.cumsum(restart)
+    within = pd.Series(np.ones(len(t), dtype=np.int64)).groupby(seg).cumsum().to_numpy()
+    base = np.where(seg == 0, count, 0)
+    totals = within + base
+    periods = t - np.mod(t, period_s) + period_s
+    df = pd.DataFrame({"p": periods, "total": totals}).groupby("p", sort=True)["total"].last().reset_index()
+    return df, int(totals[-1]), int(t[-1])
+
+
+class HotPages(StatefulProcessor):
+    """Per url: hold visits until the watermark passes their period, then report the running
+    count after each visited period; the count restarts after ``idle_s`` without visits."""
+
+    def __init__(self, period_s: int = 5, idle_s: int = 1000):
+        self.period_s = period_s
+        self.idle_s = idle_s
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.pending = handle.getListState("pending", "t long")
+        self.count = handle.getValueState("count", "n long, last long")
+
+    def _flush(self, key, pending: pd.DataFrame, watermark_ms: int) -> Iterator[pd.DataFrame]:
+        ends = pending["t"] - np.mod(pending["t"], self.period_s) + self.period_s
+        due = pending[ends * 1000 <= watermark_ms]
+        keep = pending[ends * 1000 > watermark_ms]
+        for t in self.handle.listTimers():
+            self.handle.deleteTimer(t)
+        self.pending.clear()
+        if len(keep):
+            self.pending.put([(int(x),) for x in keep["t"]])
+            first = int(keep["t"].min())
+            self.handle.registerTimer((first - first % self.period_s + self.period_s) * 1000)
+        if len(due):
+            n, last = self.count.get() if self.count.exists() else (0, None)
+            rows, n, last = period_totals(due, n, last, self.period_s, self.idle_s)
+            self.count.update((n, last))
+            yield pd.DataFrame({"url": key[0], "period_end": pd.to_datetime(rows["p"], unit="s"),
+                                "total": rows["total"].astype("int64")})
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        new = _concat(rows)[["t"]]
+        old = pd.DataFrame([r for r in self.pending.get()], columns=["t"]) if self.pending.exists() else None
+        allrows = new if old is None else pd.concat([old, new], ignore_index=True)
+        yield from self._flush(key, allrows, timerValues.getCurrentWatermarkInMs())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        pending = pd.DataFrame([r for r in self.pending.get()], columns=["t"]) if self.pending.exists() \
+            else pd.DataFrame({"t": []})
+        if len(pending):
+            yield from self._flush(key, pending, timerValues.getCurrentWatermarkInMs())
+
+    def close(self) -> None:
+        pass
+
+
+def stream_hot_pages(visits: DataFrame, delay: str = "10 seconds", period_s: int = 5,
+                     idle_s: int = 1000) -> DataFrame:
+    """Streaming running counts per url and 5 s period of ``url, visit_time`` visits."""
+    from rillet.functions.time import strict_second_ts
+    use_rocksdb_state(visits.sparkSession)
+    v = visits.withColumn("ts", strict_second_ts(F.col("visit_time"))).where(F.col("ts").isNotNull()) \
+        .select("url", F.unix_seconds("ts").alias("t"), "ts").withWatermark("ts", delay)
+    return v.groupBy("url").transformWithStateInPandas(
+        statefulProcessor=HotPages(period_s, idle_s), outputStructType=HOT_PAGE_OUTPUT,
+        outputMode="Append", timeMode="EventTime")

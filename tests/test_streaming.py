@@ -278,3 +278,16 @@ def test_click_counts_and_sql_filter_on_streams(spark, tmp_path):
     assert kept.isStreaming
     rows = _memory_run(kept, "kept_t", str(tmp_path / "ck2"))
     assert rows.exceptAll(visits.click_append_filter(spark, small())).count() == 0
+
+
+def test_stateful_hot_pages_match_batch(spark, tmp_path):
+    from rillet.plans import visits
+    from rillet.streaming.stateful import stream_hot_pages
+    v = spark.read.parquet(os.path.join(small(), "page_visits.parquet"))
+    # A far-future visit, made up for the test, moves the watermark past every real period.
+    flush = spark.createDataFrame([(10 ** 9, "x", -1, "./flush", "2030-01-01 00:00:00")], v.schema)
+    src = str(tmp_path / "src")
+    split_into_files(v.unionByName(flush), src, 3, "visit_id")
+    got = _memory_run(stream_hot_pages(folder_stream(spark, src, v, 1)), "pages_t", str(tmp_path / "ck"))
+    want = visits.hot_words_periodic(spark, small())
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
