@@ -10,6 +10,10 @@ either. Readers see only recorded attempts, and per key the row of the latest ba
 The commit record is one small file created through the cluster file system (HDFS, object
 stores), so the protocol needs no database and no driver-side data: the rows are written by the
 executors. Nothing is ever deleted.
+
+``compact`` writes the current rows (tombstones included) as a snapshot recorded under the last
+committed batch id; readers then read that snapshot plus only the batches after it, so reads stay
+bounded however long a stream runs.
 """
 
 from __future__ import annotations
@@ -42,8 +46,8 @@ class KeyedTable:
     def committed(self, batch_id: int) -> bool:
         return bool(self._fs.exists(self._commit_path(batch_id)))
 
-    def committed_folders(self) -> dict[int, str]:
-        d = self._Path(f"{self.path}/_commits")
+    def _records(self, sub: str) -> dict[int, str]:
+        d = self._Path(f"{self.path}/{sub}")
         if not self._fs.exists(d):
             return {}
         out = {}
@@ -57,6 +61,45 @@ class KeyedTable:
                 stream.close()
         return dict(sorted(out.items()))
 
+    def committed_folders(self) -> dict[int, str]:
+        return self._records("_commits")
+
+    def _record(self, sub: str, batch_id: int, folder: str) -> None:
+        stream = self._fs.create(self._Path(f"{self.path}/{sub}/{batch_id}"), False)
+        try:
+            stream.write(bytearray(folder.encode("utf-8")))
+        finally:
+            stream.close()
+
+    def _live_folders(self) -> list[str]:
+        commits = self.committed_folders()
+        snaps = {k: v for k, v in self._records("_snapshots").items() if k in commits}
+        if not snaps:
+            return list(commits.values())
+        last = max(snaps)
+        return [snaps[last]] + [f for k, f in commits.items() if k > last]
+
+    def compact(self) -> int | None:
+        """Snapshot the current rows under the last committed batch id; returns that id."""
+        commits = self.committed_folders()
+        if not commits:
+            return None
+        last = max(commits)
+        if last in self._records("_snapshots"):
+            return last
+        folder = f"{self.path}/snapshot={last}/{uuid.uuid4().hex}"
+        self._read(list(self._live_folders_upto(last)), with_tombstones=True, keep_batch=True).write.parquet(folder)
+        self._record("_snapshots", last, folder)
+        return last
+
+    def _live_folders_upto(self, batch_id: int) -> list[str]:
+        commits = {k: v for k, v in self.committed_folders().items() if k <= batch_id}
+        snaps = {k: v for k, v in self._records("_snapshots").items() if k in commits}
+        if not snaps:
+            return list(commits.values())
+        last = max(snaps)
+        return [snaps[last]] + [f for k, f in commits.items() if k > last]
+
     def write_batch(self, rows: DataFrame, batch_id: int, deleted: bool | None = None) -> bool:
         """Apply one batch: rows to upsert (or, with a ``_deleted`` column, to delete).
 
@@ -72,23 +115,24 @@ class KeyedTable:
             out = out.withColumn(DELETED, F.lit(bool(deleted)))
         folder = f"{self.path}/batch={batch_id}/{uuid.uuid4().hex}"
         out.withColumn(BATCH, F.lit(batch_id).cast("long")).write.parquet(folder)
-        stream = self._fs.create(self._commit_path(batch_id), False)
-        try:
-            stream.write(bytearray(folder.encode("utf-8")))
-        finally:
-            stream.close()
+        self._record("_commits", batch_id, folder)
         return True
 
     def read(self, with_tombstones: bool = False) -> DataFrame:
         """Current rows: per key, the row of the latest committed batch."""
-        folders = list(self.committed_folders().values())
+        folders = self._live_folders()
         if not folders:
             raise ValueError(f"no committed batches under {self.path}")
+        return self._read(folders, with_tombstones)
+
+    def _read(self, folders: list[str], with_tombstones: bool, keep_batch: bool = False) -> DataFrame:
         allrows = self.spark.read.parquet(*folders)
         cols = [c for c in allrows.columns if c not in self.keys and c != BATCH]
         latest = allrows.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*[F.col(c) for c in cols]), BATCH).alias("_r"))
-        out = latest.select(*self.keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
+            F.max_by(F.struct(*[F.col(c) for c in cols + [BATCH]]), BATCH).alias("_r"))
+        out = latest.select(*self.keys, *[F.col(f"_r.{c}").alias(c) for c in cols + [BATCH]])
+        if not keep_batch:
+            out = out.drop(BATCH)
         if not with_tombstones:
             out = out.where(~F.col(DELETED)).drop(DELETED)
         return out

@@ -21,11 +21,14 @@ from rillet.streaming.replay import run_available, scratch_dir, table_stream
 
 def run_keyed_updates(updates: DataFrame, target: KeyedTable, checkpoint: str,
                       available_now: bool = True, processing_time: str | None = None,
-                      query_name: str | None = None) -> StreamingQuery:
-    """Write an ``update``-mode aggregate into ``target``, one committed batch at a time."""
+                      query_name: str | None = None, compact_every: int = 100) -> StreamingQuery:
+    """Write an ``update``-mode aggregate into ``target``, one committed batch at a time; every
+    ``compact_every`` batches the table is snapshotted so reads stay bounded."""
 
     def each(batch: DataFrame, batch_id: int) -> None:
         target.write_batch(batch, batch_id)
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            target.compact()
 
     w = updates.writeStream.outputMode("update").foreachBatch(each).option("checkpointLocation", checkpoint)
     if query_name:

@@ -20,6 +20,10 @@ from rillet.sources.cdc import STATE_COLUMNS, change_state, person_age_join
 from rillet.streaming.replay import run_available, scratch_dir, table_stream
 
 
+# Batches between snapshots of the state and target tables.
+COMPACT_EVERY = 50
+
+
 def sync_batch(batch: DataFrame, batch_id: int, state: KeyedTable, target: KeyedTable) -> None:
     """Fold one batch of changes into ``state`` and apply the touched ids' join rows to ``target``."""
     spark = batch.sparkSession
@@ -41,6 +45,9 @@ def sync_batch(batch: DataFrame, batch_id: int, state: KeyedTable, target: Keyed
             F.lit(True).alias(DELETED))
         target.write_batch(joined.withColumn(DELETED, F.lit(False)).unionByName(gone), batch_id)
         merged.unpersist()
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            state.compact()
+            target.compact()
     finally:
         b.unpersist()
     del spark

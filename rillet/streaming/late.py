@@ -37,6 +37,8 @@ class HighWaterMarks:
 
     def record(self, spark: SparkSession, batch_id: int, max_ms) -> None:
         self.table.write_batch(spark.createDataFrame([(batch_id, max_ms)], "batch_id long, max_ms long"), batch_id)
+        if batch_id % 100 == 99:
+            self.table.compact()
 
 
 def classify_batch(batch: DataFrame, prior_max_ms, arrival: str, event_ts: str) -> DataFrame:

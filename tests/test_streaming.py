@@ -291,3 +291,16 @@ def test_stateful_hot_pages_match_batch(spark, tmp_path):
     got = _memory_run(stream_hot_pages(folder_stream(spark, src, v, 1)), "pages_t", str(tmp_path / "ck"))
     want = visits.hot_words_periodic(spark, small())
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_keyed_table_compaction_keeps_rows(spark, tmp_path):
+    t = KeyedTable(spark, str(tmp_path / "t"), ["k"])
+    t.write_batch(spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "k string, v int"), 0)
+    t.write_batch(spark.createDataFrame([("b", None, True)], "k string, v int, _deleted boolean"), 1)
+    assert t.compact() == 1
+    t.write_batch(spark.createDataFrame([("a", 5), ("b", 6)], "k string, v int"), 2)
+    assert len(t._live_folders()) == 2
+    assert sorted(tuple(r) for r in t.read().collect()) == [("a", 5), ("b", 6), ("c", 3)]
+    t.write_batch(spark.createDataFrame([("c", None, True)], "k string, v int, _deleted boolean"), 3)
+    t.compact()
+    assert sorted(tuple(r) for r in t.read().collect()) == [("a", 5), ("b", 6)]
