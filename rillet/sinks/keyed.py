@@ -14,6 +14,10 @@ executors. Nothing is ever deleted.
 ``compact`` writes the current rows (tombstones included) as a snapshot recorded under the last
 committed batch id; readers then read that snapshot plus only the batches after it, so reads stay
 bounded however long a stream runs.
+
+With ``buckets``, rows are stored in ``_bucket=<hash of keys mod buckets>`` sub-folders, and
+``read(touching=...)`` reads only the buckets of the given keys (partition pruning), so a
+micro-batch that touches a few keys does not scan the whole table.
 """
 
 from __future__ import annotations
@@ -21,20 +25,22 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DELETED = "_deleted"
 BATCH = "_batch"
+BUCKET = "_bucket"
 
 
 class KeyedTable:
     """Latest row per ``keys`` over all committed batches under ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self.buckets = buckets
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -88,7 +94,7 @@ class KeyedTable:
         if last in self._records("_snapshots"):
             return last
         folder = f"{self.path}/snapshot={last}/{uuid.uuid4().hex}"
-        self._read(list(self._live_folders_upto(last)), with_tombstones=True, keep_batch=True).write.parquet(folder)
+        self._write(self._read(list(self._live_folders_upto(last)), with_tombstones=True, keep_batch=True), folder)
         self._record("_snapshots", last, folder)
         return last
 
@@ -114,19 +120,46 @@ class KeyedTable:
         if DELETED not in out.columns:
             out = out.withColumn(DELETED, F.lit(bool(deleted)))
         folder = f"{self.path}/batch={batch_id}/{uuid.uuid4().hex}"
-        out.withColumn(BATCH, F.lit(batch_id).cast("long")).write.parquet(folder)
+        self._write(out.withColumn(BATCH, F.lit(batch_id).cast("long")), folder)
         self._record("_commits", batch_id, folder)
         return True
 
-    def read(self, with_tombstones: bool = False) -> DataFrame:
-        """Current rows: per key, the row of the latest committed batch."""
+    def _bucket_of(self) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets))
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        if self.buckets:
+            rows = rows.drop(BUCKET).withColumn(BUCKET, self._bucket_of())
+            rows.repartition(BUCKET).write.partitionBy(BUCKET).parquet(folder)
+        else:
+            rows.write.parquet(folder)
+
+    def read(self, with_tombstones: bool = False, touching: DataFrame | None = None) -> DataFrame:
+        """Current rows: per key, the row of the latest committed batch. With ``touching`` (a
+        DataFrame of key columns), only the rows of those keys, reading only their buckets."""
         folders = self._live_folders()
         if not folders:
             raise ValueError(f"no committed batches under {self.path}")
-        return self._read(folders, with_tombstones)
-
-    def _read(self, folders: list[str], with_tombstones: bool, keep_batch: bool = False) -> DataFrame:
-        allrows = self.spark.read.parquet(*folders)
+        return self._read(folders, with_tombstones, touching=touching)
+
+    def _read(self, folders: list[str], with_tombstones: bool, keep_batch: bool = False,
+              touching: DataFrame | None = None) -> DataFrame:
+        if self.buckets:
+            # Each folder is a table partitioned by bucket; they are read one by one (compaction
+            # keeps their number bounded) so that every read prunes to the wanted buckets.
+            parts = [self.spark.read.parquet(f) for f in folders]
+            allrows = parts[0]
+            for p in parts[1:]:
+                allrows = allrows.unionByName(p, allowMissingColumns=True)
+        else:
+            allrows = self.spark.read.parquet(*folders)
+        if touching is not None:
+            keys = touching.select(*self.keys).distinct()
+            if self.buckets:
+                wanted = [r[0] for r in keys.select(self._bucket_of().alias("b")).distinct().collect()]
+                allrows = allrows.where(F.col(BUCKET).isin(wanted))
+            allrows = allrows.join(keys, self.keys, "left_semi")
+        allrows = allrows.drop(BUCKET)
         cols = [c for c in allrows.columns if c not in self.keys and c != BATCH]
         latest = allrows.groupBy(*self.keys).agg(
             F.max_by(F.struct(*[F.col(c) for c in cols + [BATCH]]), BATCH).alias("_r"))

@@ -2,7 +2,7 @@
 
 Each micro-batch of changes (both tables, tagged by ``tbl``) is folded into the change state,
 which keeps the deciding change per ``(tbl, id)`` with its ``seq`` (deletes as tombstones, so a
-late older change can never revive a row). Only the ids the batch touched are re-joined: their
+late older change can never revive a row). Only the ids the batch touched are read back (from their hash buckets only) and re-joined: their
 person rows with their current age become upserts of the target, and touched ids without a
 current person become deletes. Both tables are ``KeyedTable``s, so every batch applies exactly
 once and a restarted query resumes from its checkpoint.
@@ -20,20 +20,22 @@ from rillet.sources.cdc import STATE_COLUMNS, change_state, person_age_join
 from rillet.streaming.replay import run_available, scratch_dir, table_stream
 
 
-# Batches between snapshots of the state and target tables.
+# Batches between snapshots of the state and target tables, and hash buckets of the state.
 COMPACT_EVERY = 50
+STATE_BUCKETS = 256
 
 
 def sync_batch(batch: DataFrame, batch_id: int, state: KeyedTable, target: KeyedTable) -> None:
     """Fold one batch of changes into ``state`` and apply the touched ids' join rows to ``target``."""
-    spark = batch.sparkSession
     b = change_state(batch.select(*[c for c in batch.columns if c in {"seq", "tbl", "op", "id", "after"}]))
     b = b.persist()
     try:
         touched = b.select("id").distinct()
         if state.committed_folders():
-            before = state.read(with_tombstones=True).select(*STATE_COLUMNS, DELETED) \
-                .drop(DELETED).join(touched, "id", "left_semi")
+            keys = b.select("tbl", "id").unionByName(
+                touched.select(F.lit("person").alias("tbl"), "id")).unionByName(
+                touched.select(F.lit("person_age").alias("tbl"), "id"))
+            before = state.read(with_tombstones=True, touching=keys).select(*STATE_COLUMNS)
             merged = change_state(before.unionByName(b.select(*STATE_COLUMNS)))
         else:
             merged = b.select(*STATE_COLUMNS)
@@ -50,7 +52,6 @@ def sync_batch(batch: DataFrame, batch_id: int, state: KeyedTable, target: Keyed
             target.compact()
     finally:
         b.unpersist()
-    del spark
 
 
 def run_cdc_sync(changes: DataFrame, state: KeyedTable, target: KeyedTable, checkpoint: str,
@@ -66,7 +67,7 @@ def cdc_person_age_sync_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     ensure_utc(spark)
     run = scratch_dir(spark, "cdc-sync")
     feed = table_stream(spark, base_dir, "db_changes")
-    state = KeyedTable(spark, f"{run}/state", ["tbl", "id"])
+    state = KeyedTable(spark, f"{run}/state", ["tbl", "id"], buckets=STATE_BUCKETS)
     target = KeyedTable(spark, f"{run}/target", ["id"])
     run_available(run_cdc_sync(feed, state, target, f"{run}/checkpoint"))
     return target.read().select("id", "age", "name")

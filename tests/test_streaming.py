@@ -136,7 +136,7 @@ def test_cdc_sync_over_out_of_order_batches(spark, tmp_path):
     src = str(tmp_path / "src")
     # Batches cut by a hash of seq, so later batches carry older changes too.
     feed.withColumn("_part", F.pmod(F.hash("seq"), F.lit(3))).repartition(3, "_part").drop("_part").write.parquet(src)
-    state = KeyedTable(spark, str(tmp_path / "state"), ["tbl", "id"])
+    state = KeyedTable(spark, str(tmp_path / "state"), ["tbl", "id"], buckets=16)
     target = KeyedTable(spark, str(tmp_path / "target"), ["id"])
     run_available(run_cdc_sync(folder_stream(spark, src, feed, max_files_per_trigger=1), state, target,
                                str(tmp_path / "ck")))
@@ -293,8 +293,9 @@ def test_stateful_hot_pages_match_batch(spark, tmp_path):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-def test_keyed_table_compaction_keeps_rows(spark, tmp_path):
-    t = KeyedTable(spark, str(tmp_path / "t"), ["k"])
+@pytest.mark.parametrize("buckets", [None, 4])
+def test_keyed_table_compaction_keeps_rows(spark, tmp_path, buckets):
+    t = KeyedTable(spark, str(tmp_path / "t"), ["k"], buckets=buckets)
     t.write_batch(spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "k string, v int"), 0)
     t.write_batch(spark.createDataFrame([("b", None, True)], "k string, v int, _deleted boolean"), 1)
     assert t.compact() == 1
@@ -304,3 +305,5 @@ def test_keyed_table_compaction_keeps_rows(spark, tmp_path):
     t.write_batch(spark.createDataFrame([("c", None, True)], "k string, v int, _deleted boolean"), 3)
     t.compact()
     assert sorted(tuple(r) for r in t.read().collect()) == [("a", 5), ("b", 6)]
+    keys = spark.createDataFrame([("b",), ("z",)], "k string")
+    assert [tuple(r) for r in t.read(touching=keys).collect()] == [("b", 6)]
