@@ -58,16 +58,17 @@ def write_bucketed_lines(rows: DataFrame, root: str, max_lines_per_file: int = 1
 
 
 def stream_bucketed_lines(rows: DataFrame, root: str, checkpoint: str, roll_interval: str = "2 minutes",
-                          max_lines_per_file: int = 1_000_000) -> StreamingQuery:
+                          max_lines_per_file: int = 1_000_000, available_now: bool = False) -> StreamingQuery:
     """Stream ``bucket, line`` rows into ``bucket=<b>`` folders.
 
     Every micro-batch (one per ``roll_interval``) starts new part files, and files roll at
     ``max_lines_per_file`` lines. The file sink's commit log makes each batch's files visible
     exactly once, so a restarted query neither loses nor repeats lines.
     """
-    return (rows.writeStream.format("text").partitionBy("bucket").option("path", root)
-            .option("checkpointLocation", checkpoint).option("maxRecordsPerFile", str(max_lines_per_file))
-            .trigger(processingTime=roll_interval).start())
+    w = (rows.writeStream.format("text").partitionBy("bucket").option("path", root)
+         .option("checkpointLocation", checkpoint).option("maxRecordsPerFile", str(max_lines_per_file)))
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=roll_interval)
+    return w.start()
 
 
 def read_bucketed_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -307,3 +307,36 @@ def test_keyed_table_compaction_keeps_rows(spark, tmp_path, buckets):
     assert sorted(tuple(r) for r in t.read().collect()) == [("a", 5), ("b", 6)]
     keys = spark.createDataFrame([("b",), ("z",)], "k string")
     assert [tuple(r) for r in t.read(touching=keys).collect()] == [("b", 6)]
+
+
+def test_hourly_files_stream_keeps_every_line_once(spark, tmp_path):
+    from rillet.sinks.files import read_bucketed_lines, stream_bucketed_lines
+    log = spark.read.parquet(os.path.join(small(), "behavior_log.parquet"))
+    src = str(tmp_path / "src")
+    split_into_files(log, src, 3, "ts")
+    lines = shop.behavior_lines(folder_stream(spark, src, log, 1))
+    run_available(stream_bucketed_lines(lines, str(tmp_path / "out"), str(tmp_path / "ck"), max_lines_per_file=100,
+                                        available_now=True))
+    back = read_bucketed_lines(spark, str(tmp_path / "out"))
+    want = shop.behavior_hourly_files(spark, small())
+    assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
+
+
+def test_open_segments_survive_a_restart(spark, tmp_path):
+    from rillet.streaming.stateful import stream_speed_segments
+    schema = "seq bigint, point_id string, car_id string, event_time string, speed bigint"
+    first = spark.createDataFrame([(i + 1, "P", "c", "t", v) for i, v in enumerate([1, 2, 3])], schema)
+    second = spark.createDataFrame([(i + 4, "P", "c", "t", v) for i, v in enumerate([4, 1, 5])], schema)
+    src, ck, out = str(tmp_path / "src"), str(tmp_path / "ck"), str(tmp_path / "out")
+    first.coalesce(1).write.parquet(src)
+
+    def run():
+        q = (stream_speed_segments(folder_stream(spark, src, first, 1)).writeStream.format("parquet")
+             .option("path", out).option("checkpointLocation", ck).trigger(availableNow=True).start())
+        run_available(q)
+
+    run()
+    second.coalesce(1).write.mode("append").parquet(src)
+    run()
+    got = [(r.end_seq, r.values_text) for r in spark.read.parquet(out).collect()]
+    assert got == [(5, "2 3 4")]
