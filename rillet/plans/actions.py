@@ -20,7 +20,7 @@ from rillet.sources.tables import read_table
 # Declared schema of the action payloads: every field is text.
 ACTION_DDL = "name string, age string, id string, info string"
 # Seconds of event time per order bucket of the per-user scan.
-ACTION_BUCKET_S = 86_400
+ACTION_BUCKET_S = 3_600
 
 
 def _actions(spark: SparkSession, base_dir: str) -> DataFrame:

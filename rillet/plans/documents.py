@@ -11,7 +11,7 @@ from rillet.session import ensure_utc
 from rillet.sources.tables import read_table
 
 # Documents per order bucket of the occurrence numbering (bounds one task's share of a hot word).
-DOC_BUCKET = 10_000
+DOC_BUCKET = 1_000
 
 
 def _docs(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from rillet.sources.tables import read_table
 MATCH_WITHIN_S = 2
 FAIL = "fail"
 # Seconds of event time per order bucket of the per-user scan.
-TIME_BUCKET_S = 86_400
+TIME_BUCKET_S = 3_600
 
 
 def login_events(spark: SparkSession, base_dir: str) -> DataFrame:
