@@ -12,7 +12,7 @@ number ``seq``, ``seq div width``). The work then runs in two levels:
 The bucket table has one row per key and bucket, so it grows with ``rows / width`` rather than
 with the rows, and the results are exact: nothing is sampled or capped. The rows are already
 hash-partitioned by ``(key, bucket)`` for the inner window, so joining the carry back on the same
-columns moves only the small bucket table.
+plain columns moves only the small bucket table.
 """
 
 from __future__ import annotations
@@ -29,16 +29,27 @@ def _cols(cs) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cs]
 
 
-def _join_carry(df: DataFrame, carry: DataFrame, keys: Sequence[str], payload: Sequence[str]) -> DataFrame:
+def _with_key_surrogates(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Non-null stand-ins for the key columns: ``(is null, value or a default)`` per key.
+
+    Null keys form their own group, as in ``Window.partitionBy``. Partitioning the window and
+    joining the carry table on the same plain columns lets the join reuse the window's
+    partitioning, so the large side is shuffled once.
+    """
+    names = []
+    out = df
+    for i, k in enumerate(keys):
+        dtype = df.schema[k].dataType.simpleString()
+        out = (out.withColumn(f"__kn{i}", F.col(k).isNull())
+               .withColumn(f"__kv{i}", F.coalesce(F.col(k), F.lit(0).cast(dtype))))
+        names += [f"__kn{i}", f"__kv{i}"]
+    return out, names
+
+
+def _join_carry(df: DataFrame, carry: DataFrame, group: Sequence[str], payload: Sequence[str]) -> DataFrame:
     """Attach the per-(key, bucket) carry columns ``payload`` to every row of ``df``."""
-    names = list(keys) + [_B]
-    renamed = carry.select(*[F.col(n).alias(f"__k{i}") for i, n in enumerate(names)], *payload)
-    cond = None
-    for i, n in enumerate(names):
-        c = df[n].eqNullSafe(renamed[f"__k{i}"])
-        cond = c if cond is None else cond & c
-    out = df.join(renamed, cond, "left")
-    return out.drop(*[f"__k{i}" for i in range(len(names))])
+    on = list(group) + [_B]
+    return df.join(carry.select(*on, *payload), on, "left")
 
 
 def prefix_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], value, out: str,
@@ -49,15 +60,15 @@ def prefix_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], value,
     ``bucket`` must never decrease along ``order`` within a key.
     """
     val = F.col(value) if isinstance(value, str) else value
-    base = df.withColumn(_B, bucket).withColumn("__v", val)
+    base, g = _with_key_surrogates(df.withColumn(_B, bucket).withColumn("__v", val), keys)
     upto = -1 if exclusive else Window.currentRow
-    w = Window.partitionBy(*keys, _B).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, upto)
+    w = Window.partitionBy(*g, _B).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, upto)
     d = base.withColumn("__local", F.coalesce(F.sum("__v").over(w), F.lit(0)))
-    totals = base.groupBy(*keys, _B).agg(F.sum("__v").alias("__bt"))
-    wb = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    totals = base.groupBy(*g, _B).agg(F.sum("__v").alias("__bt"))
+    wb = Window.partitionBy(*g).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.withColumn("__off", F.coalesce(F.sum("__bt").over(wb), F.lit(0))).drop("__bt")
-    d = _join_carry(d, totals, keys, ["__off"])
-    return d.withColumn(out, F.col("__local") + F.col("__off")).drop("__local", "__off", "__v", _B)
+    d = _join_carry(d, totals, g, ["__off"])
+    return d.withColumn(out, F.col("__local") + F.col("__off")).drop("__local", "__off", "__v", _B, *g)
 
 
 def prefix_count(df: DataFrame, keys: Sequence[str], order: Sequence[str], out: str,
@@ -70,21 +81,21 @@ def previous_row(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols:
                  bucket: Column, prefix: str = "prev_") -> DataFrame:
     """Add ``prev_<c>`` for each ``c`` in ``cols``: the values of the key's previous row along
     ``order`` (null for the key's first row). A skew-safe ``lag(c, 1)``."""
-    base = df.withColumn(_B, bucket)
+    base, g = _with_key_surrogates(df.withColumn(_B, bucket), keys)
     order_struct = F.struct(*_cols(order))
-    w = Window.partitionBy(*keys, _B).orderBy(*_cols(order))
+    w = Window.partitionBy(*g, _B).orderBy(*_cols(order))
     d = base.withColumn("__first", F.row_number().over(w) == 1)
     for c in cols:
         d = d.withColumn(f"__lag_{c}", F.lag(c, 1).over(w))
-    last = base.groupBy(*keys, _B).agg(
+    last = base.groupBy(*g, _B).agg(
         F.max_by(F.struct(*[F.col(c) for c in cols]), order_struct).alias("__last"))
-    wb = Window.partitionBy(*keys).orderBy(_B)
+    wb = Window.partitionBy(*g).orderBy(_B)
     carry = last.withColumn("__carry", F.lag("__last", 1).over(wb)).drop("__last")
-    d = _join_carry(d, carry, keys, ["__carry"])
+    d = _join_carry(d, carry, g, ["__carry"])
     for c in cols:
         d = d.withColumn(f"{prefix}{c}",
                          F.when(F.col("__first"), F.col("__carry")[c]).otherwise(F.col(f"__lag_{c}")))
-    return d.drop("__first", "__carry", _B, *[f"__lag_{c}" for c in cols])
+    return d.drop("__first", "__carry", _B, *g, *[f"__lag_{c}" for c in cols])
 
 
 def running_max_before(df: DataFrame, order: Sequence[str], value, out: str,
@@ -95,16 +106,16 @@ def running_max_before(df: DataFrame, order: Sequence[str], value, out: str,
     order); it still runs one task per bucket, and only the per-bucket maxima meet in one place.
     """
     val = F.col(value) if isinstance(value, str) else value
-    base = df.withColumn(_B, bucket).withColumn("__v", val)
-    w = Window.partitionBy(*keys, _B).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, -1)
+    base, g = _with_key_surrogates(df.withColumn(_B, bucket).withColumn("__v", val), keys)
+    w = Window.partitionBy(*g, _B).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, -1)
     d = base.withColumn("__local", F.max("__v").over(w))
-    maxima = base.groupBy(*keys, _B).agg(F.max("__v").alias("__bm"))
-    wb = (Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))).orderBy(_B) \
+    maxima = base.groupBy(*g, _B).agg(F.max("__v").alias("__bm"))
+    wb = (Window.partitionBy(*g) if g else Window.partitionBy(F.lit(0))).orderBy(_B) \
         .rowsBetween(Window.unboundedPreceding, -1)
     maxima = maxima.withColumn("__carry", F.max("__bm").over(wb)).drop("__bm")
-    d = _join_carry(d, maxima, keys, ["__carry"])
+    d = _join_carry(d, maxima, g, ["__carry"])
     return d.withColumn(out, F.greatest(F.col("__local"), F.col("__carry"))) \
-        .drop("__local", "__carry", "__v", _B)
+        .drop("__local", "__carry", "__v", _B, *g)
 
 
 def arrival_width(df: DataFrame, order_col: str, min_buckets: int = 64, max_width: int = 1_000_000) -> int:
