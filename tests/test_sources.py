@@ -1,4 +1,4 @@
-"""Plain readers, delimited parsing and redistribution, on small rows built by the tests."""
+"""Plain readers, delimited parsing and redistribution, on small rows made up for the tests."""
 
 from __future__ import annotations
 
