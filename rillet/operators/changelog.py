@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet.operators.ordered import prefix_sum
@@ -56,3 +56,20 @@ def latest_version(versions: DataFrame, group: Sequence[str], order: Sequence[st
     last = F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(*[F.col(o) for o in order]))
     return versions.groupBy(*group).agg(last.alias("_v")).select(
         *group, *[F.col(f"_v.{c}").alias(c) for c in cols])
+
+
+def retract_changelog(versions: DataFrame, group: Sequence[str], order: Sequence[str],
+                      cols: Sequence[str]) -> DataFrame:
+    """The retract form of a changelog of versions (one row per change, ``order`` unique per
+    group): each version after the first emits ``is_add = false`` with the previous values, then
+    ``is_add = true`` with the new ones; ``step`` orders the rows within a group."""
+    w = Window.partitionBy(*group).orderBy(*[F.col(o) for o in order])
+    d = versions.withColumn("_n", F.row_number().over(w))
+    d = d.withColumn("_prev", F.lag(F.struct(*[F.col(c) for c in cols]), 1).over(w))
+    pairs = F.array(
+        F.struct(F.lit(False).alias("is_add"), F.col("_prev").alias("v"), (F.col("_n") * 2 - 1).alias("step")),
+        F.struct(F.lit(True).alias("is_add"), F.struct(*[F.col(c) for c in cols]).alias("v"),
+                 (F.col("_n") * 2).alias("step")))
+    e = d.select(*group, F.explode(pairs).alias("_e")).where(F.col("_e.v").isNotNull())
+    return e.select(*group, F.col("_e.step").cast("long").alias("step"), F.col("_e.is_add").alias("is_add"),
+                    *[F.col(f"_e.v.{c}").alias(c) for c in cols])

@@ -29,6 +29,13 @@ def enrich(facts: DataFrame, dim: DataFrame, on: str, max_broadcast_rows: int =
     return facts.join(broadcast_if_small(dim, max_broadcast_rows), on, "left")
 
 
+def lookup_join(facts: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left join each fact (batch or stream) to the current row of a looked-up table (for
+    example a JDBC read), null on a miss. On a stream the table side is re-read per micro-batch
+    by Spark's stream-static join, so lookups see the table as it is then."""
+    return facts.join(table, key, "left")
+
+
 def interval_join(left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str,
                   lower: int, upper: int) -> DataFrame:
     """Inner join on ``key`` where ``left_time + lower <= right_time <= left_time + upper``.

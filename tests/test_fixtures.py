@@ -212,3 +212,12 @@ def test_trajectory_sorted_by_event_time(spark, tables):
 
 def test_tables_are_read_from_argument(spark, tables):
     assert os.listdir(tables) == []
+
+
+def test_retract_changelog_pairs_old_and_new(spark):
+    from rillet.operators.changelog import retract_changelog
+    versions = spark.createDataFrame([("09:05", 1, 1, 0), ("09:05", 2, 2, 0), ("10:30", 1, 1, 1)],
+                                     "visit_time string, version int, uv long, uv_watch long")
+    got = [(r.visit_time, r.step, r.is_add, r.uv) for r in
+           retract_changelog(versions, ["visit_time"], ["version"], ["uv", "uv_watch"]).orderBy("visit_time", "step").collect()]
+    assert got == [("09:05", 2, True, 1), ("09:05", 3, False, 1), ("09:05", 4, True, 2), ("10:30", 2, True, 1)]
