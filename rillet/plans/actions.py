@@ -48,25 +48,32 @@ def action_payload_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return parse_actions(_actions(spark, base_dir)).where(~F.col("_ok")).select("action_id", "payload")
 
 
-def keyed_actions(spark: SparkSession, base_dir: str) -> DataFrame:
+def keyed_actions_of(actions: DataFrame) -> DataFrame:
     """Actions that parse and carry both id and info: ``action_id, ts, user_key, info``."""
-    d = parse_actions(_actions(spark, base_dir)).where("_ok")
+    d = parse_actions(actions).where("_ok")
     d = d.select("action_id", "ts", F.col("_j")["id"].alias("user_key"), F.trim(F.col("_j")["info"]).alias("info"))
     return d.where(F.col("user_key").isNotNull() & F.col("info").isNotNull())
 
 
+def keyed_actions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return keyed_actions_of(_actions(spark, base_dir))
+
+
 def rule_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
     rules = read_table(spark, base_dir, "action_rules")
     return validity_ranges(rules, "effective_at", "rule_seq").select(
         "condition_id", "first_action", "second_action", "topic", "valid_from", "valid_to")
 
 
-def actions_with_rules(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each kept action with its previous action and the rules in force at both."""
-    acts = keyed_actions(spark, base_dir)
+def pair_with_previous(acts: DataFrame) -> DataFrame:
+    """Each action with the same user's previous action (``prev_action_id``, ``prev_ts``,
+    ``prev_info``), in ``ts, action_id`` order."""
     bucket = F.floor(F.unix_seconds("ts") / F.lit(ACTION_BUCKET_S)).cast("long")
-    paired = adjacent_pairs(acts, "user_key", ["ts", "action_id"], ["action_id", "ts", "info"], bucket)
-    ranges = rule_ranges(spark, base_dir)
+    return adjacent_pairs(acts, "user_key", ["ts", "action_id"], ["action_id", "ts", "info"], bucket)
+
+
+def with_rules(paired: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Paired actions with the rule in force at each action and at its previous action."""
     now = asof_range_join(paired, ranges, "ts").select(
         paired["*"], "condition_id", "first_action", "second_action", "topic")
     prev_ranges = ranges.select(*[F.col(c).alias(f"p_{c}") for c in ranges.columns]).withColumnsRenamed(
@@ -75,14 +82,22 @@ def actions_with_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     return both.select(now["*"], F.col("p_condition_id").alias("prev_condition_id"))
 
 
-def action_rule_matches(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Actions whose previous and own info equal the first and second action of the rule in force."""
-    d = actions_with_rules(spark, base_dir)
+def actions_with_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each kept action with its previous action and the rules in force at both."""
+    return with_rules(pair_with_previous(keyed_actions(spark, base_dir)), rule_ranges(spark, base_dir))
+
+
+def rule_matches(d: DataFrame) -> DataFrame:
     m = d.where(F.col("prev_action_id").isNotNull() & (F.col("prev_info") == F.col("first_action"))
                 & (F.col("info") == F.col("second_action")))
     return m.select("action_id", "user_key", "prev_action_id", "condition_id", "topic")
 
 
+def action_rule_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Actions whose previous and own info equal the first and second action of the rule in force."""
+    return rule_matches(actions_with_rules(spark, base_dir))
+
+
 def action_rule_asof(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every kept action with the rule in force, the previous action's info and its rule."""
     d = actions_with_rules(spark, base_dir)

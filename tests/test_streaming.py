@@ -340,3 +340,20 @@ def test_open_segments_survive_a_restart(spark, tmp_path):
     run()
     got = [(r.end_seq, r.values_text) for r in spark.read.parquet(out).collect()]
     assert got == [(5, "2 3 4")]
+
+
+def test_rule_matches_on_a_stream_carry_previous_actions(spark, tmp_path):
+    from rillet.plans import actions
+    from rillet.streaming.rules import run_rules
+    acts = spark.read.parquet(os.path.join(small(), "user_actions.parquet"))
+    src = str(tmp_path / "src")
+    split_into_files(acts, src, 3, "ts")
+    last = KeyedTable(spark, str(tmp_path / "last"), ["user_key"], buckets=8)
+    asof = KeyedTable(spark, str(tmp_path / "asof"), ["action_id"])
+    matches = KeyedTable(spark, str(tmp_path / "m"), ["action_id"])
+    run_available(run_rules(folder_stream(spark, src, acts, 1), actions.rule_ranges(spark, small()), last, asof,
+                            matches, str(tmp_path / "ck")))
+    for got, want in [(asof.read(), actions.action_rule_asof(spark, small())),
+                      (matches.read(), actions.action_rule_matches(spark, small()))]:
+        got = got.select(*want.columns)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
