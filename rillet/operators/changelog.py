@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillet.operators.ordered import prefix_sum
+from rillet.operators.ordered import prefix_sums
 
 
 def with_first_flags(df: DataFrame, group: Sequence[str], values: Sequence[str],
@@ -43,10 +43,9 @@ def running_distinct_versions(df: DataFrame, group: Sequence[str], order: Sequen
                               distinct: Sequence[str] = ()) -> DataFrame:
     """State after every row: ``count_rows`` (rows so far) and ``<v>`` distinct counts so far."""
     d = with_first_flags(df, group, distinct, order)
-    if count_rows:
-        d = prefix_sum(d, group, order, F.lit(1).cast("long"), count_rows, bucket)
-    for v in distinct:
-        d = prefix_sum(d, group, order, f"_new_{v}", f"_run_{v}", bucket)
+    sums = {count_rows: F.lit(1).cast("long")} if count_rows else {}
+    sums.update({f"_run_{v}": f"_new_{v}" for v in distinct})
+    d = prefix_sums(d, group, order, sums, bucket)
     return d.drop(*[f"_new_{v}" for v in distinct])
 
 

@@ -52,6 +52,34 @@ def _join_carry(df: DataFrame, carry: DataFrame, group: Sequence[str], payload:
     return df.join(carry.select(*on, *payload), on, "left")
 
 
+def prefix_sums(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: dict[str, object],
+                bucket: Column, exclusive: bool = False) -> DataFrame:
+    """Several running sums per key along ``order`` (unique per key) in one pass: ``values`` maps
+    each output column to the column (or expression) it sums. Null values add nothing; with
+    ``exclusive=True`` the current row is left out. ``bucket`` must never decrease along ``order``
+    within a key."""
+    outs = list(values)
+    base = df.withColumn(_B, bucket)
+    for i, out in enumerate(outs):
+        v = values[out]
+        base = base.withColumn(f"__v{i}", F.col(v) if isinstance(v, str) else v)
+    base, g = _with_key_surrogates(base, keys)
+    upto = -1 if exclusive else Window.currentRow
+    w = Window.partitionBy(*g, _B).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, upto)
+    d = base
+    for i in range(len(outs)):
+        d = d.withColumn(f"__local{i}", F.coalesce(F.sum(f"__v{i}").over(w), F.lit(0)))
+    totals = base.groupBy(*g, _B).agg(*[F.sum(f"__v{i}").alias(f"__bt{i}") for i in range(len(outs))])
+    wb = Window.partitionBy(*g).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    for i in range(len(outs)):
+        totals = totals.withColumn(f"__off{i}", F.coalesce(F.sum(f"__bt{i}").over(wb), F.lit(0))).drop(f"__bt{i}")
+    d = _join_carry(d, totals, g, [f"__off{i}" for i in range(len(outs))])
+    for i, out in enumerate(outs):
+        d = d.withColumn(out, F.col(f"__local{i}") + F.col(f"__off{i}"))
+    scratch = [f"__{p}{i}" for i in range(len(outs)) for p in ("local", "off", "v")]
+    return d.drop(*scratch, _B, *g)
+
+
 def prefix_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], value, out: str,
                bucket: Column, exclusive: bool = False) -> DataFrame:
     """Running sum of ``value`` per key along ``order`` (unique per key), including the current row.
@@ -59,16 +87,7 @@ def prefix_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], value,
     With ``exclusive=True`` the current row is left out. Null values add nothing.
     ``bucket`` must never decrease along ``order`` within a key.
     """
-    val = F.col(value) if isinstance(value, str) else value
-    base, g = _with_key_surrogates(df.withColumn(_B, bucket).withColumn("__v", val), keys)
-    upto = -1 if exclusive else Window.currentRow
-    w = Window.partitionBy(*g, _B).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, upto)
-    d = base.withColumn("__local", F.coalesce(F.sum("__v").over(w), F.lit(0)))
-    totals = base.groupBy(*g, _B).agg(F.sum("__v").alias("__bt"))
-    wb = Window.partitionBy(*g).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.withColumn("__off", F.coalesce(F.sum("__bt").over(wb), F.lit(0))).drop("__bt")
-    d = _join_carry(d, totals, g, ["__off"])
-    return d.withColumn(out, F.col("__local") + F.col("__off")).drop("__local", "__off", "__v", _B, *g)
+    return prefix_sums(df, keys, order, {out: value}, bucket, exclusive)
 
 
 def prefix_count(df: DataFrame, keys: Sequence[str], order: Sequence[str], out: str,
