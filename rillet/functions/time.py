@@ -31,10 +31,6 @@ def iso_ts(text) -> Column:
     return F.try_to_timestamp(_col(text))
 
 
-def epoch_seconds_ts(c) -> Column:
-    return F.timestamp_seconds(_col(c))
-
-
 def epoch_millis_ts(c) -> Column:
     return F.timestamp_millis(_col(c))
 
@@ -42,13 +38,3 @@ def epoch_millis_ts(c) -> Column:
 def hour_label(ts) -> Column:
     """``yyyy-MM-dd HH:00`` label of a timestamp."""
     return F.date_format(_col(ts), HOUR_LABEL_FORMAT)
-
-
-def hour_of(ts) -> Column:
-    return F.date_trunc("hour", _col(ts))
-
-
-def floor_to(c, step) -> Column:
-    """Largest multiple of ``step`` not above ``c`` (integers; correct for negatives)."""
-    x = _col(c)
-    return x - F.pmod(x, F.lit(step))

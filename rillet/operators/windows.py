@@ -43,9 +43,3 @@ def sliding_counts(df: DataFrame, key: str, ts_seconds: str, size_s: int, slide_
         F.timestamp_seconds("_start").alias("window_start"),
         F.timestamp_seconds(F.col("_start") + F.lit(size_s)).alias("window_end"),
         F.col(count_col).cast("bigint").alias(count_col))
-
-
-def tumbling_start(ts: Column, size_ms: int) -> Column:
-    """Start timestamp of the epoch-aligned tumbling window of ``size_ms`` holding ``ts``."""
-    ms = F.unix_millis(ts)
-    return F.timestamp_millis(ms - F.pmod(ms, F.lit(size_ms)))

@@ -67,10 +67,6 @@ def rejected_access_lines(lines: DataFrame) -> DataFrame:
     return d.where(~F.col("_valid")).select("line_id", "line")
 
 
-def split_access_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(valid_rows, rejected_lines)`` of one input."""
-    return parse_access_lines(lines), rejected_access_lines(lines)
-
 
 def flow_fields(lines: DataFrame) -> DataFrame:
     """``(line_id, domain, flow)`` of lines counted by the domain-traffic totals.
