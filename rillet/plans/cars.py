@@ -55,6 +55,7 @@ def invalid_readings(readings: DataFrame) -> DataFrame:
 
 
 def car_readings_typed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings with a readable time, typed: event timestamp, epoch ms and hour label."""
     return typed_readings(_readings(spark, base_dir))
 
 

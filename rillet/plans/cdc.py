@@ -81,6 +81,7 @@ def join_changelog(feed: DataFrame) -> DataFrame:
 
 
 def cdc_join_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Upserts and deletes by id of the person-age join as the change feed is replayed."""
     return join_changelog(changes(spark, base_dir))
 
 
@@ -90,6 +91,7 @@ def person_cells(persons: DataFrame) -> DataFrame:
 
 
 def person_wide_cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current persons as wide-column cells under reversed-phone row keys."""
     return person_cells(cdc_person_snapshot(spark, base_dir))
 
 

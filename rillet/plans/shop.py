@@ -69,6 +69,7 @@ def leaderboard_text(top: DataFrame, item: str = "item_id") -> DataFrame:
 
 
 def hot_items_leaderboard_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One text leaderboard per sliding window, its top three items in rank order."""
     return leaderboard_text(hot_items_report(spark, base_dir))
 
 

@@ -94,6 +94,7 @@ def reconcile(orders: DataFrame, pays: DataFrame, timeout_ms: int = RECONCILE_TI
 
 
 def order_pay_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each order matched with its payment within 5 s, or its sides reported unmatched."""
     return reconcile(_orders(spark, base_dir), _pays(spark, base_dir))
 
 
