@@ -337,3 +337,43 @@ def stream_hot_pages(visits: DataFrame, delay: str = "10 seconds", period_s: int
     return v.groupBy("url").transformWithStateInPandas(
         statefulProcessor=HotPages(period_s, idle_s), outputStructType=HOT_PAGE_OUTPUT,
         outputMode="Append", timeMode="EventTime")
+
+
+class PeriodicHotPages(StatefulProcessor):
+    """Processing-time hot pages: each url's running count, reported at the next ``period_ms``
+    boundary after it is visited; the count lives in state with a TTL of ``idle_ms``, so a url
+    unseen that long starts over."""
+
+    def __init__(self, period_ms: int = 5000, idle_ms: int = 1_000_000):
+        self.period_ms = period_ms
+        self.idle_ms = idle_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.count = handle.getValueState("count", "n long", ttlDurationMs=self.idle_ms)
+        self.fresh = handle.getValueState("fresh", "n long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        seen = sum(len(df) for df in rows)
+        n = (self.count.get()[0] if self.count.exists() else 0) + seen
+        self.count.update((n,))
+        self.fresh.update((1,))
+        if not list(self.handle.listTimers()):
+            now = timerValues.getCurrentProcessingTimeInMs()
+            self.handle.registerTimer(now - now % self.period_ms + self.period_ms)
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        if self.fresh.exists():
+            self.fresh.clear()
+            n = self.count.get()[0] if self.count.exists() else 0
+            yield pd.DataFrame({"url": [key[0]], "period_end": [pd.Timestamp(expiredTimerInfo.getExpiryTimeInMs(), unit="ms")],
+                                "total": [n]}).astype({"total": "int64"})
+
+
+def stream_periodic_hot_pages(visits: DataFrame, period_ms: int = 5000, idle_ms: int = 1_000_000) -> DataFrame:
+    """Every ``period_ms`` of processing time, the running count of each url just visited."""
+    use_rocksdb_state(visits.sparkSession)
+    return visits.select("url").groupBy("url").transformWithStateInPandas(
+        statefulProcessor=PeriodicHotPages(period_ms, idle_ms), outputStructType=HOT_PAGE_OUTPUT,
+        outputMode="Append", timeMode="ProcessingTime")

@@ -357,3 +357,26 @@ def test_rule_matches_on_a_stream_carry_previous_actions(spark, tmp_path):
                       (matches.read(), actions.action_rule_matches(spark, small()))]:
         got = got.select(*want.columns)
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_periodic_hot_pages_report_running_counts(spark, tmp_path):
+    import time
+
+    from rillet.streaming.stateful import stream_periodic_hot_pages
+    v = spark.read.parquet(os.path.join(small(), "page_visits.parquet"))
+    src = str(tmp_path / "src")
+    v.coalesce(1).write.parquet(src)
+    q = (stream_periodic_hot_pages(folder_stream(spark, src, v, 1), period_ms=1000).writeStream.format("memory")
+         .queryName("periodic_t").outputMode("append").option("checkpointLocation", str(tmp_path / "ck"))
+         .trigger(processingTime="500 milliseconds").start())
+    try:
+        deadline = time.time() + 60
+        want = {r.url: r["count"] for r in v.groupBy("url").count().collect()}
+        while time.time() < deadline:
+            got = {r.url: r.total for r in spark.table("periodic_t").groupBy("url").agg(F.max("total").alias("total")).collect()}
+            if got == want:
+                break
+            time.sleep(1)
+    finally:
+        q.stop()
+    assert got == want
