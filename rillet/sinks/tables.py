@@ -106,6 +106,8 @@ def jdbc_upsert_batch(batch: DataFrame, batch_id: int, url: str, table: str, key
     staging table made for this call, then merged into ``table`` (rows flagged ``deleted`` are
     deleted) and recorded as ``(query_id, batch_id)`` in one transaction. A batch already recorded
     is skipped, so replays after a failure change nothing. Returns False for a skipped batch.
+    The merge is the standard ``MERGE INTO ... USING`` statement; ``COMMIT_TABLE`` must exist with
+    columns ``query_id`` (text) and ``batch_id`` (integer).
     """
     import uuid
 
@@ -132,7 +134,8 @@ def jdbc_upsert_batch(batch: DataFrame, batch_id: int, url: str, table: str, key
         st = conn.createStatement()
         try:
             if deleted:
-                st.executeUpdate(f"DELETE FROM {table} t WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {on} AND s.{deleted})")
+                match = " AND ".join(f"{table}.{k} = s.{k}" for k in keys)
+                st.executeUpdate(f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {match} AND s.{deleted})")
             st.executeUpdate(
                 f"MERGE INTO {table} t USING {live} s ON ({on}) "
                 f"WHEN MATCHED THEN UPDATE SET {sets} "
