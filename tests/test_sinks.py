@@ -94,3 +94,26 @@ def test_catalog_lists_the_new_table(spark):
     access.catalog_access_table(spark, small(), table="access_typed_listing")
     names = {(r.table) for r in list_catalog(spark).collect()}
     assert "access_typed_listing" in names
+
+
+def test_message_shaping_for_topics(spark):
+    from rillet.plans import shop
+    from rillet.sinks.kafka import as_messages
+    msgs = shop.behavior_json_messages(spark, small())
+    shaped = as_messages(msgs, "value", "msg_key")
+    assert shaped.columns == ["key", "value"]
+    assert shaped.count() == msgs.count()
+    assert shaped.where("key IS NULL").count() == 0
+
+
+def test_latest_value_per_field(spark):
+    from rillet.sinks.clients import latest_per_field
+    rows = spark.createDataFrame([("d1", 5, 1), ("d1", 7, 2), ("d2", 3, 1)], "field string, total long, seq long")
+    got = {r.field: r.total for r in latest_per_field(rows, "field", "total", order="seq").collect()}
+    assert got == {"d1": "7", "d2": "3"}
+
+
+def test_console_sink_prints_labelled_rows(spark, capsys):
+    from rillet.sinks.console import console_sink
+    console_sink(spark.createDataFrame([(1, "a")], "n int, s string"), label="demo")
+    assert "demo" in capsys.readouterr().out
