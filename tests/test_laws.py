@@ -29,14 +29,15 @@ def test_hourly_uv_estimate_within_tolerance(spark, folder):
     assert all(abs(r.uv_estimate - r.exact) <= max(0.03 * r.exact, 2) for r in j)
 
 
+@pytest.mark.parametrize("hot_rows", [10_000, 5])
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_item_daily_uv_estimate_within_tolerance(spark, folder):
+def test_item_daily_uv_estimate_within_tolerance(spark, folder, hot_rows):
     rows = spark.read.parquet(os.path.join(base(folder), "behavior_log.parquet")).where(
         (F.col("behavior") == "pv") & F.col("user_id").isNotNull() & F.col("ts").isNotNull()
         & F.col("item_id").isNotNull())
     exact = rows.groupBy("item_id", F.to_date(F.timestamp_seconds("ts")).alias("day")) \
         .agg(F.countDistinct("user_id").alias("exact"))
-    est = shop.item_daily_uv_approx(spark, base(folder))
+    est = shop.item_daily_uv_approx(spark, base(folder), hot_rows=hot_rows)
     j = est.join(exact, ["item_id", "day"], "full_outer")
     bad = j.where(F.col("exact").isNull() | F.col("uv_estimate").isNull()
                   | (F.abs(F.col("uv_estimate") - F.col("exact")) > F.greatest(F.col("exact") * 0.05, F.lit(2))))
