@@ -106,3 +106,12 @@ def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> t
         hashes[at:end] = _word_hashes(data[low : ends[end - 1]], starts[at:end] - low, ends[at:end] - low, lower)
         at = end
     return starts, ends, hashes, np.searchsorted(starts, offsets)
+
+
+def whole_windows(texts: np.ndarray, size: int) -> np.ndarray:
+    """Whether each element starts a run of `size` elements that ends in the same text."""
+    change = np.zeros(texts[-1] + 1, np.int8)
+    full = np.diff(texts) >= size
+    change[texts[:-1][full]] += 1
+    change[texts[1:][full] - size + 1] -= 1
+    return np.cumsum(change[:-1], dtype=np.int8) > 0

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillet.llm.arrays import text_bytes
+
 #: Text bytes of a bucket. A bucket fits in memory some forty times over.
 BUCKET_BYTES = 6 << 20
 ASKED = "bucket int, part int, prints binary"
@@ -32,6 +34,17 @@ def spread(docs: DataFrame, text: str) -> tuple[DataFrame, int]:
     return docs.select(number.alias("bucket"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")), 1 << math.ceil(math.log2(buckets))
 
 
+def texts_of(bucket: pa.Table, text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a bucket's texts and their len + 1 offsets."""
+    return text_bytes(bucket["row"].combine_chunks().field(text))
+
+
+def with_columns(bucket: pa.Table, **columns: pa.Array) -> pa.Table:
+    """The bucket's rows with these columns set, in the order of the rows' fields and then of the new ones."""
+    rows = bucket["row"].combine_chunks()
+    return pa.table({f.name: rows.field(f.name) for f in rows.type} | columns)
+
+
 def packed(values: np.ndarray) -> bytes:
     """The bytes of 64-bit values, the highest bytes of all first; sorted or small values then compress well."""
     return values.astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()

@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm.arrays import slices, split_words, text_bytes, windows
-from rillet.llm.exchange import answers, ask_elsewhere, spread
+from rillet.llm.arrays import slices, split_words, text_bytes, whole_windows, windows
+from rillet.llm.exchange import answers, ask_elsewhere, spread, texts_of, with_columns
 
 PHRASE_WORDS = 35
 
@@ -24,19 +24,10 @@ def _phrases(data: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarray:
     found = [np.zeros(0, np.uint64)]
     for first, end in slices(offsets):
         _, _, words, texts = split_words(data[offsets[first] : offsets[end]], offsets[first : end + 1] - offsets[first])
-        found.append(windows(words, size)[_starts(texts, size)])
+        found.append(windows(words, size)[np.flatnonzero(whole_windows(texts, size))])
     return np.concatenate(found)
 
 
-def _starts(texts: np.ndarray, size: int) -> np.ndarray:
-    """The words at which a phrase begins that ends in the same text."""
-    inside = np.zeros(texts[-1] + 1, np.int8)
-    full = np.diff(texts) >= size
-    inside[texts[:-1][full]] += 1
-    inside[texts[1:][full] - size + 1] -= 1
-    return np.flatnonzero(np.cumsum(inside[:-1], dtype=np.int8))
-
-
 def factor_cover(starts: np.ndarray, n_words: int, size: int) -> np.ndarray:
     """Which words lie in factors, given the words at which an indexed phrase begins."""
     change = np.zeros(n_words + 1, np.int32)
@@ -69,10 +60,10 @@ def remove_repeated_phrases(docs: DataFrame, text: str = "text", size: int = PHR
     buckets, parts = spread(rows, text)
 
     def describe(bucket: pa.Table) -> np.ndarray:
-        return np.unique(_phrases(*_texts(bucket, text), size))
+        return np.unique(_phrases(*texts_of(bucket, text), size))
 
     def parse(bucket: pa.Table, replies: pa.Table) -> pa.Table:
-        data, offsets = _texts(bucket, text)
+        data, offsets = texts_of(bucket, text)
         phrases = _phrases(data, offsets, size)
         prints, which, counts = np.unique(phrases, return_inverse=True, return_counts=True)
         repeated = (answers(replies, "phrase", prints, parts) | (counts > 1))[which]
@@ -80,7 +71,7 @@ def remove_repeated_phrases(docs: DataFrame, text: str = "text", size: int = PHR
         for first, end in slices(offsets):
             part = data[offsets[first] : offsets[end]]
             starts, ends, _, texts = split_words(part, offsets[first : end + 1] - offsets[first])
-            begins = _starts(texts, size)
+            begins = np.flatnonzero(whole_windows(texts, size))
             covered = factor_cover(begins[repeated[at : at + len(begins)]], len(starts), size)
             at += len(begins)
             kept += _kept_texts(part, starts, ends, texts, ~covered)
@@ -93,17 +84,6 @@ def remove_repeated_phrases(docs: DataFrame, text: str = "text", size: int = PHR
     return buckets.groupBy("bucket").cogroup(replies.groupBy("bucket")).applyInArrow(parse, schema)
 
 
-def _texts(bucket: pa.Table, text: str) -> tuple[np.ndarray, np.ndarray]:
-    return text_bytes(bucket["row"].combine_chunks().field(text))
-
-
-def with_columns(bucket: pa.Table, **columns: pa.Array) -> pa.Table:
-    """The bucket's rows with these columns set, in the order of the rows' fields and then of the new ones."""
-    rows = bucket["row"].combine_chunks()
-    found = {f.name: rows.field(f.name) for f in rows.type} | columns
-    return pa.table(found)
-
-
 def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
     """What is left of each document without the long phrases that the corpus repeats."""
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
