@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.session import checkpoint_root
 
 
-def saved(rows: DataFrame) -> DataFrame:
-    """The rows, computed once and read from the shared checkpoint folder from then on.
+def shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder; where ``spark.checkpoint.dir`` is unset, one in the warehouse, which executors share too."""
+    return checkpoint_root(spark, f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints")
 
-    Without ``spark.checkpoint.dir`` the folder lies in the warehouse, which all executors share too.
-    """
-    spark = rows.sparkSession
-    checkpoint_root(spark, f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints")
+
+def saved(rows: DataFrame) -> DataFrame:
+    """The rows, computed once and read from the shared checkpoint folder from then on."""
+    shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
