@@ -123,6 +123,11 @@ def _usable(vector: Column) -> Column:
     return F.coalesce(real & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def _shard(number: Column) -> Column:
+    """A shard of the vectors of one length, as one number."""
+    return F.size("vector").cast("long") * (1 << 32) + number
+
+
 def _matrix(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     flat = column.combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(kind)
     return flat.reshape(len(column), -1)
@@ -143,11 +148,12 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, key: s
     points = rows.withColumn("place", F.row_number().over(equal)).where(F.col("place") <= k + 1).groupBy("vector").agg(F.array_sort(F.collect_list("id")).alias("ids"))
     n_points, n_queries = rows.agg(F.approx_count_distinct("vector"), F.count_if("asks")).first()
     shards, blocks = max(1, round(n_points / SHARD_VECTORS)), max(1, -(-n_queries // BLOCK_QUERIES))
-    shard = F.struct(F.size("vector").alias("length"), F.pmod(F.xxhash64("vector"), F.lit(shards)).cast("int").alias("number"))
+    shard = _shard(F.pmod(F.xxhash64("vector"), F.lit(shards)).cast("int"))
 
     def build(part: pa.Table) -> pa.Table:
         edges = Graph(_matrix(part["vector"], np.float32)).edges
-        return part.append_column("node", pa.array(np.arange(len(edges), dtype=np.int32))).append_column("edges", pa.array(list(edges.astype(np.int32))))
+        return pa.table({"shard": part["shard"], "ids": part["ids"].cast(pa.list_(pa.int64())), "vector": part["vector"].cast(pa.list_(pa.float64())),
+                         "node": pa.array(np.arange(len(edges), dtype=np.int32)), "edges": pa.array(list(edges.astype(np.int32)))})
 
     def search(nodes: pa.Table, queries: pa.Table) -> pa.Table:
         found: list[tuple[int, int, float]] = []
@@ -168,10 +174,10 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, key: s
         query, other, score = zip(*found) if found else ((), (), ())
         return pa.table({"query_id": pa.array(query, pa.int64()), key: pa.array(other, pa.int64()), "score": pa.array(score, pa.float64())})
 
-    graphs = points.select(shard.alias("shard"), "ids", "vector").groupBy("shard").applyInArrow(build, "shard struct<length: int, number: int>, ids array<long>, vector array<double>, node int, edges array<int>")
+    graphs = points.select(shard.alias("shard"), "ids", "vector").groupBy("shard").applyInArrow(build, "shard long, ids array<long>, vector array<double>, node int, edges array<int>")
     graphs = graphs.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     queries = rows.where("asks").select("id", "vector", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"), F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("number"))
-    queries = queries.select(F.struct(F.size("vector").alias("length"), "number").alias("shard"), "block", "id", "vector")
+    queries = queries.select(_shard(F.col("number")).alias("shard"), "block", "id", "vector")
     found = graphs.groupBy("shard", "block").cogroup(queries.groupBy("shard", "block")).applyInArrow(search, f"query_id long, `{key}` long, score double")
     nearest = Window.partitionBy("query_id").orderBy("score", key)
     return found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k).select("query_id", "rank", key, "score")
