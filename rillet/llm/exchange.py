@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from rillet.llm.arrays import text_bytes
 
-#: Text bytes of a bucket. A bucket fits in memory some forty times over.
-BUCKET_BYTES = 6 << 20
+#: Text bytes of a bucket. A bucket fits in memory many times over.
+BUCKET_BYTES = 4 << 20
 ASKED = "bucket int, part int, prints binary"
 ANSWERED = "kind string, bucket int, part int, answer binary"
 
