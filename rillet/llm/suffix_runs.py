@@ -55,7 +55,7 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> Stretches:
         last = np.append(first[1:], len(anchor)) - 1
         real = anchor[first] >= 0
         first, last = first[real], last[real]
-        found.append((first + low, last + low, anchor[first] + low, prints[anchor[first]]))
+        found.append((first + low, last + low, anchor[first] + low, mix(prints[anchor[first]])))  # lowest hashes are small: spread them again
     return Stretches(*(np.concatenate(x) for x in zip(*found))) if found else Stretches(*[np.zeros(0, np.int64)] * 3, np.zeros(0, np.uint64))
 
 
@@ -167,6 +167,17 @@ def merge_runs(runs: list[tuple[list[bytes], list[int]]]) -> tuple[np.ndarray, n
     return place, prefix
 
 
+def _string_prints(entries: np.ndarray) -> np.ndarray:
+    """Fingerprints of the BEFORE + 1 strings around each entry's anchor; those the entry lacks are arbitrary."""
+    prints = np.empty((len(entries), BEFORE + 1), np.uint64)
+    for low in range(0, len(entries), 4096):
+        part = entries[low : low + 4096]
+        around = np.concatenate([part[:, STRING:-2], part[:, :STRING]], 1)
+        every = np.append(windows(around.ravel().astype(np.uint64) + np.uint64(1), STRING), np.zeros(STRING - 1, np.uint64))
+        prints[low : low + 4096] = every.reshape(around.shape)[:, : BEFORE + 1]
+    return prints
+
+
 def earlier_strings(rows: np.ndarray, owners: np.ndarray, prefix: np.ndarray) -> np.ndarray:
     """For sorted entries, a bit for each string around the anchor that a smaller owner has as well.
 
@@ -182,8 +193,7 @@ def earlier_strings(rows: np.ndarray, owners: np.ndarray, prefix: np.ndarray) ->
     inside = (np.arange(BEFORE + 1) >= start[:, None]) & (np.arange(BEFORE + 1) <= entries[:, -2].astype(int)[:, None] - ANCHOR)
     earlier = np.zeros(inside.shape, bool)
     if len(several):
-        around = np.concatenate([entries[several, STRING:-2], entries[several, :STRING]], 1)
-        prints = np.concatenate([windows(around.ravel().astype(np.uint64) + np.uint64(1), STRING), np.zeros(STRING - 1, np.uint64)]).reshape(around.shape)[:, : BEFORE + 1]
+        prints = _string_prints(entries[several])
         entry, column = np.nonzero(inside[several])
         values, who = prints[entry, column], owner[several][entry]
         order = np.lexsort((who, values))
