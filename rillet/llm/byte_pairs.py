@@ -25,7 +25,7 @@ from rillet.llm.pieces import PieceTable
 #: Words of letters, of digits and of other signs, each with the space before it, and runs of white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Text bytes whose distinct pieces are looked up together, bytes of words in one recursive query, ids decoded in one query.
-BATCH_BYTES, QUERY_BYTES, QUERY_IDS = 8 << 20, 1 << 19, 1 << 20
+BATCH_BYTES, QUERY_BYTES, QUERY_IDS = 4 << 20, 1 << 19, 1 << 18
 #: Beyond this many bytes a word contracts all pairs of its lowest rank at once.
 LONG_WORD = 256
 
@@ -86,7 +86,7 @@ class BytePairs:
         merges = np.array([(ranks[t[:i]], ranks[t[i:]], rank) for t, rank in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks], np.int32)
         self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.pattern = regex.compile(SPLIT_PATTERN)
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
         self._table("merges", first=merges[:, 0], second=merges[:, 1], merged=merges[:, 2])
         self._table("vocabulary", token=np.array(list(ranks.values()), np.int32), piece=pa.array(list(ranks), pa.binary()))
         self.pieces = PieceTable(self.encode_pieces)

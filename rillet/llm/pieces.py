@@ -14,7 +14,7 @@ import numpy as np
 from rillet.llm.arrays import SLICE_BYTES, mix, powers
 
 #: Distinct pieces a task remembers between batches.
-REMEMBERED = 1_500_000
+REMEMBERED = 800_000
 
 _ASCII_SPACE = np.zeros(256, bool)
 _ASCII_SPACE[[0x20, *range(0x09, 0x0E), *range(0x1C, 0x20)]] = True
