@@ -4,29 +4,41 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-CORRUPT = "_corrupt_record"
+OBJECT_START = r"^\s*\{"
 
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_object(text, ddl: str) -> Column:
-    """Parse a JSON object with a declared schema (single or double quotes allowed).
+def is_complete_object(text, single_quotes: bool = False) -> Column:
+    """True when the text is one JSON object and nothing else.
 
-    The result struct carries an extra ``_corrupt_record`` field holding the text when it is not a
-    complete JSON object. For string fields, bare numbers come back as their JSON text.
+    Parsers stop after the first value. Only a complete one still parses both as the single element of an
+    array and as a field with another one behind it.
     """
-    return F.from_json(_col(text), f"{ddl}, {CORRUPT} string",
-                       {"columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "true",
-                        "mode": "PERMISSIVE"})
+    t, options = _col(text), {"allowSingleQuotes": str(single_quotes).lower()}
+    alone = F.size(F.from_json(F.concat(F.lit("["), t, F.lit("]")), "array<string>", options)) == 1
+    closed = F.from_json(F.concat(F.lit('{"x":'), t, F.lit(',"end":1}')), "end int", options)["end"] == 1
+    return F.coalesce(t.rlike(OBJECT_START) & alone & closed, F.lit(False))
+
+
+def parse_object(text, ddl: str, single_quotes: bool = False) -> Column:
+    """Parse a JSON object with a declared schema; null unless the text is a complete object.
+
+    Each field is read as text and then cast, so a mistyped field is null and leaves the others alone.
+    """
+    fields = StructType.fromDDL(ddl).fields
+    parsed = F.from_json(_col(text), ", ".join(f"`{f.name}` string" for f in fields), {"allowSingleQuotes": str(single_quotes).lower()})
+    typed = F.struct(*(parsed[f.name].try_cast(f.dataType).alias(f.name) for f in fields))
+    return F.when(is_complete_object(text, single_quotes), typed)
 
 
 def is_object(parsed) -> Column:
     """True when ``parsed`` (from ``parse_object``) came from a complete JSON object."""
-    p = _col(parsed)
-    return p.isNotNull() & p[CORRUPT].isNull()
+    return _col(parsed).isNotNull()
 
 
 def encode_row(*cols) -> Column:

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 # Text form of a second-precision timestamp, exactly as the logs write it.
 SECOND_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"
-SECOND_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+SECOND_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+# Date and time of day in ISO 8601, in UTC.
+ISO_UTC_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]00:?00)?\z"
 # Hour label of the page-view reports.
 HOUR_LABEL_FORMAT = "yyyy-MM-dd HH:00"
 
@@ -27,8 +29,9 @@ def strict_second_ts(text) -> Column:
 
 
 def iso_ts(text) -> Column:
-    """Timestamp of an ISO-8601 text such as ``2026-03-02T10:11:12Z``; null when unreadable."""
-    return F.try_to_timestamp(_col(text))
+    """Timestamp of an ISO-8601 UTC time such as ``2026-03-02T10:11:12Z``; null for any other text."""
+    t = _col(text)
+    return F.when(t.rlike(ISO_UTC_PATTERN), F.try_to_timestamp(t))
 
 
 def epoch_millis_ts(c) -> Column:

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.operators.ordered import previous_row
-from rillet.operators.sizing import broadcast_if_small
 
 
 def latest_per_key(df: DataFrame, key: str, version: str, cols: Sequence[str]) -> DataFrame:
@@ -20,13 +19,12 @@ def latest_per_key(df: DataFrame, key: str, version: str, cols: Sequence[str]) -
     return df.groupBy(key).agg(latest.alias("_l")).select(key, *[F.col(f"_l.{c}").alias(c) for c in [version, *cols]])
 
 
-def enrich(facts: DataFrame, dim: DataFrame, on: str, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def enrich(facts: DataFrame, dim: DataFrame, on: str) -> DataFrame:
     """Left join ``facts`` to a one-row-per-key dimension on ``on``.
 
-    The dimension is broadcast when its row count is proven under ``max_broadcast_rows``;
-    otherwise both sides shuffle on the key.
+    Spark broadcasts the dimension if its size in bytes allows, else both sides shuffle on the key.
     """
-    return facts.join(broadcast_if_small(dim, max_broadcast_rows), on, "left")
+    return facts.join(dim, on, "left")
 
 
 def lookup_join(facts: DataFrame, table: DataFrame, key: str) -> DataFrame:
@@ -71,21 +69,13 @@ def validity_ranges(rules: DataFrame, effective: str, tiebreak: str, bucket_s: i
             .drop("_neg_t", "_neg_k", f"_next_{effective}"))
 
 
-def asof_range_join(events: DataFrame, ranges: DataFrame, event_time: str,
-                    max_broadcast_rows: int = 100_000, bucket_s: int = 86_400) -> DataFrame:
+def asof_range_join(events: DataFrame, ranges: DataFrame, event_time: str, bucket_s: int = 86_400) -> DataFrame:
     """Left join each event to the range ``[valid_from, valid_to)`` holding its time.
 
-    Up to ``max_broadcast_rows`` ranges are broadcast and matched with a range condition. Beyond
-    that, ranges are spread over the ``bucket_s`` time buckets they cover (an open-ended range up
-    to the latest event) and joined on the bucket, so the join stays an equi-join. A null
+    Ranges are spread over the ``bucket_s`` time buckets they cover (an open-ended range up to the
+    latest event) and joined on the bucket, so each event meets the ranges of its bucket only. A null
     ``valid_to`` means the range is open-ended.
     """
-    n = ranges.limit(max_broadcast_rows + 1).count()
-    t = events[event_time]
-    if n <= max_broadcast_rows:
-        r = F.broadcast(ranges)
-        cond = (t >= r["valid_from"]) & (r["valid_to"].isNull() | (t < r["valid_to"]))
-        return events.join(r, cond, "left")
     last = events.agg(F.max(event_time)).first()[0]
 
     def day(c):
@@ -93,7 +83,7 @@ def asof_range_join(events: DataFrame, ranges: DataFrame, event_time: str,
 
     end = F.coalesce(F.col("valid_to"), F.lit(last))
     spread = ranges.withColumn("_b", F.explode(F.sequence(day(F.col("valid_from")), F.greatest(day(F.col("valid_from")), day(end)))))
-    ev = events.withColumn("_b", day(t))
+    ev = events.withColumn("_b", day(events[event_time]))
     cond = ((ev["_b"] == spread["_b"]) & (ev[event_time] >= spread["valid_from"])
             & (spread["valid_to"].isNull() | (ev[event_time] < spread["valid_to"])))
     return ev.join(spread, cond, "left").drop(ev["_b"]).drop(spread["_b"])

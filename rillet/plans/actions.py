@@ -30,7 +30,7 @@ def _actions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def parse_actions(actions: DataFrame) -> DataFrame:
     """Add ``_j`` (parsed payload) and ``_ok`` (the payload is a complete JSON object)."""
-    return (actions.withColumn("_j", parse_object(F.col("payload"), ACTION_DDL))
+    return (actions.withColumn("_j", parse_object(F.col("payload"), ACTION_DDL, single_quotes=True))
             .withColumn("_ok", F.coalesce(is_object(F.col("_j")), F.lit(False))))
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from rillet.functions.json import encode_row
 from rillet.functions.time import hour_label
-from rillet.operators.sizing import broadcast_if_small
 from rillet.operators.windows import sliding_counts, top_n
 from rillet.session import ensure_utc
 from rillet.sources.tables import read_table
@@ -22,11 +21,10 @@ from rillet.sources.tables import read_table
 HOT_WINDOW_S = 3600
 HOT_SLIDE_S = 300
 HOT_TOP_N = 3
-# Relative standard deviations of the approximate distinct counts.
-HOURLY_UV_RSD = 0.01
-ITEM_DAILY_UV_RSD = 0.015
-# Rows above which an item's day is counted with a sketch instead of exactly.
-HOT_GROUP_ROWS = 10_000
+# Relative standard deviation of the hourly distinct counts.
+HOURLY_UV_RSD = 0.005
+# Logarithm of the number of registers of an item's daily sketch.
+ITEM_DAILY_SKETCH_BITS = 13
 # Name under which the processed-row counter is published.
 ROWS_METRIC = "rows_processed"
 BEHAVIOR_COLUMNS = ["user_id", "item_id", "category_id", "behavior", "ts"]
@@ -91,26 +89,17 @@ def hourly_uv_bloom(spark: SparkSession, base_dir: str, rsd: float = HOURLY_UV_R
                       F.col("_uv").cast("double").alias("uv_estimate"))
 
 
-def item_daily_uv_approx(spark: SparkSession, base_dir: str, rsd: float = ITEM_DAILY_UV_RSD,
-                         hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
-    """Distinct viewers per item and UTC day: sketched for hot groups, exact for the rest.
+def item_daily_uv_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct viewers per item and UTC day.
 
-    A sketch buffer per group costs kilobytes, which the long tail of small groups cannot afford,
-    while an exact count of a hot item's users shuffles every distinct user. So one cheap
-    pre-count finds the groups with more than ``hot_rows`` rows; those get mergeable
-    HyperLogLog++ sketches, all others an exact distinct count (which is within any tolerance).
+    One mergeable sketch per group; sketches of small groups stay small, so the long tail costs little.
     """
     views = _log(spark, base_dir).where(
         (F.col("behavior") == "pv") & F.col("item_id").isNotNull() & F.col("user_id").isNotNull()
-        & F.col("ts").isNotNull()).select("item_id", F.to_date(F.timestamp_seconds("ts")).alias("day"), "user_id")
-    hot = (views.groupBy("item_id", "day").agg(F.count(F.lit(1)).alias("_n"))
-           .where(F.col("_n") > hot_rows).select("item_id", "day", F.lit(True).alias("_hot")))
-    tagged = views.join(broadcast_if_small(hot), ["item_id", "day"], "left")
-    sketched = tagged.where(F.col("_hot")).groupBy("item_id", "day").agg(
-        F.approx_count_distinct("user_id", rsd).alias("_uv"))
-    exact = tagged.where(F.col("_hot").isNull()).groupBy("item_id", "day").agg(
-        F.countDistinct("user_id").alias("_uv"))
-    return sketched.unionByName(exact).select("item_id", "day", F.col("_uv").cast("double").alias("uv_estimate"))
+        & F.col("ts").isNotNull())
+    day = F.to_date(F.timestamp_seconds("ts")).alias("day")
+    return views.groupBy("item_id", day).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(ITEM_DAILY_SKETCH_BITS))).cast("double").alias("uv_estimate"))
 
 
 def item_behavior_funnel_daily(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,17 +5,18 @@
 -- guards chained stateful steps against late-row loss therefore does not apply.
 SET spark.sql.adaptive.enabled = true;
 SET spark.sql.streaming.statefulOperator.checkCorrectness.enabled = false;
-CREATE OR REPLACE TEMPORARY VIEW user_log_messages AS
-  SELECT DISTINCT topic, part_no, msg_offset, value
-  FROM user_log_topic
-  WHERE topic = 'user_behavior';
+-- A value is one complete JSON object if it still parses as an array's only element and as a
+-- field before another. State keeps each message's place, user and time, not its text.
 CREATE OR REPLACE TEMPORARY VIEW user_log AS
-  SELECT part_no, msg_offset, j.user_id AS user_id, try_to_timestamp(j.ts) AS ts
+  SELECT DISTINCT part_no, msg_offset, j.user_id AS user_id,
+         CASE WHEN j.ts RLIKE '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?(Z|[+-]00:?00)?$'
+              THEN try_to_timestamp(j.ts) END AS ts
   FROM (SELECT part_no, msg_offset,
-               from_json(value, 'user_id string, ts string, _corrupt_record string',
-                         map('columnNameOfCorruptRecord', '_corrupt_record')) AS j
-        FROM user_log_messages)
-  WHERE j IS NOT NULL AND j._corrupt_record IS NULL;
+               from_json(value, 'user_id string, ts string', map('allowSingleQuotes', 'false')) AS j
+        FROM user_log_topic
+        WHERE topic = 'user_behavior' AND ltrim(value) LIKE '{%'
+          AND size(from_json(concat('[', value, ']'), 'array<string>', map('allowSingleQuotes', 'false'))) = 1
+          AND from_json(concat('{"x":', value, ',"end":1}'), 'end int', map('allowSingleQuotes', 'false')).end = 1);
 CREATE OR REPLACE TEMPORARY VIEW hour_users AS
   SELECT DISTINCT date_format(ts, 'yyyy-MM-dd HH:00') AS dt, user_id
   FROM user_log

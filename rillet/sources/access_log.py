@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from rillet.functions.time import epoch_millis_ts
 
 ACCESS_COLUMNS = ["line_id", "ts", "phone", "flag", "ip", "client", "domain", "flow", "status"]
-INTEGER_TEXT = r"^-?[0-9]+$"
-DIGITS_TEXT = r"^[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
+# Milliseconds of the years 1 to 9999; a time outside can't be a timestamp.
+MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
+DIGITS_TEXT = r"^[0-9]+\z"
 
 
 def _fields(line: Column, strip_cr: bool) -> Column:
@@ -33,7 +35,7 @@ def with_access_fields(lines: DataFrame) -> DataFrame:
     d = lines.withColumn("_f", f)
     f0, f2, f6, f7 = (F.col("_f")[i] for i in (0, 2, 6, 7))
     valid = ((F.size("_f") == 8)
-             & _is_int(f0)
+             & _is_int(f0) & f0.try_cast("bigint").between(*MILLIS_RANGE)
              & f2.isin("T", "F")
              & (_is_int(f6) | (f6 == "") | (f6 == "-"))
              & _is_int(f7, "int"))
@@ -45,7 +47,7 @@ def _typed(d: DataFrame) -> DataFrame:
     flow = F.when(f[6].isin("", "-"), F.lit(None).cast("bigint")).otherwise(f[6].try_cast("bigint"))
     return d.select(
         "line_id",
-        epoch_millis_ts(f[0].cast("bigint")).alias("ts"),
+        epoch_millis_ts(f[0].try_cast("bigint")).alias("ts"),
         f[1].alias("phone"), f[2].alias("flag"), f[3].alias("ip"), f[4].alias("client"),
         f[5].alias("domain"), flow.alias("flow"), f[7].cast("int").alias("status"))
 
@@ -72,13 +74,13 @@ def flow_fields(lines: DataFrame) -> DataFrame:
     """``(line_id, domain, flow)`` of lines counted by the domain-traffic totals.
 
     These rules are looser than ``parse_access_lines``: split on tabs as is, at least 7 fields,
-    field 6 written in digits only; the domain is field 5.
+    field 6 written in digits only and no larger than a 64-bit number; the domain is field 5.
     """
     f = F.split(F.col("line"), "\t", -1)
     d = lines.select("line_id", f.alias("_f"))
-    counted = (F.size("_f") >= 7) & F.col("_f")[6].rlike(DIGITS_TEXT)
+    counted = (F.size("_f") >= 7) & F.col("_f")[6].rlike(DIGITS_TEXT) & F.col("_f")[6].try_cast("bigint").isNotNull()
     return d.where(counted).select(
-        "line_id", F.col("_f")[5].alias("domain"), F.col("_f")[6].cast("bigint").alias("flow"))
+        "line_id", F.col("_f")[5].alias("domain"), F.col("_f")[6].try_cast("bigint").alias("flow"))
 
 
 def domain_fields(lines: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.operators.sizing import broadcast_if_small
 from rillet.plans.access import NO_OWNER, domain_owner_dim
 from rillet.sinks.keyed import KeyedTable
 from rillet.sources.access_log import domain_fields
@@ -27,12 +26,10 @@ DIM_TTL_S = 10.0
 class RefreshingDimension:
     """A cached dimension DataFrame, reloaded when older than ``ttl_s``."""
 
-    def __init__(self, load: Callable[[], DataFrame], ttl_s: float, clock: Callable[[], float] = time.monotonic,
-                 max_broadcast_rows: int = 1_000_000):
+    def __init__(self, load: Callable[[], DataFrame], ttl_s: float, clock: Callable[[], float] = time.monotonic):
         self._load = load
         self._ttl = ttl_s
         self._clock = clock
-        self._max = max_broadcast_rows
         self._dim: DataFrame | None = None
         self._cached: DataFrame | None = None
         self._at = 0.0
@@ -45,7 +42,7 @@ class RefreshingDimension:
             if self._cached is not None:
                 self._cached.unpersist()
             self._cached = fresh
-            self._dim = broadcast_if_small(fresh, self._max)
+            self._dim = fresh
             self._at = now
             self.version += 1
         return self._dim

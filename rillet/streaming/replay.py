@@ -22,7 +22,9 @@ def table_stream(spark: SparkSession, base_dir: str, name: str,
     r = spark.readStream.schema(schema)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isdir(path):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(hadoop_path).isDirectory():
         return r.parquet(path)
     return r.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
 

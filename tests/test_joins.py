@@ -27,15 +27,15 @@ def test_validity_ranges_tie_goes_to_larger_sequence(spark):
     assert r["d"][1] is None
 
 
-def test_asof_join_broadcast_and_bucketed_agree(spark):
+def test_asof_join_finds_the_range_that_holds_the_time(spark):
     ranges = validity_ranges(_rules(spark), "effective_at", "rule_seq")
     events = spark.createDataFrame(
         [(i, dt.datetime(2026, 2, 28) + dt.timedelta(hours=7 * i)) for i in range(60)], "id long, ts timestamp")
-    small = asof_range_join(events, ranges, "ts").select("id", "condition_id")
-    spread = asof_range_join(events, ranges, "ts", max_broadcast_rows=0).select("id", "condition_id")
-    assert sorted(map(tuple, small.collect()), key=str) == sorted(map(tuple, spread.collect()), key=str)
-    assert small.where(F.col("condition_id").isNull()).count() == 4
-    assert small.where(F.col("condition_id") == "b").count() == 0
+    known = ranges.select("condition_id", "valid_from", "valid_to").collect()
+    want = {e.id: next((r.condition_id for r in known if r.valid_from <= e.ts and (r.valid_to is None or e.ts < r.valid_to)), None)
+            for e in events.collect()}
+    got = asof_range_join(events, ranges, "ts").select("id", "condition_id").collect()
+    assert len(got) == 60 and {r.id: r.condition_id for r in got} == want
 
 
 def test_interval_join_ignores_other_keys(spark):
