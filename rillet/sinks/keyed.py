@@ -71,11 +71,17 @@ class KeyedTable:
         return self._records("_commits")
 
     def _record(self, sub: str, batch_id: int, folder: str) -> None:
-        stream = self._fs.create(self._Path(f"{self.path}/{sub}/{batch_id}"), False)
+        """Write a record elsewhere and move it into place, so that no reader meets an unfinished one."""
+        draft = self._Path(f"{self.path}/_drafts/{uuid.uuid4().hex}")
+        stream = self._fs.create(draft, False)
         try:
             stream.write(bytearray(folder.encode("utf-8")))
         finally:
             stream.close()
+        record = self._Path(f"{self.path}/{sub}/{batch_id}")
+        self._fs.mkdirs(record.getParent())
+        if self._fs.exists(record) or not self._fs.rename(draft, record):
+            raise FileExistsError(f"{record} is already recorded")
 
     def _live_folders(self) -> list[str]:
         commits = self.committed_folders()
