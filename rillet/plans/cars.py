@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from rillet.functions.time import strict_second_ts
 from rillet.operators.late import accepted, classify_lateness, too_late
-from rillet.operators.ordered import arrival_bucket, prefix_sum
+from rillet.operators.ordered import arrival_bucket, prefix_sum, previous_row
 from rillet.operators.sequences import (block_averages, jump_alerts, ordered_path, path_prefixes,
                                         sentinel_segments)
 from rillet.session import ensure_utc
 from rillet.sources.tables import read_table
 
 SEQ_BUCKET = 1_000_000
+# Seconds of one car's passes that meet in one task.
+TRIP_BUCKET_S = 86_400
 # Speed rise over the previous reading that raises an alert.
 JUMP_DELTA = 30
 # Readings per speed block.
@@ -178,6 +180,22 @@ def window_firing_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return main.unionByName(refire)
 
 
+def checkpoint_travel_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trips between checkpoints: how many, by how many cars, and how long they take.
+
+    A car's readings at one point and second are one pass. Each pass but the last begins a trip to the car's next one.
+    """
+    passes = typed_readings(_readings(spark, base_dir)).select("car_id", "point_id", F.unix_seconds("event_ts").alias("_t")).distinct()
+    bucket = F.floor(F.col("_t") / F.lit(TRIP_BUCKET_S)).cast("long")
+    trips = previous_row(passes, ["car_id"], ["_t", "point_id"], ["point_id", "_t"], bucket).where(F.col("prev__t").isNotNull())
+    seconds = F.col("_t") - F.col("prev__t")
+    per_car = trips.groupBy(F.col("prev_point_id").alias("from_point"), F.col("point_id").alias("to_point"), "car_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(seconds).alias("_sum"), F.min(seconds).alias("_min"), F.max(seconds).alias("_max"))
+    return per_car.groupBy("from_point", "to_point").agg(
+        F.sum("_n").alias("trips"), F.count(F.lit(1)).alias("cars"), (F.sum("_sum") / F.sum("_n")).alias("avg_s"),
+        F.min("_min").alias("min_s"), F.max("_max").alias("max_s"))
+
+
 # DuckDB form of the readable readings.
 TYPED_READINGS_SQL = """
 SELECT seq, point_id, car_id, strptime(event_time, '%Y-%m-%d %H:%M:%S') AS event_ts, speed
@@ -285,3 +303,13 @@ SELECT date_trunc('hour', event_ts) AS hour, count(*) AS readings,
        CAST(count(*) FILTER (WHERE lateness = 'too_late') AS DOUBLE) / count(*) AS late_share
 FROM ({CLASSIFIED_READINGS_SQL}) c GROUP BY 1
 """
+
+CHECKPOINT_TRAVEL_TIMES_SQL = """
+WITH p AS (SELECT DISTINCT car_id, point_id, epoch(try_strptime(event_time, '%Y-%m-%d %H:%M:%S'))::BIGINT AS t FROM car_readings
+           WHERE regexp_full_match(event_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+             AND try_strptime(event_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL),
+     n AS (SELECT car_id, point_id AS from_point, lead(point_id) OVER w AS to_point, lead(t) OVER w - t AS s
+           FROM p WINDOW w AS (PARTITION BY car_id ORDER BY t, point_id))
+SELECT from_point, to_point, count(*) AS trips, count(DISTINCT car_id) AS cars, avg(s) AS avg_s, min(s) AS min_s, max(s) AS max_s
+FROM n WHERE s IS NOT NULL GROUP BY 1, 2
+"""

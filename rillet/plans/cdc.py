@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.functions.json import is_object, parse_object
+from rillet.functions.time import strict_second_ts
 from rillet.operators.dedupe import one_row_per_key
+from rillet.operators.ordered import arrival_bucket, prefix_count, previous_row
 from rillet.operators.wide_cells import reversed_key, scan_rows, to_cells
 from rillet.session import ensure_utc
 from rillet.sources.cdc import (PERSON_AGE_DDL, PERSON_DDL, change_state, person_age_join,
@@ -17,6 +19,8 @@ from rillet.sources.tables import read_table
 # Family and qualifiers of the person cells.
 PERSON_FAMILY = "info"
 PERSON_QUALIFIERS = ["name", "age", "is_man", "phone"]
+# Change numbers of one id that meet in one task.
+SEQ_BUCKET = 1_000_000
 
 
 def changes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -100,6 +104,27 @@ def wide_cells_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     return scan_rows(person_wide_cells(spark, base_dir))
 
 
+def person_history(feed: DataFrame) -> DataFrame:
+    """Every version of each person with the time in which it was valid, from the changes in ``seq`` order.
+
+    Each change with a row image begins a version, which ends at the id's next change of any kind; deletes and
+    changes without a readable image only end one.
+    """
+    c = one_row_per_key(feed.where(F.col("tbl") == "person").select("seq", "id", "op", "change_ts", "after"), ["seq"])
+    c = previous_row(c.withColumn("_back", -F.col("seq")), ["id"], ["_back"], ["change_ts"], arrival_bucket("_back", SEQ_BUCKET), "next_")
+    c = c.withColumn("_img", parse_object("after", PERSON_DDL)).where((F.col("op") != "d") & is_object("_img"))
+    c = prefix_count(c, ["id"], ["seq"], "version", arrival_bucket("seq", SEQ_BUCKET))
+    img = F.col("_img")
+    return c.select("id", F.col("version").cast("int").alias("version"), "seq", F.col("change_ts").alias("valid_from"),
+                    F.col("next_change_ts").alias("valid_to"), *[img[f].alias(f) for f in ("name", "age", "is_man", "salary_amt")],
+                    strict_second_ts(img["create_time"]).alias("create_time"), img["phone"].alias("phone"))
+
+
+def cdc_person_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of each person row, with the time range in which it was valid."""
+    return person_history(changes(spark, base_dir))
+
+
 # DuckDB form of the deciding change per table and id.
 CHANGE_STATE_SQL = """
 SELECT tbl, id, s.op AS op, s.after AS after
@@ -144,3 +169,14 @@ WIDE_CELLS_SCAN_SQL = f"""
 SELECT row_key, string_agg(value, ',' ORDER BY family, qualifier) AS values_text, count(*) AS n_cells
 FROM ({PERSON_WIDE_CELLS_SQL}) c GROUP BY row_key
 """
+
+CDC_PERSON_HISTORY_SQL = """
+WITH c AS (SELECT DISTINCT ON (seq) seq, id, op, change_ts, after FROM db_changes WHERE tbl = 'person'),
+     n AS (SELECT *, lead(change_ts) OVER (PARTITION BY id ORDER BY seq) AS next_ts FROM c)
+SELECT id, CAST(row_number() OVER (PARTITION BY id ORDER BY seq) AS INTEGER) AS version, seq,
+       timezone('UTC', change_ts) AS valid_from, timezone('UTC', next_ts) AS valid_to, after->>'name' AS name,
+       CAST(after->>'age' AS INTEGER) AS age, CAST(after->>'is_man' AS INTEGER) AS is_man,
+       CAST(after->>'salary_amt' AS DECIMAL(10,5)) AS salary_amt,
+       try_strptime(after->>'create_time', '%Y-%m-%d %H:%M:%S') AS create_time, after->>'phone' AS phone
+FROM n WHERE op <> 'd' AND after IS NOT NULL AND json_valid(after) AND json_type(after) = 'OBJECT'
+"""

@@ -8,11 +8,12 @@ fanned out only after collapsing rows into per-slot counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.functions.json import encode_row
 from rillet.functions.time import hour_label
+from rillet.operators.ordered import running_max_before
 from rillet.operators.windows import sliding_counts, top_n
 from rillet.session import ensure_utc
 from rillet.sources.tables import read_table
@@ -165,6 +166,33 @@ def processed_row_metric(spark: SparkSession, base_dir: str) -> DataFrame:
     return observed.agg(F.count(F.lit(1)).alias(ROWS_METRIC))
 
 
+def user_retention_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Of the users first seen on each UTC day, how many are active on each later day, and their share.
+
+    Rows are first reduced to a user's active days, so the later steps hold at most one row per user and day.
+    """
+    day = F.floor(F.col("ts") / F.lit(86_400)).cast("int")
+    active = _log(spark, base_dir).where(F.col("ts").isNotNull()).select("user_id", day.alias("_day")).distinct()
+    first = F.min("_day").over(Window.partitionBy("user_id"))
+    later = active.withColumn("_first", first).groupBy("_first", (F.col("_day") - F.col("_first")).alias("days_after")).agg(
+        F.count(F.lit(1)).alias("users"))
+    everyone = F.max("users").over(Window.partitionBy("_first"))
+    return later.select(F.date_from_unix_date("_first").alias("first_day"), "days_after", "users", (F.col("users") / everyone).alias("share"))
+
+
+def item_view_to_buy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per purchased item: purchases, those that follow a view by the same user, and the mean delay since the latest one.
+
+    Repeated rows count once. A view at the second of the purchase precedes it.
+    """
+    rows = _log(spark, base_dir).where(F.col("behavior").isin("pv", "buy") & F.col("item_id").isNotNull() & F.col("ts").isNotNull())
+    rows = rows.select(*BEHAVIOR_COLUMNS).distinct().withColumn("_buys", F.col("behavior") == "buy")
+    day = F.floor(F.col("ts") / F.lit(86_400)).cast("long")
+    seen = running_max_before(rows, ["ts", "_buys"], F.when(~F.col("_buys"), F.col("ts")), "_viewed", day, ["user_id", "item_id"])
+    return seen.where("_buys").groupBy("item_id").agg(
+        F.count(F.lit(1)).alias("buys"), F.count("_viewed").alias("viewed_buys"), F.avg(F.col("ts") - F.col("_viewed")).alias("avg_delay_s"))
+
+
 HOT_ITEMS_REPORT_SQL = """
 WITH v AS (SELECT item_id, ts FROM behavior_log WHERE behavior = 'pv' AND item_id IS NOT NULL AND ts IS NOT NULL),
      s AS (SELECT item_id, ts - (ts % 300 + 300) % 300 AS slot FROM v),
@@ -233,3 +261,20 @@ FROM behavior_log
 """
 
 PROCESSED_ROW_METRIC_SQL = "SELECT count(*) AS rows_processed FROM behavior_log"
+
+USER_RETENTION_DAILY_SQL = """
+WITH a AS (SELECT DISTINCT user_id, CAST(make_timestamp(ts * 1000000) AS DATE) AS day FROM behavior_log WHERE ts IS NOT NULL),
+     f AS (SELECT day, min(day) OVER (PARTITION BY user_id) AS first_day FROM a),
+     c AS (SELECT first_day, CAST(day - first_day AS INTEGER) AS days_after, count(*) AS users FROM f GROUP BY 1, 2)
+SELECT first_day, days_after, users, users / max(users) OVER (PARTITION BY first_day) AS share FROM c
+"""
+
+ITEM_VIEW_TO_BUY_SQL = """
+WITH d AS (SELECT DISTINCT user_id, item_id, category_id, behavior, ts FROM behavior_log
+           WHERE item_id IS NOT NULL AND ts IS NOT NULL),
+     b AS (SELECT * FROM d WHERE behavior = 'buy'),
+     v AS (SELECT DISTINCT user_id, item_id, ts FROM d WHERE behavior = 'pv')
+SELECT b.item_id, count(*) AS buys, count(v.ts) AS viewed_buys, avg(b.ts - v.ts) AS avg_delay_s
+FROM b ASOF LEFT JOIN v ON b.user_id = v.user_id AND b.item_id = v.item_id AND b.ts >= v.ts
+GROUP BY b.item_id
+"""

@@ -25,6 +25,9 @@ HOT_IDLE_S = 1000
 URL_WORD_WINDOW_S = 5
 VISIT_BUCKET = 1_000_000
 PERIOD_BUCKET = 100_000
+# Pause that ends a session, and seconds of visits of one user that meet in one task.
+SESSION_GAP_S = 1800
+SESSION_BUCKET_S = 86_400
 
 
 def _visits(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -113,6 +116,27 @@ def windowed_url_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
                       F.timestamp_seconds(F.col("_s") + URL_WORD_WINDOW_S).alias("window_end"), "word", "count")
 
 
+def visit_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each user's visits cut into sessions at every pause of 30 minutes or more.
+
+    Visits without a readable time are left out; there is no longest session, so sessions are counted per url
+    before they are put together, and a crawler's endless one stays spread over many tasks.
+    """
+    v = _visits(spark, base_dir).select("user_id", "visit_id", "url", F.unix_seconds(strict_second_ts("visit_time")).alias("_t"))
+    bucket = F.floor(F.col("_t") / F.lit(SESSION_BUCKET_S)).cast("long")
+    v = previous_row(v.where(F.col("_t").isNotNull()), ["user_id"], ["_t", "visit_id"], ["_t"], bucket)
+    starts = (F.col("prev__t").isNull() | (F.col("_t") - F.col("prev__t") >= SESSION_GAP_S)).cast("long")
+    v = prefix_sum(v.withColumn("_starts", starts), ["user_id"], ["_t", "visit_id", F.desc("_starts")], "_starts", "_session", bucket)
+    visit = F.struct("_t", "visit_id", "url")
+    urls = v.groupBy("user_id", "_session", "url").agg(
+        F.count(F.lit(1)).alias("_n"), F.min(visit).alias("_entry"), F.max(visit).alias("_exit"))
+    sessions = urls.groupBy("user_id", "_session").agg(
+        F.sum("_n").alias("visits"), F.count("url").alias("pages"), F.min("_entry").alias("_entry"), F.max("_exit").alias("_exit"))
+    return sessions.select("user_id", F.timestamp_seconds("_entry._t").alias("session_start"),
+                           F.timestamp_seconds("_exit._t").alias("session_end"), "visits", "pages",
+                           F.col("_entry.url").alias("entry_url"), F.col("_exit.url").alias("exit_url"))
+
+
 # DuckDB form of the readable visit times.
 _VISIT_TS = ("CASE WHEN regexp_full_match(visit_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
              "THEN try_strptime(visit_time, '%Y-%m-%d %H:%M:%S') END")
@@ -168,3 +192,14 @@ SELECT make_timestamp(s * 1000000) AS window_start, make_timestamp((s + 5) * 100
        word, count(*) AS count
 FROM w WHERE word <> '' GROUP BY 1, 2, 3
 """
+
+VISIT_SESSIONS_SQL = f"""
+WITH v AS (SELECT user_id, visit_id, url, {_VISIT_TS} AS t FROM page_visits WHERE {_VISIT_TS} IS NOT NULL),
+     g AS (SELECT *, lag(t) OVER (PARTITION BY user_id ORDER BY t, visit_id) AS pt FROM v),
+     s AS (SELECT *, sum(CASE WHEN pt IS NULL OR t - pt >= INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+                       OVER (PARTITION BY user_id ORDER BY t, visit_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS n
+           FROM g)
+SELECT user_id, min(t) AS session_start, max(t) AS session_end, count(*) AS visits, count(DISTINCT url) AS pages,
+       arg_min(url, (t, visit_id)) AS entry_url, arg_max(url, (t, visit_id)) AS exit_url
+FROM s GROUP BY user_id, n
+"""

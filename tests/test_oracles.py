@@ -86,6 +86,11 @@ JOBS = [
     (topic, "hourly_pv_uv_versions", "HOURLY_PV_UV_VERSIONS_SQL"),
     (cars, "car_reading_rejects", "CAR_READING_REJECTS_SQL"),
     (actions, "action_payload_rejects", "ACTION_PAYLOAD_REJECTS_SQL"),
+    (visits, "visit_sessions", "VISIT_SESSIONS_SQL"),
+    (shop, "user_retention_daily", "USER_RETENTION_DAILY_SQL"),
+    (shop, "item_view_to_buy", "ITEM_VIEW_TO_BUY_SQL"),
+    (cars, "checkpoint_travel_times", "CHECKPOINT_TRAVEL_TIMES_SQL"),
+    (cdc, "cdc_person_history", "CDC_PERSON_HISTORY_SQL"),
 ]
 
 FOLDERS = ["sf0.001", "odd"]
