@@ -27,10 +27,10 @@ def tables(tmp_path):
 
 def test_word_count_golden(spark, tables):
     write_table(spark, tables, "documents",
-                [(1, "Who's there?"), (2, "I think I hear them. Stand, ho! Who's there?"), (3, None)],
+                [(1, "The tram's late."), (2, "Late again? The rain, the RAIN!"), (3, None)],
                 "doc_id bigint, text string")
     got = {r["word"]: r["count"] for r in documents.batch_word_count_file(spark, tables).collect()}
-    assert got == {"hear": 1, "ho": 1, "i": 2, "s": 2, "stand": 1, "them": 1, "there": 2, "think": 1, "who": 2}
+    assert got == {"again": 1, "late": 2, "rain": 2, "s": 1, "the": 3, "tram": 1}
 
 
 def test_word_count_lines_written_as_tuples(spark, tables, tmp_path):
@@ -47,9 +47,9 @@ LOGIN_SCHEMA = "log_id bigint, user_id bigint, ip string, event_type string, eve
 
 
 def test_login_failures_golden(spark, tables):
-    t0 = 1558430800
-    rows = [(1, 1, "a", "fail", t0 + 15), (2, 1, "a", "fail", t0 + 16), (3, 1, "b", "fail", t0 + 17),
-            (4, 2, "a", "success", t0 + 10), (5, 2, "a", "fail", t0 + 14), (6, 2, "a", "success", t0 + 19),
+    t0 = 1772409600
+    rows = [(1, 1, "a", "fail", t0 + 100), (2, 1, "b", "fail", t0 + 101), (3, 1, "b", "success", t0 + 102),
+            (4, 1, "a", "fail", t0 + 240), (5, 1, "a", "fail", t0 + 241), (6, 2, "a", "timeout", t0 + 50),
             # fail, success, fail: no match
             (7, 3, "c", "fail", t0 + 1), (8, 3, "c", "success", t0 + 2), (9, 3, "c", "fail", t0 + 2),
             # a gap of exactly 2 s does not match; equal times do
@@ -60,84 +60,84 @@ def test_login_failures_golden(spark, tables):
     write_table(spark, tables, "login_log", rows, LOGIN_SCHEMA)
     got = sorted((r.user_id, r.first_time - t0, r.second_time - t0)
                  for r in logins.login_fail_alerts(spark, tables).collect())
-    assert got == [(1, 15, 16), (1, 16, 17), (5, 9, 9)]
+    assert got == [(1, 100, 101), (1, 240, 241), (5, 9, 9)]
     daily = {(r.user_id, r.alerts, r.ips) for r in logins.login_alert_users_daily(spark, tables).collect()}
     assert daily == {(1, 2, 2), (5, 1, 1)}
 
 
 def _trades(spark, tables):
     write_table(spark, tables, "order_events",
-                [("order_1", "pay", 9000), ("order_2", "pay", 5000), ("order_3", "pay", 6000),
-                 ("order_6", "pay", 6000), ("order_8", "pay", None)],
+                [("early", "pay", 31_000), ("late", "pay", 20_000), ("slow", "pay", 50_000), ("unpaid", "pay", 40_000),
+                 ("timeless", "pay", None)],
                 "order_id string, event_type string, event_time bigint")
     write_table(spark, tables, "pay_events",
-                [("order_1", "weixin", 7000), ("order_2", "weixin", 7000), ("order_4", "weixin", 9000),
-                 ("order_7", "weixin", 6000), ("order_8", "card", 100)],
+                [("early", "card", 29_000), ("late", "alipay", 22_000), ("slow", "card", 52_001), ("unknown", "card", 33_000),
+                 ("timeless", "card", 100)],
                 "order_id string, channel string, event_time bigint")
 
 
 def test_interval_join_bounds_included(spark, tables):
     _trades(spark, tables)
     got = sorted((r.order_id, r.order_time, r.pay_time) for r in trades.order_pay_interval_join(spark, tables).collect())
-    assert got == [("order_1", 9000, 7000), ("order_2", 5000, 7000)]
+    assert got == [("early", 31_000, 29_000), ("late", 20_000, 22_000)]
 
 
 def test_reconcile_golden(spark, tables):
     _trades(spark, tables)
     got = sorted((r.order_id, r.status) for r in trades.order_pay_reconcile(spark, tables).collect())
-    assert got == [("order_1", "matched"), ("order_2", "matched"), ("order_3", "order_unmatched"),
-                   ("order_4", "pay_unmatched"), ("order_6", "order_unmatched"), ("order_7", "pay_unmatched"),
-                   ("order_8", "pay_unmatched")]
+    assert got == [("early", "matched"), ("late", "matched"), ("slow", "matched"), ("timeless", "pay_unmatched"),
+                   ("unknown", "pay_unmatched"), ("unpaid", "order_unmatched")]
 
 
 def test_window_join_and_cogroup(spark, tables):
-    write_table(spark, tables, "order_events", [("2", "pay", 1000), ("0", "pay", 1500)],
+    write_table(spark, tables, "order_events", [("both", "pay", 12_000), ("order", "pay", 14_000)],
                 "order_id string, event_type string, event_time bigint")
-    write_table(spark, tables, "pay_events", [("8", "x", 2000), ("2", "y", 4999), ("2", "z", 5000)],
+    write_table(spark, tables, "pay_events", [("pay", "x", 11_000), ("both", "y", 14_999), ("both", "z", 15_000)],
                 "order_id string, channel string, event_time bigint")
     joined = [(r.order_id, r.channel) for r in trades.order_pay_window_join(spark, tables).collect()]
-    assert joined == [("2", "y")]
+    assert joined == [("both", "y")]
     groups = {(r.order_id, r.window_start): (list(r.order_times), list(r.pay_times))
               for r in trades.order_pay_window_cogroup(spark, tables).collect()}
-    assert groups == {("0", 0): ([1500], []), ("2", 0): ([1000], [4999]), ("8", 0): ([], [2000]),
-                      ("2", 5000): ([], [5000])}
+    assert groups == {("order", 10_000): ([14_000], []), ("both", 10_000): ([12_000], [14_999]), ("pay", 10_000): ([], [11_000]),
+                      ("both", 15_000): ([], [15_000])}
 
 
 READING_SCHEMA = "seq bigint, point_id string, car_id string, event_time string, speed bigint"
 
 
 def test_late_data_golden(spark, tables):
-    t0 = 1593421000
-    arrivals = [135, 136, 137, 138, 142, 145, 146, 147, 148, 134, 135, 149, 134]
+    t0 = 1772409600
+    # The watermark trails the latest reading by 10 s; the last reading comes just as its window is given up.
+    arrivals = [30, 41, 32, 44, 31, 45, 32]
     rows = [(i + 1, "P", "k", _text(t0 + s), 1) for i, s in enumerate(arrivals)]
     write_table(spark, tables, "car_readings", rows, READING_SCHEMA)
     counts = {int(r.window_start.replace(tzinfo=UTC).timestamp()) - t0: r.n
               for r in cars.late_tolerant_window_counts(spark, tables).collect()}
-    assert counts == {134: 4, 137: 2, 140: 1, 143: 1, 146: 3, 149: 1}
+    assert counts == {30: 3, 39: 1, 42: 1, 45: 1}
     late = [(r.seq, int(r.wm.replace(tzinfo=UTC).timestamp()) - t0) for r in cars.too_late_readings(spark, tables).collect()]
-    assert late == [(13, 139)]
+    assert late == [(7, 35)]
     firings = sorted((int(r.window_start.replace(tzinfo=UTC).timestamp()) - t0, r.firing, r.n)
                      for r in cars.window_firing_log(spark, tables).collect())
-    assert (134, 0, 2) in firings and (134, 1, 3) in firings and (134, 2, 4) in firings
+    assert (30, 0, 2) in firings and (30, 1, 3) in firings
 
 
 def test_block_average_golden(spark, tables):
     rows = [(i + 1, "P", str(k), "2026-03-02 00:00:00", v)
-            for i, (k, v) in enumerate([(1, 3), (1, 4), (1, 5), (2, 4), (2, 4), (3, 5), (2, 3), (1, 8)])]
+            for i, (k, v) in enumerate([("u", 10), ("v", 7), ("u", 12), ("v", 7), ("u", 15), ("v", 9), ("u", 20)])]
     write_table(spark, tables, "car_readings", rows, READING_SCHEMA)
     got = sorted((r.car_id, r.avg_speed) for r in cars.speed_block_average(spark, tables).collect())
-    assert got == [("1", 4), ("2", 3)]
+    assert got == [("u", 12), ("v", 7)]
     skipped = sorted((r.car_id, r.avg_speed) for r in cars.speed_block_average(spark, tables, skip_first=True).collect())
-    assert skipped == [("1", 5)]
+    assert skipped == [("u", 15)]
 
 
 def test_sentinel_segments_golden(spark, tables):
-    values = [1, 2, 3, 4, 7, 5, 1, 5, 4, 6, 1, 7, 8, 9, 1, 1, 3, 3]
+    values = [1, 60, 1, 1, 90, 40, 1, 20, 0, 35, 1, 50]
     rows = [(i + 1, "P", "c", "2026-03-02 00:00:00", v) for i, v in enumerate(values)]
     rows.append((100, "P", "c", "2026-03-02 00:00:00", None))
     write_table(spark, tables, "car_readings", rows, READING_SCHEMA)
     got = sorted((r.end_seq, r.n_values, r.values_text) for r in cars.speed_stop_segments(spark, tables).collect())
-    assert got == [(7, 5, "2 3 4 7 5"), (11, 3, "5 4 6"), (15, 3, "7 8 9")]
+    assert got == [(3, 1, "60"), (7, 2, "90 40"), (11, 3, "20 0 35")]
 
 
 def test_jump_alerts_boundaries(spark, tables):
@@ -152,34 +152,30 @@ VISIT_SCHEMA = "visit_id bigint, user_name string, user_id bigint, url string, v
 
 
 def test_clicks_golden(spark, tables):
-    rows = [(1, "Mary", 1, "./home", "2026-03-02 00:00:01"), (2, "Bob", 2, "./cart", "2026-03-02 00:00:02"),
-            (3, "Mary", 1, "./prod?id=1", "2026-03-02 00:00:03"), (4, "Liz", 3, "./home", "2026-03-02 00:00:04"),
-            (5, "Bob", 2, "./prod?id=3", "2026-03-02 00:00:05"), (6, "mary", 1, "./x", "2026-03-02 00:00:06"),
-            (7, None, 4, "./y", "2026-03-02 00:00:07")]
+    rows = [(1, "Noor", 1, "./help", "2026-03-02 00:00:01"), (2, "noor", 1, "./x", "2026-03-02 00:00:06"),
+            (3, None, 4, "./y", "2026-03-02 00:00:07"), (4, "Noor", 9, "./search?q=tea", "2026-03-02 00:01:00")]
     write_table(spark, tables, "page_visits", rows, VISIT_SCHEMA)
-    got = sorted(r.url for r in visits.click_append_filter(spark, tables, name="Mary").collect())
-    assert got == ["./home", "./prod?id=1"]
+    got = sorted(r.url for r in visits.click_append_filter(spark, tables, name="Noor").collect())
+    assert got == ["./help", "./search?q=tea"]
     counts = {r.user_name: r.clicks for r in visits.user_click_counts_upsert(spark, tables).collect()}
-    assert counts == {"Mary": 2, "Bob": 2, "Liz": 1, "mary": 1, None: 1}
+    assert counts == {"Noor": 2, "noor": 1, None: 1}
 
 
 def test_visit_time_counts_and_changelog(spark, tables):
-    spec = [("2017-09-16 09:00:00", [1001, 1001]), ("2017-09-16 09:04:00", [1001]),
-            ("2017-09-16 09:05:00", [1001, 1002, 1002]), ("2017-09-16 10:30:00", [1005, 1005, 1005])]
+    spec = [("2026-03-03 07:10:00", [21, 21, 22]), ("2026-03-03 07:11:00", [23]), ("2026-03-03 08:00:00", [21, 29, 29])]
     rows, n = [], 0
     for t, users in spec:
         for u in users:
             n += 1
             rows.append((n, "u", u, "./p", t))
     write_table(spark, tables, "page_visits", rows, VISIT_SCHEMA)
-    stats = {r.visit_time[11:16]: (r.pv, r.uv, r.uv_watch) for r in visits.visit_time_pv_uv(spark, tables, watch=1005).collect()}
-    assert stats == {"09:00": (2, 1, 0), "09:04": (1, 1, 0), "09:05": (3, 2, 0), "10:30": (3, 1, 1)}
+    stats = {r.visit_time[11:16]: (r.pv, r.uv, r.uv_watch) for r in visits.visit_time_pv_uv(spark, tables, watch=29).collect()}
+    assert stats == {"07:10": (3, 2, 0), "07:11": (1, 1, 0), "08:00": (3, 2, 1)}
     versions = sorted((r.visit_time[11:16], r.version, r.uv, r.uv_watch)
-                      for r in visits.visit_stats_changelog(spark, tables, watch=1005).collect())
-    assert versions == [("09:00", 1, 1, 0), ("09:04", 1, 1, 0), ("09:05", 1, 1, 0), ("09:05", 2, 2, 0),
-                        ("10:30", 1, 1, 1)]
+                      for r in visits.visit_stats_changelog(spark, tables, watch=29).collect())
+    assert versions == [("07:10", 1, 1, 0), ("07:10", 2, 2, 0), ("07:11", 1, 1, 0), ("08:00", 1, 1, 0), ("08:00", 2, 2, 1)]
     summary = {r.visit_time[11:16]: (r.hour_text, r.visits, r.users) for r in visits.visit_summary(spark, tables).collect()}
-    assert summary["10:30"] == ("10", 3, 1)
+    assert summary["08:00"] == ("08", 3, 2)
 
 
 def test_hot_words_restart_after_idle(spark, tables):
@@ -216,8 +212,8 @@ def test_tables_are_read_from_argument(spark, tables):
 
 def test_retract_changelog_pairs_old_and_new(spark):
     from rillet.operators.changelog import retract_changelog
-    versions = spark.createDataFrame([("09:05", 1, 1, 0), ("09:05", 2, 2, 0), ("10:30", 1, 1, 1)],
+    versions = spark.createDataFrame([("07:10", 1, 1, 0), ("07:10", 2, 2, 0), ("08:00", 1, 1, 1)],
                                      "visit_time string, version int, uv long, uv_watch long")
     got = [(r.visit_time, r.step, r.is_add, r.uv) for r in
            retract_changelog(versions, ["visit_time"], ["version"], ["uv", "uv_watch"]).orderBy("visit_time", "step").collect()]
-    assert got == [("09:05", 2, True, 1), ("09:05", 3, False, 1), ("09:05", 4, True, 2), ("10:30", 2, True, 1)]
+    assert got == [("07:10", 2, True, 1), ("07:10", 3, False, 1), ("07:10", 4, True, 2), ("08:00", 2, True, 1)]
