@@ -188,8 +188,8 @@ RECONCILE_OUTPUT = "order_id string, status string, order_time long, pay_time lo
 
 class OrderPayReconciler(StatefulProcessor):
     """Per order id: the earliest order and the earliest payment (ties by channel), decided once
-    ``timeout_ms`` of event time has passed the later of the two first sightings. A decided order
-    keeps only a small marker, so later repeats are ignored."""
+    ``timeout_ms`` of event time has passed the later of the two first sightings. After that only a
+    marker is kept of the sides reported: repeats are ignored, and a side that comes later is reported unmatched."""
 
     def __init__(self, timeout_ms: int = 5000):
         self.timeout = timeout_ms
@@ -198,14 +198,13 @@ class OrderPayReconciler(StatefulProcessor):
         self.handle = handle
         self.order = handle.getValueState("first_order", "t long")
         self.pay = handle.getValueState("first_pay", "t long, channel string")
-        self.decided = handle.getValueState("decided", "flag boolean")
+        self.reported = handle.getValueState("reported", "order boolean, pay boolean")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        if self.decided.exists():
-            return iter(())
+        order_done, pay_done = self.reported.get() if self.reported.exists() else (False, False)
         d = _concat(rows)
-        orders = d[d["is_order"]]
-        pays = d[~d["is_order"]].sort_values(["event_time", "channel"], kind="stable")
+        orders = d[d["is_order"] & (not order_done)]
+        pays = d[~d["is_order"] & (not pay_done)].sort_values(["event_time", "channel"], kind="stable")
         if len(orders):
             t = int(orders["event_time"].min())
             if not self.order.exists() or t < self.order.get()[0]:
@@ -217,6 +216,8 @@ class OrderPayReconciler(StatefulProcessor):
             if cur is None or (cand[0], cand[1]) < (cur[0], cur[1]):
                 self.pay.update(cand)
         seen = [v.get()[0] for v in (self.order, self.pay) if v.exists()]
+        if not seen:
+            return iter(())
         for t in self.handle.listTimers():
             self.handle.deleteTimer(t)
         self.handle.registerTimer(max(seen) + self.timeout)
@@ -235,7 +236,8 @@ class OrderPayReconciler(StatefulProcessor):
                 rows.append((key[0], "pay_unmatched", None, p[0], p[1]))
         self.order.clear()
         self.pay.clear()
-        self.decided.update((True,))
+        order_done, pay_done = self.reported.get() if self.reported.exists() else (False, False)
+        self.reported.update((order_done or o is not None, pay_done or p is not None))
         if rows:
             yield pd.DataFrame(rows, columns=["order_id", "status", "order_time", "pay_time", "channel"]).astype(
                 {"order_time": "Int64", "pay_time": "Int64"})

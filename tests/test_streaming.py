@@ -262,6 +262,22 @@ def test_stateful_reconcile_matches_batch(spark, tmp_path):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_payment_after_the_decision_is_reported(spark, tmp_path):
+    from rillet.streaming.stateful import stream_reconcile
+    o, p = str(tmp_path / "o"), str(tmp_path / "p")
+    order, pay = "order_id string, event_type string, event_time long", "order_id string, channel string, event_time long"
+    # Orders and payments made up for the test; only "a" matters, the others move the watermark.
+    for rows in [[("a", "pay", 1_000), ("w1", "pay", 60_000)], [("w2", "pay", 70_000)], [("w3", "pay", 400_000)]]:
+        orders = spark.createDataFrame(rows, order)
+        orders.coalesce(1).write.mode("append").parquet(o)
+    for rows in [[("x1", "card", 59_000)], [("x2", "card", 69_000)], [("a", "card", 100_000), ("a", "card", 101_000)]]:
+        pays = spark.createDataFrame(rows, pay)
+        pays.coalesce(1).write.mode("append").parquet(p)
+    stream = stream_reconcile(folder_stream(spark, o, orders, 1), folder_stream(spark, p, pays, 1))
+    got = _memory_run(stream, "late_pay_t", str(tmp_path / "ck")).where("order_id = 'a'").collect()
+    assert sorted((r.status, r.order_time, r.pay_time) for r in got) == [("order_unmatched", 1_000, None), ("pay_unmatched", None, 100_000)]
+
+
 def test_click_counts_and_sql_filter_on_streams(spark, tmp_path):
     from rillet.plans import visits
     v = spark.read.parquet(os.path.join(small(), "page_visits.parquet"))
