@@ -51,9 +51,9 @@ def write_bucketed_lines(rows: DataFrame, root: str, max_lines_per_file: int = 1
     """Write ``bucket, line`` rows as text files, one folder ``bucket=<b>`` per bucket.
 
     Part files roll at ``max_lines_per_file`` lines. Rows are clustered by bucket first, so each
-    task writes few folders.
+    task writes few folders; adaptive execution splits a large bucket over several tasks.
     """
-    (rows.repartition("bucket").write.mode("errorifexists").partitionBy("bucket")
+    (rows.hint("rebalance", F.col("bucket")).write.mode("errorifexists").partitionBy("bucket")
      .option("maxRecordsPerFile", str(max_lines_per_file)).text(root))
 
 

@@ -52,23 +52,25 @@ class KeyedTable:
     def committed(self, batch_id: int) -> bool:
         return bool(self._fs.exists(self._commit_path(batch_id)))
 
-    def _records(self, sub: str) -> dict[int, str]:
-        d = self._Path(f"{self.path}/{sub}")
-        if not self._fs.exists(d):
-            return {}
-        out = {}
-        for status in self._fs.listStatus(d):
-            stream = self._fs.open(status.getPath())
-            try:
-                reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-                    self.spark.sparkContext._jvm.java.io.InputStreamReader(stream))
-                out[int(status.getPath().getName())] = reader.readLine()
-            finally:
-                stream.close()
-        return dict(sorted(out.items()))
+    def _ids(self, sub: str) -> list[int]:
+        folder = self._Path(f"{self.path}/{sub}")
+        return sorted(int(f.getPath().getName()) for f in self._fs.listStatus(folder)) if self._fs.exists(folder) else []
+
+    def _folder(self, sub: str, batch_id: int) -> str:
+        """The folder that a record names."""
+        java = self.spark.sparkContext._jvm.java.io
+        stream = self._fs.open(self._Path(f"{self.path}/{sub}/{batch_id}"))
+        try:
+            return java.BufferedReader(java.InputStreamReader(stream)).readLine()
+        finally:
+            stream.close()
+
+    def committed_batches(self) -> list[int]:
+        """Ids of the committed batches, found by listing names only."""
+        return self._ids("_commits")
 
     def committed_folders(self) -> dict[int, str]:
-        return self._records("_commits")
+        return {i: self._folder("_commits", i) for i in self.committed_batches()}
 
     def _record(self, sub: str, batch_id: int, folder: str) -> None:
         """Write a record elsewhere and move it into place, so that no reader meets an unfinished one."""
@@ -84,34 +86,26 @@ class KeyedTable:
             raise FileExistsError(f"{record} is already recorded")
 
     def _live_folders(self) -> list[str]:
-        commits = self.committed_folders()
-        snaps = {k: v for k, v in self._records("_snapshots").items() if k in commits}
-        if not snaps:
-            return list(commits.values())
-        last = max(snaps)
-        return [snaps[last]] + [f for k, f in commits.items() if k > last]
+        """The latest snapshot and the batches after it; older records stay unopened."""
+        commits = self.committed_batches()
+        last = max(set(self._ids("_snapshots")) & set(commits), default=None)
+        if last is None:
+            return [self._folder("_commits", i) for i in commits]
+        return [self._folder("_snapshots", last)] + [self._folder("_commits", i) for i in commits if i > last]
 
     def compact(self) -> int | None:
         """Snapshot the current rows under the last committed batch id; returns that id."""
-        commits = self.committed_folders()
+        commits = self.committed_batches()
         if not commits:
             return None
         last = max(commits)
-        if last in self._records("_snapshots"):
+        if last in self._ids("_snapshots"):
             return last
         folder = f"{self.path}/snapshot={last}/{uuid.uuid4().hex}"
-        self._write(self._read(list(self._live_folders_upto(last)), with_tombstones=True, keep_batch=True), folder)
+        self._write(self._read(self._live_folders(), with_tombstones=True, keep_batch=True), folder)
         self._record("_snapshots", last, folder)
         return last
 
-    def _live_folders_upto(self, batch_id: int) -> list[str]:
-        commits = {k: v for k, v in self.committed_folders().items() if k <= batch_id}
-        snaps = {k: v for k, v in self._records("_snapshots").items() if k in commits}
-        if not snaps:
-            return list(commits.values())
-        last = max(snaps)
-        return [snaps[last]] + [f for k, f in commits.items() if k > last]
-
     def write_batch(self, rows: DataFrame, batch_id: int, deleted: bool | None = None) -> bool:
         """Apply one batch: rows to upsert (or, with a ``_deleted`` column, to delete).
 
@@ -136,7 +130,7 @@ class KeyedTable:
     def _write(self, rows: DataFrame, folder: str) -> None:
         if self.buckets:
             rows = rows.drop(BUCKET).withColumn(BUCKET, self._bucket_of())
-            rows.repartition(BUCKET).write.partitionBy(BUCKET).parquet(folder)
+            rows.hint("rebalance", F.col(BUCKET)).write.partitionBy(BUCKET).parquet(folder)
         else:
             rows.write.parquet(folder)
 

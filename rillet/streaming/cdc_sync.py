@@ -31,7 +31,7 @@ def sync_batch(batch: DataFrame, batch_id: int, state: KeyedTable, target: Keyed
     b = b.persist()
     try:
         touched = b.select("id").distinct()
-        if state.committed_folders():
+        if state.committed_batches():
             keys = b.select("tbl", "id").unionByName(
                 touched.select(F.lit("person").alias("tbl"), "id")).unionByName(
                 touched.select(F.lit("person_age").alias("tbl"), "id"))

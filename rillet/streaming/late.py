@@ -30,7 +30,7 @@ class HighWaterMarks:
         self.table = KeyedTable(spark, path, ["batch_id"])
 
     def before(self, batch_id: int):
-        if not self.table.committed_folders():
+        if not self.table.committed_batches():
             return None
         rows = self.table.read().where(F.col("batch_id") < batch_id).agg(F.max("max_ms")).first()
         return rows[0]
@@ -91,6 +91,6 @@ def too_late_readings_stream(spark: SparkSession, base_dir: str, max_files_per_t
     accepted = KeyedTable(spark, f"{run}/accepted", ["seq"])
     side = KeyedTable(spark, f"{run}/too_late", ["seq"])
     run_available(run_late_split(src, marks, accepted, side, f"{run}/checkpoint"))
-    if not side.committed_folders():
+    if not side.committed_batches():
         return spark.createDataFrame([], "seq long, car_id string, event_ts timestamp, wm timestamp")
     return side.read()

@@ -25,7 +25,7 @@ def rules_batch(batch: DataFrame, batch_id: int, ranges: DataFrame, last: KeyedT
     acts = keyed_actions_of(batch).persist()
     try:
         carried = None
-        if last.committed_folders():
+        if last.committed_batches():
             carried = last.read(touching=acts.select("user_key")).select(*LAST_COLUMNS)
         rows = acts.withColumn("_new", F.lit(True))
         if carried is not None:
