@@ -19,6 +19,9 @@ from rillet.llm.near_duplicates import group_near_duplicates
 from rillet.llm.quality import GOOD, score_quality, train_quality
 from rillet.llm.suffix_runs import remove_earlier_strings
 
+#: Documents with this percentage of common shingles are copies of each other.
+COPY_PERCENT = 80
+
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that the quality classifier rejects."""
@@ -28,7 +31,7 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of near-duplicate documents keep the one with the smallest id."""
-    kept = group_near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
+    kept = group_near_duplicates(docs, percent=COPY_PERCENT).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
     return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
 
 

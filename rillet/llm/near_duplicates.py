@@ -18,14 +18,9 @@ from rillet.llm.arrays import mix, powers, slices, split_words, text_bytes, whol
 from rillet.llm.components import connected_components, saved
 
 SHINGLE_WORDS = 5
-#: Texts are linked from this share, in percent, of common shingles in all shingles of both.
-LINKED_PERCENT = 85
-#: A link shares no band with a chance of (1 - 0.85 ** 6) ** 25, seven in a million.
-BANDS, ROWS = 25, 6
-VALUES = BANDS * ROWS
+#: MinHash values of a text, and the greatest chance that two texts to be linked share no band of them.
+VALUES, MISSED = 150, 7.5e-6
 SKETCH_BITS = 512
-#: Pairs of a lower estimate aren't compared. It lies five standard deviations below the least link.
-LEAST_ESTIMATE = LINKED_PERCENT / 100 - 5 * (0.85 * 0.15 / VALUES) ** 0.5 - 0.02
 #: Shingles compared in one task. A larger cluster is cut into blocks that meet in pairs.
 BLOCK_SHINGLES = 1_500_000
 
@@ -51,22 +46,37 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return shingles[new], np.searchsorted(owner[new], np.arange(len(texts)))
 
 
-def _sign(shingles: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Fingerprint, band hashes and odd sketch of each set; the sets aren't empty."""
+def band_rows(percent: int) -> int:
+    """The most values a band can have so that texts with this percentage of common shingles share one."""
+    rows = [n for n in range(1, VALUES + 1) if (1 - (percent / 100) ** n) ** (VALUES // n) <= MISSED]
+    if not rows or percent > 100:
+        raise ValueError(f"texts can't be linked from {percent} percent of common shingles: 8 to 100 are possible")
+    return max(rows)
+
+
+def least_estimate(percent: int) -> float:
+    """Pairs of a lower estimate aren't compared. It lies five standard deviations below the least link."""
+    share = percent / 100
+    return share - 5 * (share * (1 - share) / VALUES) ** 0.5 - 0.02
+
+
+def _sign(shingles: np.ndarray, cuts: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Fingerprint, hashes of bands of `rows` values and odd sketch of each set; the sets aren't empty."""
     starts = cuts[:-1]
     prints = np.stack([np.add.reduceat(shingles, starts), np.add.reduceat(mix(shingles ^ _MULTIPLIERS[0]), starts)], 1)
     values = np.empty((len(starts), VALUES), np.uint64)
     for i, m in enumerate(_MULTIPLIERS):
         values[:, i] = np.minimum.reduceat(shingles * m, starts)
-    number = np.arange(BANDS, dtype=np.uint64)
-    bands = mix((mix(values.reshape(-1, BANDS, ROWS)) * powers("base", ROWS + 1)[1:]).sum(2, dtype=np.uint64) + number)
+    number = np.arange(VALUES // rows, dtype=np.uint64)
+    banded = values[:, : len(number) * rows].reshape(-1, len(number), rows)
+    bands = mix((mix(banded) * powers("base", rows + 1)[1:]).sum(2, dtype=np.uint64) + number)
     bit = (mix(values + _MULTIPLIERS) % np.uint64(SKETCH_BITS)).astype(np.int64)
     parity = np.bincount((np.arange(len(starts))[:, None] * SKETCH_BITS + bit).ravel(), minlength=len(starts) * SKETCH_BITS) % 2
     return prints, bands, np.packbits(parity.astype(np.uint8).reshape(-1, SKETCH_BITS), axis=1)
 
 
-def _signatures(rows: DataFrame) -> DataFrame:
-    """Signature of every (key, text) row; without words the set is empty and the rest null."""
+def _signatures(rows: DataFrame, band: int) -> DataFrame:
+    """Signature of every (key, text) row, with bands of `band` values; without words the set is empty and the rest null."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_bytes(batch.column(1))
@@ -76,7 +86,7 @@ def _signatures(rows: DataFrame) -> DataFrame:
                 full = np.flatnonzero(size)
                 columns = [pa.nulls(end - first, pa.binary()), pa.nulls(end - first, pa.list_(pa.int64())), pa.nulls(end - first, pa.binary())]
                 if len(full):
-                    prints, bands, sketches = _sign(shingles, cuts[np.append(full, len(size))])
+                    prints, bands, sketches = _sign(shingles, cuts[np.append(full, len(size))], band)
                     at = np.zeros(len(size), np.int64)
                     at[full] = np.arange(len(full))
                     at = pa.array(at, mask=size == 0)
@@ -92,18 +102,18 @@ def estimate(sketch: np.ndarray, others: np.ndarray) -> np.ndarray:
     return 1 + SKETCH_BITS / (4 * VALUES) * np.log(np.maximum(1 - 2 * differ / SKETCH_BITS, 1e-9))
 
 
-def link_texts(shingles: np.ndarray, cuts: np.ndarray, sketches: np.ndarray, block: np.ndarray, across: bool) -> list[tuple[int, int]]:
-    """Links that connect the texts just as all their links do; with `across`, only links between two blocks."""
+def link_texts(shingles: np.ndarray, cuts: np.ndarray, sketches: np.ndarray, block: np.ndarray, across: bool, percent: int) -> list[tuple[int, int]]:
+    """Links from `percent` of common shingles that connect the texts just as all such links do; with `across`, only links between two blocks."""
     _, shingles = np.unique(shingles, return_inverse=True)
     size = np.diff(cuts)
-    group, links = np.arange(len(size)), []
+    group, links, least = np.arange(len(size)), [], least_estimate(percent)
     marked = np.zeros(len(shingles) + 1, bool)
     for i in range(len(size) - 1):
-        likely = (group[i + 1 :] != group[i]) & (100 * np.minimum(size[i + 1 :], size[i]) >= LINKED_PERCENT * np.maximum(size[i + 1 :], size[i]))
+        likely = (group[i + 1 :] != group[i]) & (100 * np.minimum(size[i + 1 :], size[i]) >= percent * np.maximum(size[i + 1 :], size[i]))
         if across:
             likely &= block[i + 1 :] != block[i]
         others = i + 1 + np.flatnonzero(likely)
-        others = others[estimate(sketches[i], sketches[others]) >= LEAST_ESTIMATE]
+        others = others[estimate(sketches[i], sketches[others]) >= least]
         if not len(others):
             continue
         marked[shingles[cuts[i] : cuts[i + 1]]] = True
@@ -111,14 +121,14 @@ def link_texts(shingles: np.ndarray, cuts: np.ndarray, sketches: np.ndarray, blo
         at = np.repeat(cuts[others] - ends + size[others], size[others]) + np.arange(ends[-1])
         common = np.add.reduceat(marked[shingles[at]], ends - size[others], dtype=np.int64)
         marked[shingles[cuts[i] : cuts[i + 1]]] = False
-        for j in others[100 * common >= LINKED_PERCENT * (size[i] + size[others] - common)]:
+        for j in others[100 * common >= percent * (size[i] + size[others] - common)]:
             if group[i] != group[j]:
                 links.append((i, int(j)))
                 group[group == group[j]] = group[i]
     return links
 
 
-def _link_cluster_texts(members: DataFrame, kind: str) -> DataFrame:
+def _link_cluster_texts(members: DataFrame, kind: str, percent: int) -> DataFrame:
     """Links (a, b) between the texts of each cluster; a task gets some small clusters or a pair of blocks."""
     def run(task: pa.Table) -> pa.Table:
         task = task.sort_by([("cluster", "ascending"), ("key", "ascending")]).combine_chunks()
@@ -131,17 +141,17 @@ def _link_cluster_texts(members: DataFrame, kind: str) -> DataFrame:
         across = task["across"][0].as_py()
         ends = np.append(np.flatnonzero(np.diff(cluster, prepend=-1)), len(cluster))
         links = [(a + i, a + j) for a, b in zip(ends[:-1], ends[1:])
-                 for i, j in link_texts(shingles[cuts[a] : cuts[b]], cuts[a : b + 1] - cuts[a], sketches[a:b], block[a:b], across)]
+                 for i, j in link_texts(shingles[cuts[a] : cuts[b]], cuts[a : b + 1] - cuts[a], sketches[a:b], block[a:b], across, percent)]
         first, second = (pa.array([x[i] for x in links], pa.int64()) for i in (0, 1))
         return pa.table({"a": task["key"].take(first), "b": task["key"].take(second)})
 
     return members.groupBy("task").applyInArrow(run, f"a {kind}, b {kind}")
 
 
-def group_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+def group_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", percent: int = 85) -> DataFrame:
     """One row per text: the key, ``n_shingles``, ``component_id`` and ``kept``.
 
-    Two texts are linked if they share at least 85 percent of the distinct shingles of both: runs of five words,
+    Two texts are linked if they share at least `percent` percent of the distinct shingles of both: runs of five words,
     or the whole text if it has fewer; the case of A-Z doesn't matter. The component is the smallest key that links
     reach, and the text with that key is kept. A null text or one without words is linked with nothing. Repeated
     rows stay, each in the same component; rows with equal keys are taken for copies. A row with a null key is kept only where its component has no key.
@@ -149,7 +159,7 @@ def group_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_i
     """
     rows = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").cast("string").alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
-    signed = saved(_signatures(rows))
+    signed = saved(_signatures(rows, band_rows(percent)))
     distinct = saved(signed.where("set_print IS NOT NULL").groupBy("set_print").agg(F.min("key").alias("key"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")).where("key IS NOT NULL"))
 
     banded = distinct.select("key", F.explode("bands").alias("band"))
@@ -166,7 +176,7 @@ def group_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_i
     alone = F.col("blocks") == 1
     task = F.when(alone, F.pmod(F.xxhash64("cluster"), F.lit(bins))).otherwise(F.xxhash64("cluster", F.least("block", "other"), F.greatest("block", "other")))
     placed = placed.select("key", "cluster", "sketch", "block", task.alias("task"), (F.col("block") != F.col("other")).alias("across"))
-    links = _link_cluster_texts(placed.join(rows, "key"), kind)
+    links = _link_cluster_texts(placed.join(rows, "key"), kind, percent)
 
     found = connected_components(links)
     sets = distinct.select("set_print", "key").join(found, distinct["key"] == found["id"], "left").select("set_print", F.coalesce("component", "key").alias("component"))
@@ -177,4 +187,4 @@ def group_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_i
 
 def document_groups(spark: SparkSession, tables: str) -> DataFrame:
     """The near-duplicate group of every document, and which document stands for it."""
-    return group_near_duplicates(spark.read.parquet(f"{tables}/documents.parquet"))
+    return group_near_duplicates(spark.read.parquet(f"{tables}/documents.parquet"), percent=85)

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from rillet.llm import exchange
 from rillet.llm.byte_pairs import SPLIT_PATTERN, decode, encode
 from rillet.llm.contamination import find_contamination
@@ -115,6 +116,14 @@ def test_near_duplicates_equal_brute_force(docs):
     assert got == {k: (len(sets[k]), group[k], group[k] == k) for k in sets}
 
 
+def test_corpus_keeps_one_of_copies_from_80_percent(spark):
+    words = [f"w{i}" for i in range(104)]
+    texts = [" ".join(words), " ".join(words[:94] + [f"new{i}" for i in range(10)]), " ".join(words[:84] + [f"other{i}" for i in range(20)])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in group_near_duplicates(docs).where("kept").collect()} == {0, 1, 2}
+    assert {r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()} == {0, 2}
+
+
 def test_contamination_finds_passages_and_leaves_others(spark):
     item = " ".join(f"item{i}" for i in range(20))
     docs = spark.createDataFrame([(1, f"before {item.upper()} after"), (2, "nothing of it"), (3, None), (4, item.replace("item19", "other"))], "doc_id long, text string")
