@@ -1,6 +1,6 @@
 """Find passages of evaluation items in a corpus by SimHash fingerprints of item-sized windows.
 
-Windows as long as an item are laid over every text. Their SimHash fingerprints meet the items' through a
+Windows as long as an item are laid over every text; a text shorter than the item is one window. Their SimHash fingerprints meet the items' through a
 multi-index of Hamming blocks, which yields every item within the radius; each such pair is then compared by
 exact weighted similarity: shared shingles over all shingles, each weighted by how often it occurs.
 """
@@ -65,7 +65,7 @@ class ItemIndex:
 
         `texts` are the texts' len + 1 offsets in the array of word hashes.
         """
-        sums, hashes = {}, {}
+        sums, hashes, n_words = {}, {}, np.diff(texts)
         for size, known in self.known.items():
             hashes[size] = windows(words, size)
             at = np.searchsorted(known, hashes[size])
@@ -74,15 +74,15 @@ class ItemIndex:
         for length, (ids, items, prints, near) in self.lengths.items():
             size = min(length, SHINGLE)
             n = length - size + 1
-            if len(words) < length:
-                continue
             starts = np.flatnonzero(sums[size][n:] - sums[size][:-n] >= SIMILARITY * n)
             text = np.searchsorted(texts, starts, "right") - 1
             inside = starts + length <= texts[text + 1]
-            starts, text = starts[inside], text[inside]
-            for at in range(0, len(starts), 4096):
-                begin, owner = starts[at : at + 4096], text[at : at + 4096]
-                shingles = hashes[size][begin[:, None] + np.arange(n)]
+            laid = [(length, starts[inside], text[inside])]
+            short = np.flatnonzero((n_words < length) & (n_words - size + 1 >= SIMILARITY * n))
+            short = short[sums[size][texts[short + 1] - size + 1] - sums[size][texts[short]] >= SIMILARITY * n]
+            laid += [(int(whole), texts[same], same) for whole in np.unique(n_words[short]) for same in [short[n_words[short] == whole]]]
+            for width, begin, owner in ((w, s[at : at + 4096], t[at : at + 4096]) for w, s, t in laid for at in range(0, len(s), 4096)):
+                shingles = hashes[size][begin[:, None] + np.arange(width - size + 1)]
                 marks = _fingerprints(shingles)
                 blocks = marks.view(np.uint8).reshape(-1, BLOCKS)
                 close = np.zeros((len(begin), len(ids)), bool)
@@ -92,7 +92,7 @@ class ItemIndex:
                     if int(marks[window] ^ prints[item]).bit_count() <= RADIUS:
                         similarity = _similarity(np.sort(shingles[window]), items[item])
                         if similarity >= SIMILARITY:
-                            yield int(owner[window]), int(ids[item]), int(begin[window] - texts[owner[window]]), int(begin[window] - texts[owner[window]]) + length - 1, similarity
+                            yield int(owner[window]), int(ids[item]), int(begin[window] - texts[owner[window]]), int(begin[window] - texts[owner[window]]) + width - 1, similarity
 
 
 def _similarity(a: np.ndarray, b: np.ndarray) -> float:
@@ -106,7 +106,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, text: str = "text", ke
     """The passages of texts that are similar to an evaluation item: one row per text and item with the most similar
     window, the first of equals, by its ``first_word`` and ``last_word`` (from 0) and ``similarity``.
 
-    Words are compared without regard to the case of A-Z. Items of fewer than five words match as a whole; null or
+    A text shorter than the item is compared as a whole. Words are compared without regard to the case of A-Z. Items of fewer than five words match as a whole; null or
     empty texts and items match nothing, and items without an id are left out. Repeated rows of texts give one result.
     """
     known = items.where(F.col(item).isNotNull() & F.col(item_text).isNotNull()).select(F.col(item).cast("long").alias("item"), F.col(item_text).alias("text"))

@@ -132,6 +132,15 @@ def test_contamination_finds_passages_and_leaves_others(spark):
     assert got == {(1, 9, 1, 20), (4, 9, 0, 19)}
 
 
+def test_contamination_finds_texts_shorter_than_the_item(spark):
+    words = [f"item{i}" for i in range(45)]
+    texts = [" ".join(words[:43]), " ".join(words[:30]), "other words", " ".join(words[5:])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    items = spark.createDataFrame([(9, " ".join(words))], "item_id long, text string")
+    got = {(r.doc_id, r.first_word, r.last_word, round(r.similarity, 3)) for r in find_contamination(docs, items).collect()}
+    assert got == {(0, 0, 42, 0.951), (3, 0, 39, 0.878)}
+
+
 def test_page_text_keeps_the_article(spark):
     page = ("<html><body><ul class=menu><li>Home</li></ul><div><h1>Title</h1><p>A first paragraph that is long enough&nbsp;to be &amp; stay "
             "text, with <a href=x>a link</a>.</p><p>Short.</p></div><div class='comments'><p>Nice article, I read every word of it twice.</p></div></body></html>")
