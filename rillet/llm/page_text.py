@@ -79,7 +79,7 @@ def lines_of(page: str) -> list[tuple[str, int]]:
     def close_line() -> None:
         nonlocal plain
         line = _SPACE.sub(" ", html.unescape("".join(text))).strip()
-        surely = 2 if within["article"] else 1 if within["main"] else 0
+        surely = 0 if within["aside"] else 2 if within["article"] else 1 if within["main"] else 0
         if line or within["aside"]:
             lines.append((line if plain or surely or within["h"] else "", surely))
         text.clear()

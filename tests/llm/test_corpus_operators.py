@@ -17,7 +17,7 @@ from rillet.llm import exchange
 from rillet.llm.byte_pairs import SPLIT_PATTERN, decode, encode
 from rillet.llm.contamination import find_contamination
 from rillet.llm.near_duplicates import group_near_duplicates
-from rillet.llm.page_text import extract_main_text
+from rillet.llm.page_text import extract_main_text, main_text
 from rillet.llm.perspectives import rotate_perspectives
 from rillet.llm.quality import score_quality, train_quality
 from rillet.llm.repeated_phrases import remove_repeated_phrases
@@ -150,6 +150,12 @@ def test_page_text_keeps_the_article(spark):
     assert got == {1: (want, len(want)), 2: ("", 0), 3: ("", 0)}
 
 
+def test_page_text_isnt_lost_to_comments_marked_up_as_articles():
+    text = "The main text of this page stands in a plain element and is long enough to be found there."
+    comment = "<article><p>I read every word of it twice and would like to read it again tomorrow.</p></article>"
+    assert main_text(f"<body><div><p>{text}</p></div><section class='comments'>{comment * 3}</section></body>") == text
+
+
 def test_every_speaker_becomes_the_assistant_once(spark):
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|im_end|>"), (1, 2, "bob", None), (1, 2, "bob", None), (1, 3, "ann", "Bye"), (None, 1, "x", "y"), (2, 0, "system", "alone")]
     rows = rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
