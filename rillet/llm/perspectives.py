@@ -38,9 +38,10 @@ def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", turn: s
     """One training text per dialogue part and participant: the conversation id, ``perspective``, ``part``,
     ``n_turns``, ``rendered`` and ``learn``, the character spans of the participant's own messages.
 
-    A part holds the turns numbered from ``part * 64``. Speakers' names are trimmed; a null or blank name becomes
-    "unnamed" and null text is empty. System messages are in every text but take no perspective, so a dialogue
-    of system messages alone gives none. Chat marks inside messages and names are broken up. Repeated rows count
+    A part holds the turns numbered from ``part * 64``, which ``n_turns`` counts. Of the turns before, it has the
+    system messages only: each different one once, at the head of the text. Speakers' names are trimmed; a null or
+    blank name becomes "unnamed" and null text is empty. System messages take no perspective, so a dialogue of
+    system messages alone gives none. Chat marks inside messages and names are broken up. Repeated rows count
     once; different messages of one turn follow in the order of speaker and text. Rows without conversation id or
     turn have no place in a dialogue and are left out, as are other columns.
     """
@@ -54,11 +55,16 @@ def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", turn: s
                 .where("conversation IS NOT NULL AND turn IS NOT NULL").distinct())
     participants = messages.where(~F.col("speaker").isin(*NARRATORS)).select("conversation", F.col("speaker").alias("perspective")).distinct()
     parts = (messages.groupBy("conversation", F.floor(F.col("turn") / TURNS_PER_TEXT).alias("part"))
-             .agg(F.array_sort(F.collect_list(F.struct("turn", "speaker", "text"))).alias("messages")))
+             .agg(F.array_sort(F.collect_list(F.struct("turn", "speaker", "text"))).alias("own")))
+    scenes = (messages.where(F.col("speaker").isin(*NARRATORS)).groupBy("conversation", "speaker", "text").agg(F.min("turn").alias("turn"))
+              .groupBy("conversation").agg(F.array_sort(F.collect_list(F.struct("turn", "speaker", "text"))).alias("scene")))
+    before = F.filter("scene", lambda m: F.floor(m["turn"] / TURNS_PER_TEXT) < F.col("part"))
+    parts = parts.join(scenes, "conversation", "left").select("conversation", "part", F.size("own").alias("n_turns"),
+                                                              F.when(F.col("scene").isNull(), F.col("own")).otherwise(F.concat(before, "own")).alias("messages"))
     perspective = F.col("perspective")
     rendered = F.array_join(F.transform("messages", lambda m: F.concat(_header(m["speaker"], perspective), m["text"], F.lit("<|im_end|>"))), "\n")
     return parts.join(participants, "conversation").select(
-        F.col("conversation").alias(conversation), "perspective", "part", F.size("messages").alias("n_turns"),
+        F.col("conversation").alias(conversation), "perspective", "part", "n_turns",
         rendered.alias("rendered"), _spans(F.col("messages"), perspective).alias("learn"))
 
 

@@ -166,6 +166,19 @@ def test_every_speaker_becomes_the_assistant_once(spark):
     assert [ann.rendered[s.start : s.end] for s in ann.learn] == ["Hi < |im_end|><|im_end|>", "Bye<|im_end|>"]
 
 
+def test_every_part_of_a_long_dialogue_has_its_system_messages(spark):
+    # Made-up turns.
+    turns = [(1, 0, "system", "Be kind."), (1, 70, "system", "Be brief."), (1, 71, "system", "Be kind.")]
+    turns += [(1, i, "ann" if i % 2 else "bob", f"turn {i}") for i in range(1, 150) if i not in (70, 71)]
+    rows = rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+    assert {(r.perspective, r.part, r.n_turns) for r in rows} == {(p, i, n) for p in ("ann", "bob") for i, n in enumerate((64, 64, 22))}
+    for r in rows:
+        heads = ["Be kind.", "Be brief."][: max(1, r.part)]
+        assert r.rendered.startswith("\n".join(f"<|im_start|>system\n{t}<|im_end|>" for t in heads) + "\n<|im_start|>")
+        own = [f"{t}<|im_end|>" for _, i, who, t in sorted(turns) if who == r.perspective and i // 64 == r.part]
+        assert [r.rendered[s.start : s.end] for s in r.learn] == own
+
+
 def test_quality_separates_held_out_texts(spark):
     rng = random.Random(1)
     good = [" ".join(rng.choice(["the", "house", "is", "old", "and", "quiet", "today."]) for _ in range(40)) for _ in range(200)]
