@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -43,8 +44,6 @@ _ASIDE_NAME = re.compile(
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _ROOT = frozenset("html body main article".split())
 _HEADINGS = frozenset("h1 h2 h3".split())
-#: How far up a closing tag looks for its opening tag.
-_DEPTH = 200
 
 
 def _is_aside(name: str, tag: str, in_article: bool) -> bool:
@@ -67,10 +66,12 @@ def lines_of(page: str) -> list[tuple[str, int]]:
     lines: list[tuple[str, int]] = []
     text: list[str] = []
     open_tags: list[tuple[str, bool]] = []
+    n_open: Counter[str] = Counter()
     within = {"article": 0, "main": 0, "a": 0, "aside": 0, "h": 0}
     plain = False
 
     def count(name: str, aside: bool, by: int) -> None:
+        n_open[name] += by
         within["aside"] += by * aside
         name = "h" if name in _HEADINGS else name
         if name in within:
@@ -112,7 +113,7 @@ def lines_of(page: str) -> list[tuple[str, int]]:
                 count(*open_tags.pop(), -1)
             open_tags.append((name, aside))
             count(name, aside, 1)
-        elif (name not in _INLINE or name in ("a", "span")) and any(name == x for x, _ in open_tags[-_DEPTH:]):
+        elif n_open[name]:
             if name not in _INLINE or open_tags[-1][1]:
                 close_line()
             while True:

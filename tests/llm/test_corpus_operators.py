@@ -156,6 +156,12 @@ def test_page_text_isnt_lost_to_comments_marked_up_as_articles():
     assert main_text(f"<body><div><p>{text}</p></div><section class='comments'>{comment * 3}</section></body>") == text
 
 
+def test_page_text_follows_a_long_menu_without_end_tags():
+    text = "The main text of this page comes after a menu that has very many entries without end tags."
+    assert main_text(f"<body><nav><dl>{'<dt>Name<dd>Entry' * 150}</dl></nav><p>{text}</p></body>") == text
+    assert main_text(f"<body><nav>{'<dt>Name<dd>Entry' * 150}</nav><p>{text}</p></body>") == text
+
+
 def test_every_speaker_becomes_the_assistant_once(spark):
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|im_end|>"), (1, 2, "bob", None), (1, 2, "bob", None), (1, 3, "ann", "Bye"), (None, 1, "x", "y"), (2, 0, "system", "alone")]
     rows = rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
