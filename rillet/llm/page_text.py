@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 #: Lines whose text lengths are added up, and the sum that counts as a surge.
 WINDOW, SURGE = 3, 80
+#: How many times a line's length counts: outside main and article elements, in main, in an article.
+WEIGHTS = (1, 2, 4)
 
 #: Elements whose content is never text of the page.
 _UNSEEN = "script|style|template|noscript|head|svg|math|iframe|object|canvas|audio|video|select|textarea|button"
@@ -128,15 +130,14 @@ def lines_of(page: str) -> list[tuple[str, int]]:
 def main_text(page: str | None) -> str:
     """The article of a page: its lines in page order, joined by an empty line."""
     lines = lines_of(page or "")
-    surest = max((surely for _, surely in lines), default=0)
-    lengths = [0 if surely < surest else max(len(text), SURGE if surest else 0) for text, surely in lines]
+    lengths = [WEIGHTS[surely] * len(text) for text, surely in lines]
     if not any(lengths):
         return ""
     sums = np.convolve(lengths, np.ones(WINDOW, int))
     filled = np.flatnonzero(np.diff(np.concatenate([[0], sums > 0, [0]])))
     surge = min(SURGE, int(sums.max()))
     kept = [text for dive, rise in zip(filled[1::2], filled[::2]) if sums[rise:dive].max() >= surge
-            for (text, _), length in zip(lines[rise:dive], lengths[rise:dive]) if text and length]
+            for text, _ in lines[rise:dive] if text]
     return "\n\n".join(kept)
 
 

@@ -156,6 +156,12 @@ def test_page_text_isnt_lost_to_comments_marked_up_as_articles():
     assert main_text(f"<body><div><p>{text}</p></div><section class='comments'>{comment * 3}</section></body>") == text
 
 
+def test_page_text_is_where_lines_surge_not_only_in_articles():
+    text = "The main text of this page stands in a plain element and is long enough to be found there."
+    aside = "<nav><p>a</p><p>b</p><p>c</p><p>d</p></nav>"
+    assert main_text(f"<body><div><p>{text}</p></div>{aside}<article><p>Short.</p></article></body>") == text
+
+
 def test_page_text_follows_a_long_menu_without_end_tags():
     text = "The main text of this page comes after a menu that has very many entries without end tags."
     assert main_text(f"<body><nav><dl>{'<dt>Name<dd>Entry' * 150}</dl></nav><p>{text}</p></body>") == text
