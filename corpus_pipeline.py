@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.llm.byte_pairs import encode
-from rillet.llm.components import shared_folder
+from rillet.llm.components import saved, shared_folder
 from rillet.llm.contamination import find_contamination
 from rillet.llm.near_duplicates import group_near_duplicates
 from rillet.llm.quality import GOOD, score_quality, train_quality
@@ -23,6 +23,12 @@ from rillet.llm.suffix_runs import remove_earlier_strings
 COPY_PERCENT = 80
 
 
+def _with_keys(docs: DataFrame) -> DataFrame:
+    """Add ``_key``: the id, or for a document without one a number of its own, from 2 ** 62, made from its columns."""
+    own = F.xxhash64(*docs.columns).bitwiseAND(F.lit(2**62 - 1)).bitwiseOR(F.lit(2**62))
+    return docs.withColumn("_key", F.coalesce("doc_id", own))
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that the quality classifier rejects."""
     model = train_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
@@ -30,22 +36,28 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near-duplicate documents keep the one with the smallest id."""
-    kept = group_near_duplicates(docs, percent=COPY_PERCENT).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    """Of near-duplicate documents keep the one with the smallest id, and of rows with one id the longest text."""
+    keyed = _with_keys(docs)
+    kept = group_near_duplicates(keyed, key="_key", percent=COPY_PERCENT).where("kept")
+    kept = saved(kept.groupBy("_key").agg((F.count("*") > 1).alias("_repeated")))
+    single = keyed.join(kept.where("NOT _repeated"), "_key", "left_semi").select(docs.columns)
+    repeated = keyed.join(kept.where("_repeated"), "_key", "left_semi")
+    longest = F.max(F.struct(F.length("text").alias("_length"), F.struct(*docs.columns).alias("row"))).alias("longest")
+    return single.union(repeated.groupBy("_key").agg(longest).select("longest.row.*"))
 
 
 def cut_earlier_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut long strings that an earlier document has; documents of which nothing is left go."""
-    cut = remove_earlier_strings(docs)
+    cut = remove_earlier_strings(_with_keys(docs), key="_key")
     left = cut.where((F.col("n_removed") == 0) | (F.trim("text") != ""))
     return left.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that hold a passage of the benchmark."""
-    found = find_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    keyed = _with_keys(docs)
+    found = find_contamination(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), key="_key")
+    return keyed.join(found.select("_key").distinct(), "_key", "left_anti").select(docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

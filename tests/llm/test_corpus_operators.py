@@ -124,6 +124,17 @@ def test_corpus_keeps_one_of_copies_from_80_percent(spark):
     assert {r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()} == {0, 2}
 
 
+def test_corpus_keeps_repeated_rows_once_and_tells_rows_without_id_apart(spark, tmp_path):
+    texts = [" ".join(f"{name}{i}" for i in range(40)) for name in ("one", "two", "three", "item")]
+    rows = [(1, texts[0]), (1, texts[0]), (None, texts[1]), (None, texts[1]), (None, texts[2]), (None, texts[3]), (None, texts[0])]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars long")
+    spark.createDataFrame([(9, texts[3])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, str(tmp_path))
+    assert sorted((str(r.doc_id), r.text) for r in kept.collect()) == sorted([("1", texts[0]), *(("None", t) for t in texts[1:])])
+    clean = corpus_pipeline.drop_contaminated(spark, kept, str(tmp_path))
+    assert sorted(r.text for r in clean.collect()) == sorted(texts[:3])
+
+
 def test_contamination_finds_passages_and_leaves_others(spark):
     item = " ".join(f"item{i}" for i in range(20))
     docs = spark.createDataFrame([(1, f"before {item.upper()} after"), (2, "nothing of it"), (3, None), (4, item.replace("item19", "other"))], "doc_id long, text string")
