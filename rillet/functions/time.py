@@ -10,6 +10,8 @@ SECOND_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"
 SECOND_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 # Date and time of day in ISO 8601, in UTC.
 ISO_UTC_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]00:?00)?\z"
+# The one form of times that archives accept.
+SECOND_UTC_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z\z"
 # Hour label of the page-view reports.
 HOUR_LABEL_FORMAT = "yyyy-MM-dd HH:00"
 
@@ -34,6 +36,12 @@ def iso_ts(text) -> Column:
     return F.when(t.rlike(ISO_UTC_PATTERN), F.try_to_timestamp(t))
 
 
+def second_utc_ts(text) -> Column:
+    """Timestamp of text written exactly as ``yyyy-MM-ddTHH:mm:ssZ`` and naming a real time; null for any other text."""
+    t = _col(text)
+    return F.when(t.rlike(SECOND_UTC_PATTERN), F.try_to_timestamp(t))
+
+
 def epoch_millis_ts(c) -> Column:
     return F.timestamp_millis(_col(c))
 

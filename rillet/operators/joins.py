@@ -69,21 +69,26 @@ def validity_ranges(rules: DataFrame, effective: str, tiebreak: str, bucket_s: i
             .drop("_neg_t", "_neg_k", f"_next_{effective}"))
 
 
-def asof_range_join(events: DataFrame, ranges: DataFrame, event_time: str, bucket_s: int = 86_400) -> DataFrame:
-    """Left join each event to the range ``[valid_from, valid_to)`` holding its time.
+def asof_range_join(events: DataFrame, ranges: DataFrame, event_time: str, key: str | None = None, bucket_s: int = 86_400) -> DataFrame:
+    """Left join each event to the range ``[valid_from, valid_to)`` holding its time, of its own ``key`` if there is one.
 
-    Ranges are spread over the ``bucket_s`` time buckets they cover (an open-ended range up to the
-    latest event) and joined on the bucket, so each event meets the ranges of its bucket only. A null
-    ``valid_to`` means the range is open-ended.
+    A null bound leaves a range open. Ranges are spread over the time buckets they cover and joined on the bucket, so an
+    event meets only the ranges of its bucket; events before the first or after the last change share those buckets.
+    Events without a time find nothing and are spread by their content.
     """
-    last = events.agg(F.max(event_time)).first()[0]
+    first, last = ranges.agg(F.min(F.coalesce("valid_from", "valid_to")), F.max(F.coalesce("valid_from", "valid_to"))).first()
 
-    def day(c):
-        return F.floor(F.unix_seconds(c) / F.lit(bucket_s)).cast("long")
+    def bucket(time):
+        return F.floor(F.unix_seconds(time) / F.lit(bucket_s)).cast("long")
 
-    end = F.coalesce(F.col("valid_to"), F.lit(last))
-    spread = ranges.withColumn("_b", F.explode(F.sequence(day(F.col("valid_from")), F.greatest(day(F.col("valid_from")), day(end)))))
-    ev = events.withColumn("_b", day(events[event_time]))
-    cond = ((ev["_b"] == spread["_b"]) & (ev[event_time] >= spread["valid_from"])
+    low, high = (F.coalesce(bucket(F.lit(t).cast("timestamp")), F.lit(0)) for t in (first, last))
+    start = F.coalesce(bucket(F.col("valid_from")), low)
+    spread = ranges.withColumn("_b", F.explode(F.sequence(start, F.greatest(start, F.least(high, F.coalesce(bucket(F.col("valid_to")), high))))))
+    apart = F.lit(-(1 << 40)) - F.pmod(F.xxhash64(*events.columns), F.lit(1 << 20))
+    ev = events.withColumn("_b", F.when(F.col(event_time).isNull(), apart).otherwise(F.greatest(low, F.least(high, bucket(F.col(event_time))))))
+    cond = ((ev["_b"] == spread["_b"]) & (spread["valid_from"].isNull() | (ev[event_time] >= spread["valid_from"]))
             & (spread["valid_to"].isNull() | (ev[event_time] < spread["valid_to"])))
-    return ev.join(spread, cond, "left").drop(ev["_b"]).drop(spread["_b"])
+    if key:
+        cond = (ev[key] == spread[key]) & cond
+    joined = ev.join(spread, cond, "left").drop(ev["_b"]).drop(spread["_b"])
+    return joined.drop(spread[key]) if key else joined

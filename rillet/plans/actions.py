@@ -1,9 +1,9 @@
 """User actions (single-quoted JSON payloads) against broadcast rules in force over time.
 
 The rules table is small and versioned by ``effective_at``: each rule is in force until the
-next. Every action finds the rule in force at its time through a broadcast range join (the rule
-count is checked before broadcasting), and the user's previous action through a bucketed ordered
-scan, so neither a hot user nor the rule table concentrates work in one task.
+next. Every action finds the rule in force at its time through a join on time buckets, and the
+user's previous action through a bucketed ordered scan, so neither a hot user nor the rule table
+concentrates work in one task.
 """
 
 from __future__ import annotations
@@ -126,7 +126,7 @@ SELECT condition_id, first_action, second_action, topic, effective_at AS valid_f
 FROM action_rules
 """
 
-_KEPT = f"""
+KEPT_ACTIONS_SQL = f"""
 SELECT action_id, ts, user_key, info,
        lag(action_id) OVER w AS prev_action_id, lag(ts) OVER w AS prev_ts, lag(info) OVER w AS prev_info
 FROM (SELECT action_id, ts, j->>'id' AS user_key, trim(j->>'info') AS info
@@ -136,7 +136,7 @@ WINDOW w AS (PARTITION BY user_key ORDER BY ts, action_id)
 """
 
 ACTION_RULE_ASOF_SQL = f"""
-WITH k AS ({_KEPT}), r AS ({_RULES})
+WITH k AS ({KEPT_ACTIONS_SQL}), r AS ({_RULES})
 SELECT k.action_id, k.user_key, k.info, r1.condition_id, k.prev_info, r2.condition_id AS prev_condition_id
 FROM k
 LEFT JOIN r r1 ON k.ts >= r1.valid_from AND (r1.valid_to IS NULL OR k.ts < r1.valid_to)
@@ -144,7 +144,7 @@ LEFT JOIN r r2 ON k.prev_ts >= r2.valid_from AND (r2.valid_to IS NULL OR k.prev_
 """
 
 ACTION_RULE_MATCHES_SQL = f"""
-WITH k AS ({_KEPT}), r AS ({_RULES})
+WITH k AS ({KEPT_ACTIONS_SQL}), r AS ({_RULES})
 SELECT k.action_id, k.user_key, k.prev_action_id, r.condition_id, r.topic
 FROM k JOIN r ON k.ts >= r.valid_from AND (r.valid_to IS NULL OR k.ts < r.valid_to)
 WHERE k.prev_action_id IS NOT NULL AND k.prev_info = r.first_action AND k.info = r.second_action

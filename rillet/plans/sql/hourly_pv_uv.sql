@@ -9,14 +9,14 @@ SET spark.sql.streaming.statefulOperator.checkCorrectness.enabled = false;
 -- field before another. State keeps each message's place, user and time, not its text.
 CREATE OR REPLACE TEMPORARY VIEW user_log AS
   SELECT DISTINCT part_no, msg_offset, j.user_id AS user_id,
-         CASE WHEN j.ts RLIKE '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?(Z|[+-]00:?00)?$'
+         CASE WHEN j.ts RLIKE '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?(Z|[+-]00:?00)?\\z'
               THEN try_to_timestamp(j.ts) END AS ts
   FROM (SELECT part_no, msg_offset,
-               from_json(value, 'user_id string, ts string', map('allowSingleQuotes', 'false')) AS j
+               from_json(value, 'user_id string, ts string', map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')) AS j
         FROM user_log_topic
-        WHERE topic = 'user_behavior' AND ltrim(value) LIKE '{%'
-          AND size(from_json(concat('[', value, ']'), 'array<string>', map('allowSingleQuotes', 'false'))) = 1
-          AND from_json(concat('{"x":', value, ',"end":1}'), 'end int', map('allowSingleQuotes', 'false')).end = 1);
+        WHERE topic = 'user_behavior' AND value RLIKE '^\\s*[{]'
+          AND size(from_json(concat('[', value, ']'), 'array<string>', map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))) = 1
+          AND from_json(concat('{"x":', value, ',"end":1}'), 'end int', map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')).end = 1);
 CREATE OR REPLACE TEMPORARY VIEW hour_users AS
   SELECT DISTINCT date_format(ts, 'yyyy-MM-dd HH:00') AS dt, user_id
   FROM user_log

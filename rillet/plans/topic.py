@@ -15,8 +15,11 @@ from rillet.functions.time import hour_label
 from rillet.operators.changelog import latest_version, running_distinct_versions
 from rillet.plans.shop import hot_items
 from rillet.session import ensure_utc
+from rillet.sinks.archive import append_new
 from rillet.sources.tables import read_table
-from rillet.sources.topic import rejected_user_log, relay_matching, replay_from, typed_user_log
+from rillet.sources.topic import (EVENT_FIELDS, MESSAGE_ID, archive_events, archive_rejects, rejected_user_log,
+                                  relay_matching, replay_from, typed_user_log)
+from rillet.streaming.replay import scratch_dir
 
 # Default start of the replay: 2026-03-05 00:00:00 UTC.
 REPLAY_START = _dt.datetime(2026, 3, 5, 0, 0, 0, tzinfo=_dt.timezone.utc)
@@ -89,6 +92,20 @@ def hot_items_from_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     return hot_items(views)
 
 
+def load_archive(messages: DataFrame, archive: str, quarantine: str) -> None:
+    """Load messages into the daily archive; loading the same or overlapping messages again adds nothing twice."""
+    append_new(archive_events(messages), archive, EVENT_FIELDS, partition="day")
+    append_new(archive_rejects(messages), quarantine, MESSAGE_ID)
+
+
+def behavior_archive_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All behaviour topics loaded into a clean archive with one partition per event day; returns the archive."""
+    run = scratch_dir(spark, "behavior-archive")
+    messages = _topic(spark, base_dir)
+    load_archive(messages, f"{run}/events", f"{run}/rejected")
+    return spark.read.schema(archive_events(messages).schema).parquet(f"{run}/events").select("day", *EVENT_FIELDS)
+
+
 def topic_relay_keyed(spark: SparkSession, base_dir: str, pattern: str = RELAY_PATTERN) -> DataFrame:
     """Messages of topics matching ``pattern`` (whole name), each once, ready to relay."""
     return relay_matching(_topic(spark, base_dir), pattern)
@@ -108,6 +125,15 @@ SELECT part_no, msg_offset, value->>'user_id' AS user_id, value->>'item_id' AS i
 FROM m WHERE value IS NOT NULL AND json_valid(value) AND json_type(value) = 'OBJECT'
 """
 
+BEHAVIOR_ARCHIVE_DAILY_SQL = """
+SELECT DISTINCT CAST(ts AS DATE) AS day, user_id, item_id, category_id, behavior, ts
+FROM (SELECT value->>'user_id' AS user_id, value->>'item_id' AS item_id, value->>'category_id' AS category_id, value->>'behavior' AS behavior,
+             CASE WHEN regexp_full_match(value->>'ts', '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}Z') THEN timezone('UTC', try_cast(value->>'ts' AS TIMESTAMPTZ)) END AS ts
+      FROM user_log_topic
+      WHERE topic IN ('user_behavior', 'user_behavior_retry') AND json_valid(value) AND json_type(value) = 'OBJECT') e
+WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND behavior IS NOT NULL AND ts IS NOT NULL
+"""
+
 HOURLY_PV_UV_UPSERT_SQL = f"""
 SELECT strftime(ts, '%Y-%m-%d %H:00') AS dt, count(*) AS pv, count(DISTINCT user_id) AS uv
 FROM ({TYPED_USER_LOG_SQL}) t WHERE ts IS NOT NULL GROUP BY 1

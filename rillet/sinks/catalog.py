@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from rillet.session import fresh_subdir
 
-# Text that stands for a null field in delimited catalog tables.
-NULL_TEXT = r"\N"
+# Rows per file. Fields may hold line feeds, so a file is read by one task.
+ROWS_PER_FILE = 1_000_000
 
 
 def _ddl(df: DataFrame) -> str:
@@ -24,20 +24,22 @@ def _sql_text(s: str) -> str:
 
 
 def create_delimited_table(df: DataFrame, name: str, sep: str = "\t", root: str | None = None) -> str:
-    """Create catalog table ``name`` holding ``df`` as ``sep``-delimited text; returns its location."""
+    """Create catalog table ``name`` holding ``df`` as ``sep``-delimited text; returns its location.
+
+    Text comes back unchanged, spaces, quotes, line ends and empty texts included. A null is stored as the quoted
+    separator alone, so a text must not consist of just that.
+    """
     spark = df.sparkSession
     if spark.catalog.tableExists(name):
         kind = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.col("col_name") == "Type").collect()
         if kind and kind[0]["data_type"].upper() != "EXTERNAL":
             raise ValueError(f"table {name} exists and is managed; refusing to replace it")
         spark.sql(f"DROP TABLE {name}")
-    base = root or spark.conf.get("spark.sql.warehouse.dir")
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    location = fresh_subdir(base, f"{name}-data")
+    location = fresh_subdir(root or spark.conf.get("spark.sql.warehouse.dir"), f"{name}-data")
     spark.sql(
         f"CREATE TABLE {name} ({_ddl(df)}) USING csv "
-        f"OPTIONS (sep {_sql_text(sep)}, nullValue {_sql_text(NULL_TEXT)}, header 'false') "
+        f"OPTIONS (sep {_sql_text(sep)}, nullValue {_sql_text(sep)}, header 'false', escape '\"', multiLine 'true', lineSep '\\n', "
+        f"ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false', maxRecordsPerFile {ROWS_PER_FILE}) "
         f"LOCATION {_sql_text(location)}")
     df.write.insertInto(name)
     return location
@@ -53,4 +55,7 @@ def list_catalog(spark: SparkSession) -> DataFrame:
 
 
 def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
+    """A table found by its name in the listing of the catalog."""
+    if list_catalog(spark).where(F.col("table") == name.split(".")[-1]).isEmpty():
+        raise ValueError(f"the catalog has no table {name}")
     return spark.table(name)

@@ -55,10 +55,7 @@ def copy_to_catalog_table(df: DataFrame, name: str, root: str | None = None,
     back through the catalog. Rows go out from every task, at most ``max_records_per_file`` per
     file."""
     spark = df.sparkSession
-    base = root or spark.conf.get("spark.sql.warehouse.dir")
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    location = fresh_subdir(base, f"{name}-data")
+    location = fresh_subdir(root or spark.conf.get("spark.sql.warehouse.dir"), f"{name}-data")
     if spark.catalog.tableExists(name):
         if not _is_external(spark, name):
             raise ValueError(f"table {name} exists and is managed; refusing to replace it")

@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.json import is_object, parse_object
-from rillet.functions.time import iso_ts
+from rillet.functions.time import iso_ts, second_utc_ts
 from rillet.operators.dedupe import one_row_per_key
 
 MESSAGE_ID = ["topic", "part_no", "msg_offset"]
 # Declared schema of the behaviour messages: every field is read as text.
 USER_LOG_DDL = "user_id string, item_id string, category_id string, behavior string, ts string"
 BEHAVIOR_TOPIC = "user_behavior"
+RETRY_TOPIC = "user_behavior_retry"
+EVENT_FIELDS = ["user_id", "item_id", "category_id", "behavior", "ts"]
 
 
 def kafka_source(spark: SparkSession, servers: str, topics: str | None = None,
@@ -86,6 +88,26 @@ def rejected_user_log(messages: DataFrame, need_ts: bool = False) -> DataFrame:
     return d.where(bad).select("topic", "part_no", "msg_offset", "msg_key", "value")
 
 
+def _archive_rows(messages: DataFrame) -> DataFrame:
+    """Messages of the behaviour topics, retries included, with their typed fields and whether these are ``complete``."""
+    d = decode_user_log(messages.where(F.col("topic").isin(BEHAVIOR_TOPIC, RETRY_TOPIC)))
+    j = F.col("_j")
+    d = d.select("topic", "part_no", "msg_offset", "msg_key", "value", *(j[c].alias(c) for c in EVENT_FIELDS[:-1]), second_utc_ts(j["ts"]).alias("ts"))
+    return d.withColumn("complete", F.expr("user_id IS NOT NULL AND item_id IS NOT NULL AND behavior IS NOT NULL AND ts IS NOT NULL"))
+
+
+def archive_events(messages: DataFrame) -> DataFrame:
+    """Each event of the behaviour topics once, whatever messages carried it, with the UTC ``day`` it happened."""
+    events = _archive_rows(messages).where("complete").select(*EVENT_FIELDS).distinct()
+    return events.select(F.to_date("ts").alias("day"), *EVENT_FIELDS)
+
+
+def archive_rejects(messages: DataFrame) -> DataFrame:
+    """Messages of the behaviour topics that tell no complete event, each once, with their offsets."""
+    rejected = _archive_rows(messages).where("NOT complete").select(*MESSAGE_ID, "msg_key", "value")
+    return one_row_per_key(rejected, MESSAGE_ID)
+
+
 def replay_from(messages: DataFrame, start_ts, topic: str = BEHAVIOR_TOPIC) -> DataFrame:
     """Messages of ``topic`` appended at or after ``start_ts``, each once."""
     m = messages.where((F.col("topic") == topic) & (F.col("msg_time") >= F.lit(start_ts)))

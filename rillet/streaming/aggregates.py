@@ -1,79 +1,39 @@
-"""Recoverable streaming aggregates written exactly once to keyed tables.
+"""Recoverable streaming totals, kept in keyed tables.
 
-A streaming ``groupBy`` keeps its running totals in the checkpointed state store; in ``update``
-mode each micro-batch emits the rows whose totals changed, and ``KeyedTable.write_batch``
-records them with the batch id. After any number of stops, failures and restarts from the same
-checkpoint, the table holds the totals of the whole input, neither lost nor counted twice.
+A streaming ``groupBy`` keeps its running totals in the checkpointed state store; in ``update`` mode each micro-batch
+emits the rows whose totals changed, which are written once per batch id. After any number of stops, failures and
+restarts from the same checkpoint the table holds the totals of the whole input, neither lost nor counted twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 
 from rillet.plans.documents import comma_word_counts
-from rillet.sinks.keyed import KeyedTable
+from rillet.sinks.batches import latest_rows, upsert_stream
 from rillet.sources.access_log import flow_fields
 from rillet.streaming.replay import run_available, scratch_dir, table_stream
 
 
-def run_keyed_updates(updates: DataFrame, target: KeyedTable, checkpoint: str,
-                      available_now: bool = True, processing_time: str | None = None,
-                      query_name: str | None = None, compact_every: int = 100) -> StreamingQuery:
-    """Write an ``update``-mode aggregate into ``target``, one committed batch at a time; every
-    ``compact_every`` batches the table is snapshotted so reads stay bounded."""
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        target.write_batch(batch, batch_id)
-        if compact_every and batch_id % compact_every == compact_every - 1:
-            target.compact()
-
-    w = updates.writeStream.outputMode("update").foreachBatch(each).option("checkpointLocation", checkpoint)
-    if query_name:
-        w = w.queryName(query_name)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time or "1 second")
-    return w.start()
-
-
-def streaming_word_totals(texts: DataFrame) -> DataFrame:
-    """Running totals of comma-separated words of a text stream."""
-    return comma_word_counts(texts)
-
-
-def streaming_domain_totals(lines: DataFrame) -> DataFrame:
-    """Running flow totals per domain of an access-line stream."""
-    from pyspark.sql import functions as F
+def domain_totals(lines: DataFrame) -> DataFrame:
+    """Running flow totals per domain of access lines."""
     return flow_fields(lines).groupBy("domain").agg(F.sum("flow").cast("bigint").alias("total_flow"))
 
 
-def run_checkpointed_word_count(texts: DataFrame, target_path: str, checkpoint: str, **kw) -> StreamingQuery:
-    spark = texts.sparkSession
-    return run_keyed_updates(streaming_word_totals(texts), KeyedTable(spark, target_path, ["word"]), checkpoint, **kw)
-
-
-def run_domain_totals(lines: DataFrame, target_path: str, checkpoint: str, **kw) -> StreamingQuery:
-    spark = lines.sparkSession
-    return run_keyed_updates(streaming_domain_totals(lines), KeyedTable(spark, target_path, ["domain"]),
-                             checkpoint, **kw)
-
-
-def replayed_totals(spark: SparkSession, base_dir: str, table: str, build, keys: Sequence[str],
-                    prefix: str) -> DataFrame:
-    """Run a recoverable aggregate over a stored table streamed as input; return the target rows."""
-    run = scratch_dir(spark, prefix)
-    stream = table_stream(spark, base_dir, table)
-    q = build(stream, f"{run}/target", f"{run}/checkpoint")
-    run_available(q)
-    return KeyedTable(spark, f"{run}/target", keys).read()
+def _replayed(spark: SparkSession, base_dir: str, table: str, totals: Callable[[DataFrame], DataFrame], key: str) -> DataFrame:
+    run = scratch_dir(spark, f"{key}-totals")
+    run_available(upsert_stream(totals(table_stream(spark, base_dir, table)), f"{run}/target", f"{run}/checkpoint"))
+    return latest_rows(spark, f"{run}/target", [key])
 
 
 def checkpointed_word_count_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word totals of the document stream, as the recoverable query's target table holds them."""
-    return replayed_totals(spark, base_dir, "documents", run_checkpointed_word_count, ["word"], "word-count")
+    return _replayed(spark, base_dir, "documents", comma_word_counts, "word")
 
 
 def exactly_once_domain_totals_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-domain flow totals, as the exactly-once target table holds them."""
-    return replayed_totals(spark, base_dir, "access_lines", run_domain_totals, ["domain"], "domain-totals")
+    return _replayed(spark, base_dir, "access_lines", domain_totals, "domain")

@@ -1,73 +1,44 @@
 """Keep the person-age join target current while both change feeds arrive.
 
-Each micro-batch of changes (both tables, tagged by ``tbl``) is folded into the change state,
-which keeps the deciding change per ``(tbl, id)`` with its ``seq`` (deletes as tombstones, so a
-late older change can never revive a row). Only the ids the batch touched are read back (from their hash buckets only) and re-joined: their
-person rows with their current age become upserts of the target, and touched ids without a
-current person become deletes. Both tables are ``KeyedTable``s, so every batch applies exactly
-once and a restarted query resumes from its checkpoint.
+The deciding change of each table is part of one streaming aggregate per id, so Spark's state store holds it, deletes
+included: an older change that comes late can't revive a row. Every micro-batch updates the ids it touched, which are
+then either rows of the target or gone from it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
+from rillet.functions.json import parse_object
 from rillet.session import ensure_utc
-from rillet.sinks.keyed import DELETED, KeyedTable
-from rillet.sources.cdc import STATE_COLUMNS, change_state, person_age_join
+from rillet.sinks.batches import latest_rows, upsert_stream
+from rillet.sources.cdc import PERSON_AGE_DDL, PERSON_DDL
 from rillet.streaming.replay import run_available, scratch_dir, table_stream
 
 
-# Batches between snapshots of the state and target tables, and hash buckets of the state.
-COMPACT_EVERY = 50
-STATE_BUCKETS = 256
+def _latest(table: str, ddl: str, field: str) -> Column:
+    """The deciding change of one table: whether its row is there, and one field of it."""
+    image = parse_object("after", ddl)
+    row = F.struct(((F.col("op") != "d") & image.isNotNull()).alias("there"), image[field].alias("value"))
+    return F.max_by(row, F.when(F.col("tbl") == table, F.col("seq"))).alias(table)
 
 
-def sync_batch(batch: DataFrame, batch_id: int, state: KeyedTable, target: KeyedTable) -> None:
-    """Fold one batch of changes into ``state`` and apply the touched ids' join rows to ``target``."""
-    b = change_state(batch.select(*[c for c in batch.columns if c in {"seq", "tbl", "op", "id", "after"}]))
-    b = b.persist()
-    try:
-        touched = b.select("id").distinct()
-        if state.committed_batches():
-            keys = b.select("tbl", "id").unionByName(
-                touched.select(F.lit("person").alias("tbl"), "id")).unionByName(
-                touched.select(F.lit("person_age").alias("tbl"), "id"))
-            before = state.read(with_tombstones=True, touching=keys).select(*STATE_COLUMNS)
-            merged = change_state(before.unionByName(b.select(*STATE_COLUMNS)))
-        else:
-            merged = b.select(*STATE_COLUMNS)
-        merged = merged.persist()
-        state.write_batch(merged, batch_id)
-        joined = person_age_join(merged)
-        gone = touched.join(joined.select("id"), "id", "left_anti").select(
-            "id", F.lit(None).cast("int").alias("age"), F.lit(None).cast("string").alias("name"),
-            F.lit(True).alias(DELETED))
-        target.write_batch(joined.withColumn(DELETED, F.lit(False)).unionByName(gone), batch_id)
-        merged.unpersist()
-        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
-            state.compact()
-            target.compact()
-    finally:
-        b.unpersist()
+def person_age_updates(changes: DataFrame) -> DataFrame:
+    """``id, age, name`` of every id that changed, and whether it is ``current``."""
+    rows = changes.groupBy("id").agg(_latest("person", PERSON_DDL, "name"), _latest("person_age", PERSON_AGE_DDL, "age"))
+    return rows.select("id", F.when(F.col("person_age.there"), F.col("person_age.value")).alias("age"), F.col("person.value").alias("name"),
+                       F.coalesce("person.there", F.lit(False)).alias("current"))
 
 
-def run_cdc_sync(changes: DataFrame, state: KeyedTable, target: KeyedTable, checkpoint: str,
-                 available_now: bool = True, processing_time: str = "5 seconds") -> StreamingQuery:
-    w = changes.writeStream.foreachBatch(lambda b, i: sync_batch(b, i, state, target)) \
-        .option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time)
-    return w.start()
+def synced_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The target's rows: the latest version of every id that hasn't left."""
+    return latest_rows(spark, folder, ["id"]).where("current").drop("current")
 
 
 def cdc_person_age_sync_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The synced target after replaying the change feed as a stream."""
     ensure_utc(spark)
     run = scratch_dir(spark, "cdc-sync")
-    feed = table_stream(spark, base_dir, "db_changes")
-    state = KeyedTable(spark, f"{run}/state", ["tbl", "id"], buckets=STATE_BUCKETS)
-    target = KeyedTable(spark, f"{run}/target", ["id"])
-    run_available(run_cdc_sync(feed, state, target, f"{run}/checkpoint"))
-    return target.read().select("id", "age", "name")
+    run_available(upsert_stream(person_age_updates(table_stream(spark, base_dir, "db_changes")), f"{run}/target", f"{run}/checkpoint"))
+    return synced_rows(spark, f"{run}/target")

@@ -13,9 +13,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from rillet.plans.access import NO_OWNER, domain_owner_dim
-from rillet.sinks.keyed import KeyedTable
+from rillet.sinks.batches import latest_rows, start_batches, write_batch
 from rillet.sources.access_log import domain_fields
 from rillet.streaming.replay import run_available, scratch_dir, table_stream
 
@@ -53,16 +54,10 @@ def enrich_batch(batch: DataFrame, dim: RefreshingDimension, key: str) -> DataFr
     return batch.join(dim.current(), key, "left").withColumn("dim_version", F.lit(dim.version))
 
 
-def run_refreshing_enrich(stream: DataFrame, dim: RefreshingDimension, key: str, target: KeyedTable,
-                          checkpoint: str, available_now: bool = True, processing_time: str | None = None):
-    """Start the enrichment query; each batch goes to ``target`` exactly once."""
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        target.write_batch(enrich_batch(batch, dim, key), batch_id)
-
-    w = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time or "10 seconds")
-    return w.start()
+def run_refreshing_enrich(stream: DataFrame, dim: RefreshingDimension, key: str, target: str, checkpoint: str,
+                          every: str | None = None) -> StreamingQuery:
+    """Start the enrichment query; each batch goes to the folder ``target`` once."""
+    return start_batches(stream, lambda batch, i: write_batch(enrich_batch(batch, dim, key), target, i), checkpoint, every=every)
 
 
 def domain_refreshing_enrich(spark: SparkSession, base_dir: str, ttl_s: float = DIM_TTL_S) -> DataFrame:
@@ -71,8 +66,7 @@ def domain_refreshing_enrich(spark: SparkSession, base_dir: str, ttl_s: float =
     run = scratch_dir(spark, "domain-refreshing-enrich")
     lines = domain_fields(table_stream(spark, base_dir, "access_lines"))
     dim = RefreshingDimension(lambda: domain_owner_dim(spark, base_dir).select("domain", "owner_user_id"), ttl_s)
-    target = KeyedTable(spark, f"{run}/target", ["line_id"])
-    run_available(run_refreshing_enrich(lines.select("line_id", "domain"), dim, "domain", target, f"{run}/checkpoint"))
-    out = target.read()
+    run_available(run_refreshing_enrich(lines.select("line_id", "domain"), dim, "domain", f"{run}/target", f"{run}/checkpoint"))
+    out = latest_rows(spark, f"{run}/target", ["line_id"])
     return out.select("line_id", "domain", F.coalesce("owner_user_id", F.lit(NO_OWNER)).alias("user_id"),
                       "dim_version")

@@ -3,7 +3,7 @@
 Views are counted per item and sliding window under a watermark; in ``append`` mode a window's
 counts are emitted once, all in the same micro-batch, when the watermark passes its end. Each
 micro-batch then ranks only the windows it closes (a window group limit per window) and writes
-the top rows and one text leaderboard per window to keyed tables, exactly once per batch.
+the top rows and one text leaderboard per window, once per batch id.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rillet.operators.windows import top_n
 from rillet.plans.shop import HOT_SLIDE_S, HOT_TOP_N, HOT_WINDOW_S, leaderboard_text
-from rillet.sinks.keyed import KeyedTable
+from rillet.sinks.batches import start_batches, write_batch
 
 
 def windowed_view_counts(views: DataFrame, ts: str = "ts", item: str = "item_id", delay: str = "1 minute",
@@ -30,18 +30,14 @@ def rank_closed_windows(batch: DataFrame, item: str = "item_id", n: int = HOT_TO
     return ranked.select("window_start", "window_end", F.col("rank").cast("int").alias("rank"), item, "views")
 
 
-def run_hot_items(views: DataFrame, top: KeyedTable, reports: KeyedTable, checkpoint: str,
-                  item: str = "item_id", delay: str = "1 minute", available_now: bool = True) -> StreamingQuery:
-    """Start the leaderboard query; ``top`` is keyed by ``window_start, rank``, ``reports`` by
-    ``window_end``."""
+def run_hot_items(views: DataFrame, top: str, reports: str, checkpoint: str, item: str = "item_id",
+                  delay: str = "1 minute", every: str | None = None) -> StreamingQuery:
+    """Start the leaderboard query; folder ``top`` is keyed by ``window_start, rank``, ``reports`` by ``window_end``."""
 
     def each(batch: DataFrame, batch_id: int) -> None:
         ranked = rank_closed_windows(batch, item).persist()
-        top.write_batch(ranked, batch_id)
-        reports.write_batch(leaderboard_text(ranked, item), batch_id)
+        write_batch(ranked, top, batch_id)
+        write_batch(leaderboard_text(ranked, item), reports, batch_id)
         ranked.unpersist()
 
-    counts = windowed_view_counts(views, item=item, delay=delay)
-    w = counts.writeStream.outputMode("append").foreachBatch(each).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start()
+    return start_batches(windowed_view_counts(views, item=item, delay=delay), each, checkpoint, every=every)

@@ -4,9 +4,9 @@ Spark's own watermark drops late rows without showing them. Here each micro-batc
 (arriving in ``seq`` order) is classified with the rules of ``rillet.operators.late``: the
 watermark seen by a row is the largest event time among all earlier arrivals, earlier batches
 included, minus the delay. The largest event time seen up to each batch is recorded under the
-batch id, and a batch reads only the records of earlier batches, so a replayed batch is
+batch id, and a batch reads only the record of the one before, so a replayed batch is
 classified exactly as the first time. Accepted rows and the too-late side output go to their
-own keyed tables.
+own folders.
 """
 
 from __future__ import annotations
@@ -19,26 +19,13 @@ from rillet.operators.late import classify_lateness
 from rillet.operators.ordered import arrival_width
 from rillet.plans.cars import LATE_DELAY_MS, LATE_GRACE_MS, LATE_WINDOW_MS, typed_readings
 from rillet.session import ensure_utc
-from rillet.sinks.keyed import KeyedTable
+from rillet.sinks.batches import batch_folder, latest_rows, start_batches, write_batch
 from rillet.streaming.replay import run_available, scratch_dir, table_stream
 
 
-class HighWaterMarks:
-    """Largest event time (ms) seen up to and including each batch, keyed by batch id."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, ["batch_id"])
-
-    def before(self, batch_id: int):
-        if not self.table.committed_batches():
-            return None
-        rows = self.table.read().where(F.col("batch_id") < batch_id).agg(F.max("max_ms")).first()
-        return rows[0]
-
-    def record(self, spark: SparkSession, batch_id: int, max_ms) -> None:
-        self.table.write_batch(spark.createDataFrame([(batch_id, max_ms)], "batch_id long, max_ms long"), batch_id)
-        if batch_id % 100 == 99:
-            self.table.compact()
+def mark_before(spark: SparkSession, marks: str, batch_id: int) -> int | None:
+    """The largest event time (ms) up to the end of the batch before; null if there was none."""
+    return spark.read.parquet(batch_folder(marks, batch_id - 1)).agg(F.max("max_ms")).first()[0] if batch_id else None
 
 
 def classify_batch(batch: DataFrame, prior_max_ms, arrival: str, event_ts: str) -> DataFrame:
@@ -57,40 +44,29 @@ def classify_batch(batch: DataFrame, prior_max_ms, arrival: str, event_ts: str)
     return c.where(F.col("_marker") == 1).drop("_marker")
 
 
-def split_batch(batch: DataFrame, batch_id: int, marks: HighWaterMarks, accepted: KeyedTable,
-                side: KeyedTable) -> None:
+def split_batch(batch: DataFrame, batch_id: int, folder: str) -> None:
+    """Classify one batch and write its ``accepted`` and ``too_late`` rows and its mark below ``folder``."""
     spark = batch.sparkSession
     rows = typed_readings(batch).select("seq", "car_id", "event_ts", "speed").persist()
+    prior = mark_before(spark, f"{folder}/marks", batch_id)
+    classified = classify_batch(rows, prior, "seq", "event_ts").persist()
     try:
-        prior = marks.before(batch_id)
-        c = classify_batch(rows, prior, "seq", "event_ts").persist()
-        accepted.write_batch(c.where(F.col("lateness") != "too_late"), batch_id)
-        side.write_batch(c.where(F.col("lateness") == "too_late").select("seq", "car_id", "event_ts", "wm"), batch_id)
-        batch_max = rows.agg(F.max(F.unix_millis("event_ts"))).first()[0]
-        seen = [x for x in (prior, batch_max) if x is not None]
-        marks.record(spark, batch_id, max(seen) if seen else None)
-        c.unpersist()
+        write_batch(classified.where("lateness <> 'too_late'"), f"{folder}/accepted", batch_id)
+        write_batch(classified.where("lateness = 'too_late'").select("seq", "car_id", "event_ts", "wm"), f"{folder}/too_late", batch_id)
+        mark = rows.agg(F.greatest(F.max(F.unix_millis("event_ts")), F.lit(prior).cast("long")).alias("max_ms"))
+        write_batch(mark, f"{folder}/marks", batch_id)
     finally:
+        classified.unpersist()
         rows.unpersist()
 
 
-def run_late_split(readings: DataFrame, marks: HighWaterMarks, accepted: KeyedTable, side: KeyedTable,
-                   checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    w = readings.writeStream.foreachBatch(lambda b, i: split_batch(b, i, marks, accepted, side)) \
-        .option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="2 seconds")
-    return w.start()
+def run_late_split(readings: DataFrame, folder: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    return start_batches(readings, lambda batch, i: split_batch(batch, i, folder), checkpoint, every=every)
 
 
 def too_late_readings_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The side output after replaying the readings as a stream."""
     ensure_utc(spark)
     run = scratch_dir(spark, "late-split")
-    src = table_stream(spark, base_dir, "car_readings", max_files_per_trigger)
-    marks = HighWaterMarks(spark, f"{run}/marks")
-    accepted = KeyedTable(spark, f"{run}/accepted", ["seq"])
-    side = KeyedTable(spark, f"{run}/too_late", ["seq"])
-    run_available(run_late_split(src, marks, accepted, side, f"{run}/checkpoint"))
-    if not side.committed_batches():
-        return spark.createDataFrame([], "seq long, car_id string, event_ts timestamp, wm timestamp")
-    return side.read()
+    run_available(run_late_split(table_stream(spark, base_dir, "car_readings", max_files_per_trigger), run, f"{run}/checkpoint"))
+    return latest_rows(spark, f"{run}/too_late", ["seq"])

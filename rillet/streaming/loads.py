@@ -1,5 +1,5 @@
 """Validated loads on streams: every micro-batch is parsed once, valid rows go to the typed
-target and rejected rows, with their ids, to a quarantine; both exactly once per batch.
+target and rejected rows, with their ids, to a quarantine; both once per batch.
 
 ``parse`` and ``reject`` are the batch parsers of ``rillet.sources`` (for example
 ``parse_access_lines`` and ``rejected_access_lines``); they are plain DataFrame functions, so the
@@ -8,31 +8,33 @@ same rules hold for stored tables and streams.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryListener
 
-from rillet.sinks.keyed import KeyedTable
+from rillet.session import ensure_utc
+from rillet.sinks.batches import latest_rows, start_batches, write_batch
 from rillet.sources.access_log import parse_access_lines, rejected_access_lines
 from rillet.streaming.replay import run_available, scratch_dir, table_stream
 
 
 def run_validated_load(stream: DataFrame, parse: Callable[[DataFrame], DataFrame],
-                       reject: Callable[[DataFrame], DataFrame], target: KeyedTable, quarantine: KeyedTable,
-                       checkpoint: str, available_now: bool = True) -> StreamingQuery:
+                       reject: Callable[[DataFrame], DataFrame], target: str, quarantine: str, checkpoint: str,
+                       every: str | None = None) -> StreamingQuery:
+    """Load a stream into the folder ``target``; rows that don't parse go to the folder ``quarantine``."""
+
     def each(batch: DataFrame, batch_id: int) -> None:
-        b = batch.persist()
+        rows = batch.persist()
         try:
-            target.write_batch(parse(b), batch_id)
-            quarantine.write_batch(reject(b), batch_id)
+            write_batch(parse(rows), target, batch_id)
+            write_batch(reject(rows), quarantine, batch_id)
         finally:
-            b.unpersist()
+            rows.unpersist()
 
-    w = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.start()
+    return start_batches(stream, each, checkpoint, every=every)
 
 
 def observed_rows(stream: DataFrame, name: str = "rows_processed") -> DataFrame:
@@ -40,22 +42,30 @@ def observed_rows(stream: DataFrame, name: str = "rows_processed") -> DataFrame:
     return stream.observe(name, F.count(F.lit(1)).alias(name))
 
 
-def total_observed(query: StreamingQuery, name: str = "rows_processed") -> int:
-    """Sum of a named counter over the progress reports the query still holds."""
-    total = 0
-    for p in query.recentProgress:
-        metrics = p.observedMetrics.get(name) if p.observedMetrics else None
-        if metrics is not None:
-            total += int(metrics[name])
-    return total
+class RowCounter(StreamingQueryListener):
+    """The sum of a named row counter over all batches since the listener was added to ``spark.streams``."""
+
+    def __init__(self, name: str = "rows_processed"):
+        self.name, self.total = name, 0
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        counted = event.progress.observedMetrics.get(self.name)
+        self.total += counted[self.name] if counted else 0
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        pass
 
 
-def access_log_load_stream(spark: SparkSession, base_dir: str, keys: Sequence[str] = ("line_id",)) -> DataFrame:
-    """The typed access rows after a streamed load of the log; rejects go to the quarantine."""
+def access_log_load_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The typed access rows after a streamed load of the log; lines that don't parse went to a quarantine beside them."""
+    ensure_utc(spark)
     run = scratch_dir(spark, "access-load")
-    target = KeyedTable(spark, f"{run}/typed", list(keys))
-    quarantine = KeyedTable(spark, f"{run}/quarantine", list(keys))
-    src = table_stream(spark, base_dir, "access_lines")
-    run_available(run_validated_load(src, parse_access_lines, rejected_access_lines, target, quarantine,
-                                     f"{run}/checkpoint"))
-    return target.read()
+    run_available(run_validated_load(table_stream(spark, base_dir, "access_lines"), parse_access_lines, rejected_access_lines,
+                                     f"{run}/typed", f"{run}/quarantine", f"{run}/checkpoint"))
+    return latest_rows(spark, f"{run}/typed", ["line_id"])

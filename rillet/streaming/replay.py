@@ -40,8 +40,7 @@ def folder_stream(spark: SparkSession, folder: str, like: DataFrame,
 
 def scratch_dir(spark: SparkSession, prefix: str) -> str:
     """A new folder under the session's checkpoint root for one run's state and output."""
-    root = checkpoint_root(spark, default_checkpoint_root(spark))
-    return fresh_subdir(root.replace("file:", "", 1) if root.startswith("file:") else root, prefix)
+    return fresh_subdir(checkpoint_root(spark, default_checkpoint_root(spark)), prefix)
 
 
 def default_checkpoint_root(spark: SparkSession) -> str:

@@ -4,7 +4,7 @@ A script is a sequence of Spark SQL statements, each ending with ``;`` at the en
 Spark parses every statement: ``SET`` applies settings, ``CREATE TEMPORARY VIEW`` declares
 tables over the registered sources, and the last statement is the query whose rows go to the
 sink. Over streaming sources the query is a streaming DataFrame, written in ``update`` mode to a
-keyed table (``rillet.streaming.aggregates.run_keyed_updates``).
+keyed table (``rillet.sinks.batches.upsert_stream``).
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.session import ensure_utc
-from rillet.sinks.keyed import KeyedTable
-from rillet.streaming.aggregates import run_keyed_updates
+from rillet.sinks.batches import latest_rows, upsert_stream
+from rillet.sources.topic import rejected_user_log
 from rillet.streaming.replay import run_available, scratch_dir, table_stream
 
 SQL_DIR = os.path.join(os.path.dirname(os.path.dirname(__file__)), "plans", "sql")
@@ -48,11 +48,11 @@ def load_script(name: str) -> str:
 
 def hourly_pv_uv_upsert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly page views and users of the topic, run from the SQL script as a recoverable stream
-    that upserts a table keyed by dt; returns the table's rows."""
+    that upserts a table keyed by dt; returns the table's rows. Rejected messages go to a quarantine beside it."""
     ensure_utc(spark)
     run = scratch_dir(spark, "hourly-pv-uv")
     src = table_stream(spark, base_dir, "user_log_topic")
     query = run_script(spark, load_script("hourly_pv_uv.sql"), {"user_log_topic": src})
-    target = KeyedTable(spark, f"{run}/target", ["dt"])
-    run_available(run_keyed_updates(query, target, f"{run}/checkpoint"))
-    return target.read().select("dt", F.col("pv").cast("bigint").alias("pv"), F.col("uv").cast("bigint").alias("uv"))
+    run_available(upsert_stream(query, f"{run}/target", f"{run}/checkpoint"))
+    run_available(upsert_stream(rejected_user_log(src, need_ts=True), f"{run}/quarantine", f"{run}/quarantine-checkpoint"))
+    return latest_rows(spark, f"{run}/target", ["dt"]).select("dt", F.col("pv").cast("bigint").alias("pv"), F.col("uv").cast("bigint").alias("uv"))

@@ -12,7 +12,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ["behavior_log", "user_log_topic", "access_lines", "domain_owners", "login_log", "order_events",
-          "pay_events", "car_readings", "page_visits", "db_changes", "user_actions", "action_rules", "documents"]
+          "pay_events", "car_readings", "page_visits", "db_changes", "user_actions", "action_rules", "documents",
+          "domain_owner_changes", "action_rule_updates", "car_burst_readings"]
 
 
 def data_root() -> str:

@@ -7,7 +7,8 @@ import os
 
 import pytest
 
-from rillet.plans import access, actions, cars, cdc, documents, logins, shop, topic, trades, visits
+from rillet.plans import access, actions, cars, cdc, documents, logins, owners, shop, topic, trades, visits
+from rillet.streaming import rules
 from tests.conftest import assert_same_rows, data_root, duck
 
 JOBS = [
@@ -91,6 +92,9 @@ JOBS = [
     (shop, "item_view_to_buy", "ITEM_VIEW_TO_BUY_SQL"),
     (cars, "checkpoint_travel_times", "CHECKPOINT_TRAVEL_TIMES_SQL"),
     (cdc, "cdc_person_history", "CDC_PERSON_HISTORY_SQL"),
+    (topic, "behavior_archive_daily", "BEHAVIOR_ARCHIVE_DAILY_SQL"),
+    (owners, "domain_ownership_statement", "DOMAIN_OWNERSHIP_STATEMENT_SQL"),
+    (rules, "action_rule_stream_updates", "ACTION_RULE_STREAM_UPDATES_SQL"),
 ]
 
 FOLDERS = ["sf0.001", "odd"]

@@ -1,17 +1,19 @@
-"""Streaming forms: exactly-once keyed tables, recovery after injected failures, multi-batch
+"""Streaming forms: batches written once, recovery after injected failures, multi-batch
 replays equal to the batch jobs, the refreshing dimension and the SQL-script pipeline."""
 
 from __future__ import annotations
 
+import datetime
 import os
+import time
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rillet.plans import access, documents, shop, topic
-from rillet.sinks.keyed import KeyedTable
-from rillet.streaming.aggregates import exactly_once_domain_totals_stream, run_keyed_updates, streaming_word_totals
+from rillet.sinks.batches import latest_rows, upsert_stream, write_batch
+from rillet.streaming.aggregates import exactly_once_domain_totals_stream
 from rillet.streaming.enrich import RefreshingDimension, domain_refreshing_enrich
 from rillet.streaming.replay import folder_stream, run_available
 from rillet.streaming.sql_pipeline import load_script, run_script, script_statements
@@ -30,14 +32,15 @@ def split_into_files(df, folder: str, n: int, order: str) -> None:
         ranked.where(F.col("_chunk") == i).drop("_chunk").coalesce(1).write.mode("append").parquet(folder)
 
 
-def test_keyed_table_skips_replayed_batches(spark, tmp_path):
-    t = KeyedTable(spark, str(tmp_path / "t"), ["k"])
-    assert t.write_batch(spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int"), 0)
-    assert t.write_batch(spark.createDataFrame([("a", 3)], "k string, v int"), 1)
-    # A replay of batch 1 carrying other rows is not applied again.
-    assert not t.write_batch(spark.createDataFrame([("a", 99)], "k string, v int"), 1)
-    t.write_batch(spark.createDataFrame([("b", None, True)], "k string, v int, _deleted boolean"), 2)
-    assert sorted(tuple(r) for r in t.read().collect()) == [("a", 3)]
+def test_replayed_batches_are_skipped_and_failed_ones_completed(spark, tmp_path):
+    folder, schema = str(tmp_path / "t"), "k string, v int"
+    assert write_batch(spark.createDataFrame([("a", 1), ("b", 2), (None, 7)], schema), folder, 0)
+    assert write_batch(spark.createDataFrame([("a", 3)], schema), folder, 1)
+    assert not write_batch(spark.createDataFrame([("a", 99)], schema), folder, 1)
+    # What a write leaves that fails before its end: rows, but no mark.
+    spark.createDataFrame([("b", 5)], schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{folder}/batch=2")
+    assert write_batch(spark.createDataFrame([("b", 5), ("c", 6)], schema), folder, 2)
+    assert sorted(map(str, latest_rows(spark, folder, ["k"]).collect())) == ["Row(k='a', v=3)", "Row(k='b', v=5)", "Row(k='c', v=6)", "Row(k=None, v=7)"]
 
 
 @pytest.mark.parametrize("fail_after_commit", [False, True])
@@ -45,20 +48,19 @@ def test_word_count_survives_failure_and_restart(spark, tmp_path, fail_after_com
     docs = spark.read.parquet(os.path.join(small(), "documents.parquet"))
     src = str(tmp_path / "src")
     split_into_files(docs, src, 4, "doc_id")
-    ck, target_path = str(tmp_path / "ck"), str(tmp_path / "target")
-    target = KeyedTable(spark, target_path, ["word"])
+    ck, target = str(tmp_path / "ck"), str(tmp_path / "target")
     failed = {"done": False}
 
     def flaky(batch, batch_id):
         if batch_id == 2 and not failed["done"]:
             if fail_after_commit:
-                target.write_batch(batch, batch_id)
+                write_batch(batch, target, batch_id)
             failed["done"] = True
             raise RuntimeError("failure injected by the test")
-        target.write_batch(batch, batch_id)
+        write_batch(batch, target, batch_id)
 
     stream = folder_stream(spark, src, docs, max_files_per_trigger=1)
-    q = (streaming_word_totals(stream).writeStream.outputMode("update").foreachBatch(flaky)
+    q = (documents.comma_word_counts(stream).writeStream.outputMode("update").foreachBatch(flaky)
          .option("checkpointLocation", ck).trigger(availableNow=True).start())
     with pytest.raises(Exception):
         q.awaitTermination(300)
@@ -66,8 +68,8 @@ def test_word_count_survives_failure_and_restart(spark, tmp_path, fail_after_com
             raise q.exception()
     assert failed["done"]
     again = folder_stream(spark, src, docs, max_files_per_trigger=1)
-    run_available(run_keyed_updates(streaming_word_totals(again), target, ck))
-    got = target.read()
+    run_available(upsert_stream(documents.comma_word_counts(again), target, ck))
+    got = latest_rows(spark, target, ["word"])
     want = documents.comma_word_counts(docs)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
@@ -112,10 +114,10 @@ def test_sql_pipeline_over_many_batches_equals_batch(spark, tmp_path):
     split_into_files(msgs, src, 3, "msg_time")
     stream = folder_stream(spark, src, msgs, max_files_per_trigger=1)
     query = run_script(spark, load_script("hourly_pv_uv.sql"), {"user_log_topic": stream})
-    target = KeyedTable(spark, str(tmp_path / "target"), ["dt"])
-    run_available(run_keyed_updates(query, target, str(tmp_path / "ck")))
-    assert len(target.committed_folders()) == 3
-    got = target.read().select("dt", "pv", "uv")
+    target = str(tmp_path / "target")
+    run_available(upsert_stream(query, target, str(tmp_path / "ck")))
+    assert spark.read.parquet(target).select("batch").distinct().count() == 3
+    got = latest_rows(spark, target, ["dt"]).select("dt", "pv", "uv")
     want = topic.hourly_pv_uv_upsert(spark, small())
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
@@ -131,36 +133,31 @@ def test_bucketed_lines_round_trip(spark, tmp_path):
 
 def test_cdc_sync_over_out_of_order_batches(spark, tmp_path):
     from rillet.plans import cdc
-    from rillet.streaming.cdc_sync import run_cdc_sync
+    from rillet.streaming.cdc_sync import person_age_updates, synced_rows
     feed = spark.read.parquet(os.path.join(data_root(), "odd", "db_changes.parquet"))
     src = str(tmp_path / "src")
     # Batches cut by a hash of seq, so later batches carry older changes too.
     feed.withColumn("_part", F.pmod(F.hash("seq"), F.lit(3))).repartition(3, "_part").drop("_part").write.parquet(src)
-    state = KeyedTable(spark, str(tmp_path / "state"), ["tbl", "id"], buckets=16)
-    target = KeyedTable(spark, str(tmp_path / "target"), ["id"])
-    run_available(run_cdc_sync(folder_stream(spark, src, feed, max_files_per_trigger=1), state, target,
-                               str(tmp_path / "ck")))
-    got = sorted(map(tuple, target.read().select("id", "age", "name").collect()), key=str)
+    target = str(tmp_path / "target")
+    run_available(upsert_stream(person_age_updates(folder_stream(spark, src, feed, max_files_per_trigger=1)), target, str(tmp_path / "ck")))
+    got = sorted(map(tuple, synced_rows(spark, target).select("id", "age", "name").collect()), key=str)
     want = sorted(map(tuple, cdc.cdc_person_age_sync(spark, os.path.join(data_root(), "odd")).collect()), key=str)
     assert got == want
 
 
 def test_late_split_over_batches_equals_batch_rules(spark, tmp_path):
     from rillet.plans import cars
-    from rillet.streaming.late import HighWaterMarks, run_late_split
+    from rillet.streaming.late import run_late_split
     readings = spark.read.parquet(os.path.join(small(), "car_readings.parquet"))
     src = str(tmp_path / "src")
     split_into_files(readings, src, 4, "seq")
-    marks = HighWaterMarks(spark, str(tmp_path / "marks"))
-    accepted = KeyedTable(spark, str(tmp_path / "acc"), ["seq"])
-    side = KeyedTable(spark, str(tmp_path / "late"), ["seq"])
-    run_available(run_late_split(folder_stream(spark, src, readings, max_files_per_trigger=1), marks, accepted,
-                                 side, str(tmp_path / "ck")))
-    assert len(marks.table.committed_folders()) == 4
-    got = side.read()
+    out = str(tmp_path / "out")
+    run_available(run_late_split(folder_stream(spark, src, readings, max_files_per_trigger=1), out, str(tmp_path / "ck")))
+    assert spark.read.parquet(f"{out}/marks").count() == 4
+    got = latest_rows(spark, f"{out}/too_late", ["seq"])
     want = cars.too_late_readings(spark, small())
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    n_acc = accepted.read().count()
+    n_acc = latest_rows(spark, f"{out}/accepted", ["seq"]).count()
     assert n_acc + got.count() == cars.car_readings_typed(spark, small()).count()
 
 
@@ -207,13 +204,12 @@ def test_hot_items_stream_ranks_each_closed_window_once(spark, tmp_path):
         "item_id", (F.col("ts") + F.expr("INTERVAL 30 DAYS")).alias("ts"))
     src = str(tmp_path / "src")
     split_into_files(views.unionByName(flush), src, 3, "ts")
-    top = KeyedTable(spark, str(tmp_path / "top"), ["window_start", "rank"])
-    reports = KeyedTable(spark, str(tmp_path / "reports"), ["window_end"])
+    top, reports = str(tmp_path / "top"), str(tmp_path / "reports")
     run_available(run_hot_items(folder_stream(spark, src, views, 1), top, reports, str(tmp_path / "ck")))
-    got = top.read().select("window_start", "window_end", "rank", "item_id", "views")
+    got = latest_rows(spark, top, ["window_start", "rank"]).select("window_start", "window_end", "rank", "item_id", "views")
     want = shop.hot_items_report(spark, small())
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    text = reports.read().select("window_end", "report")
+    text = latest_rows(spark, reports, ["window_end"]).select("window_end", "report")
     want_text = shop.hot_items_leaderboard_text(spark, small())
     assert text.exceptAll(want_text).count() == 0 and want_text.exceptAll(text).count() == 0
 
@@ -224,25 +220,35 @@ def test_validated_load_splits_rows_and_rejects(spark, tmp_path):
     lines = spark.read.parquet(os.path.join(data_root(), "odd", "access_lines.parquet"))
     src = str(tmp_path / "src")
     split_into_files(lines, src, 2, "line_id")
-    target = KeyedTable(spark, str(tmp_path / "typed"), ["line_id"])
-    quarantine = KeyedTable(spark, str(tmp_path / "q"), ["line_id"])
+    target, quarantine = str(tmp_path / "typed"), str(tmp_path / "q")
     run_available(run_validated_load(folder_stream(spark, src, lines, 1), parse_access_lines, rejected_access_lines,
                                      target, quarantine, str(tmp_path / "ck")))
-    typed, rejected = target.read(), quarantine.read()
+    typed, rejected = (latest_rows(spark, folder, ["line_id"]) for folder in (target, quarantine))
     assert typed.count() + rejected.count() == lines.count()
     assert typed.exceptAll(parse_access_lines(lines)).count() == 0
     assert rejected.select("line_id", "line").exceptAll(rejected_access_lines(lines)).count() == 0
 
 
 def test_observed_row_counter_sums_batches(spark, tmp_path):
-    from rillet.streaming.loads import observed_rows, total_observed
+    from rillet.streaming.loads import RowCounter, observed_rows
     log = spark.read.parquet(os.path.join(small(), "behavior_log.parquet"))
     src = str(tmp_path / "src")
     split_into_files(log, src, 3, "ts")
-    q = (observed_rows(folder_stream(spark, src, log, 1)).writeStream.format("noop")
-         .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
-    run_available(q)
-    assert total_observed(q) == log.count()
+    counter = RowCounter()
+    spark.streams.addListener(counter)
+    try:
+        # Fewer progress reports are held than there are batches; the counter sums them all.
+        spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "1")
+        q = (observed_rows(folder_stream(spark, src, log, 1)).writeStream.format("noop")
+             .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
+        run_available(q)
+        until = time.time() + 30
+        while counter.total < log.count() and time.time() < until:
+            time.sleep(0.2)
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+        spark.streams.removeListener(counter)
+    assert counter.total == log.count()
 
 
 def test_stateful_reconcile_matches_batch(spark, tmp_path):
@@ -284,10 +290,10 @@ def test_click_counts_and_sql_filter_on_streams(spark, tmp_path):
     src = str(tmp_path / "src")
     split_into_files(v, src, 3, "visit_id")
     counts = folder_stream(spark, src, v, 1).groupBy("user_name").agg(F.count(F.lit(1)).alias("clicks"))
-    target = KeyedTable(spark, str(tmp_path / "clicks"), ["user_name"])
-    run_available(run_keyed_updates(counts, target, str(tmp_path / "ck1")))
+    target = str(tmp_path / "clicks")
+    run_available(upsert_stream(counts, target, str(tmp_path / "ck1")))
     want = visits.user_click_counts_upsert(spark, small())
-    got = target.read()
+    got = latest_rows(spark, target, ["user_name"])
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     folder_stream(spark, src, v, 1).createOrReplaceTempView("visit_stream")
     kept = spark.sql("SELECT visit_id, user_name, url FROM visit_stream WHERE user_name = :n", args={"n": "Crawler"})
@@ -309,22 +315,6 @@ def test_stateful_hot_pages_match_batch(spark, tmp_path):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-@pytest.mark.parametrize("buckets", [None, 4])
-def test_keyed_table_compaction_keeps_rows(spark, tmp_path, buckets):
-    t = KeyedTable(spark, str(tmp_path / "t"), ["k"], buckets=buckets)
-    t.write_batch(spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "k string, v int"), 0)
-    t.write_batch(spark.createDataFrame([("b", None, True)], "k string, v int, _deleted boolean"), 1)
-    assert t.compact() == 1
-    t.write_batch(spark.createDataFrame([("a", 5), ("b", 6)], "k string, v int"), 2)
-    assert len(t._live_folders()) == 2
-    assert sorted(tuple(r) for r in t.read().collect()) == [("a", 5), ("b", 6), ("c", 3)]
-    t.write_batch(spark.createDataFrame([("c", None, True)], "k string, v int, _deleted boolean"), 3)
-    t.compact()
-    assert sorted(tuple(r) for r in t.read().collect()) == [("a", 5), ("b", 6)]
-    keys = spark.createDataFrame([("b",), ("z",)], "k string")
-    assert [tuple(r) for r in t.read(touching=keys).collect()] == [("b", 6)]
-
-
 def test_hourly_files_stream_keeps_every_line_once(spark, tmp_path):
     from rillet.sinks.files import read_bucketed_lines, stream_bucketed_lines
     log = spark.read.parquet(os.path.join(small(), "behavior_log.parquet"))
@@ -358,26 +348,58 @@ def test_open_segments_survive_a_restart(spark, tmp_path):
     assert got == [(5, "2 3 4")]
 
 
-def test_rule_matches_on_a_stream_carry_previous_actions(spark, tmp_path):
-    from rillet.plans import actions
-    from rillet.streaming.rules import run_rules
-    acts = spark.read.parquet(os.path.join(small(), "user_actions.parquet"))
-    src = str(tmp_path / "src")
-    split_into_files(acts, src, 3, "ts")
-    last = KeyedTable(spark, str(tmp_path / "last"), ["user_key"], buckets=8)
-    asof = KeyedTable(spark, str(tmp_path / "asof"), ["action_id"])
-    matches = KeyedTable(spark, str(tmp_path / "m"), ["action_id"])
-    run_available(run_rules(folder_stream(spark, src, acts, 1), actions.rule_ranges(spark, small()), last, asof,
-                            matches, str(tmp_path / "ck")))
-    for got, want in [(asof.read(), actions.action_rule_asof(spark, small())),
-                      (matches.read(), actions.action_rule_matches(spark, small()))]:
-        got = got.select(*want.columns)
-        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+def _interleaved(df, folder: str, time: str, cuts: list) -> None:
+    """Write the rows as files of consecutive time ranges."""
+    for low, high in zip([None, *cuts], [*cuts, None]):
+        part = df.where((F.lit(low is None) | (F.col(time) >= F.lit(low))) & (F.lit(high is None) | (F.col(time) < F.lit(high))))
+        part.coalesce(1).write.mode("append").parquet(folder)
 
 
-def test_periodic_hot_pages_report_running_counts(spark, tmp_path):
-    import time
+def test_rules_change_while_actions_stream_in(spark, tmp_path):
+    from rillet.streaming.rules import match_changing_rules
+    from tests.conftest import assert_same_rows, duck
+    from rillet.streaming import rules as module
+    base = os.path.join(data_root(), "sf0.001")
+    acts, rules = (spark.read.parquet(os.path.join(base, f"{t}.parquet")) for t in ("user_actions", "action_rule_updates"))
+    # Two days in every file; the query is stopped and started again between the second and the third.
+    cuts = [datetime.datetime(2026, 3, day, tzinfo=datetime.timezone.utc) for day in (4, 6, 8)]
+    for df, name, at in ((acts, "acts", "ts"), (rules, "rules", "effective_at")):
+        _interleaved(df.where(F.col(at) < F.lit(cuts[1])), str(tmp_path / name), at, cuts[:1])
+
+    def run():
+        streams = [folder_stream(spark, str(tmp_path / name), df, 1) for name, df in (("acts", acts), ("rules", rules))]
+        run_available(match_changing_rules(*streams, delay="0 seconds", slots=3).writeStream.format("parquet").option("path", str(tmp_path / "out"))
+                      .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
 
+    run()
+    assert spark.read.parquet(str(tmp_path / "out")).count() > 0
+    for df, name, at in ((acts, "acts", "ts"), (rules, "rules", "effective_at")):
+        _interleaved(df.where(F.col(at) >= F.lit(cuts[1])), str(tmp_path / name), at, cuts[2:])
+    run()
+    want = duck(base).execute(module.ACTION_RULE_STREAM_UPDATES_SQL).df()
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out")).toPandas(), want)
+
+
+def test_interval_join_of_two_streams_drops_old_state(spark, tmp_path):
+    from rillet.plans import trades
+    from rillet.streaming.joins import stream_interval_join
+    orders, pays = (spark.read.parquet(os.path.join(small(), f"{t}.parquet")) for t in ("order_events", "pay_events"))
+    bounds = orders.agg(F.min("event_time"), F.max("event_time")).first()
+    cuts = [bounds[0] + (bounds[1] - bounds[0]) * i // 4 for i in (1, 2, 3)]
+    _interleaved(orders.where("event_time IS NOT NULL"), str(tmp_path / "o"), "event_time", cuts)
+    _interleaved(pays.where("event_time IS NOT NULL"), str(tmp_path / "p"), "event_time", cuts)
+    o = folder_stream(spark, str(tmp_path / "o"), orders, 1).select("order_id", F.col("event_time").alias("order_time"))
+    p = folder_stream(spark, str(tmp_path / "p"), pays, 1).select("order_id", F.col("event_time").alias("pay_time"), "channel")
+    q = (stream_interval_join(o, p, "order_id", "order_time", "pay_time", trades.PAY_LOWER_MS, trades.PAY_UPPER_MS).writeStream.format("parquet")
+         .option("path", str(tmp_path / "out")).option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
+    run_available(q)
+    got, want = spark.read.parquet(str(tmp_path / "out")), trades.order_pay_interval_join(spark, small())
+    assert got.exceptAll(want.select(*got.columns)).count() == 0 and want.select(*got.columns).exceptAll(got).count() == 0
+    held = [sum(state.numRowsTotal for state in progress.stateOperators) for progress in q.recentProgress]
+    assert max(held) > 0 and held[-1] < (orders.count() + pays.count()) / 10
+
+
+def test_periodic_hot_pages_report_running_counts(spark, tmp_path):
     from rillet.streaming.stateful import stream_periodic_hot_pages
     v = spark.read.parquet(os.path.join(small(), "page_visits.parquet"))
     src = str(tmp_path / "src")
