@@ -129,6 +129,7 @@ def test_corpus_keeps_repeated_rows_once_and_tells_rows_without_id_apart(spark,
     rows = [(1, texts[0]), (1, texts[0]), (None, texts[1]), (None, texts[1]), (None, texts[2]), (None, texts[3]), (None, texts[0])]
     docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars long")
     spark.createDataFrame([(9, texts[3])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
     kept = corpus_pipeline.keep_one_of_each_group(spark, docs, str(tmp_path))
     assert sorted((str(r.doc_id), r.text) for r in kept.collect()) == sorted([("1", texts[0]), *(("None", t) for t in texts[1:])])
     clean = corpus_pipeline.drop_contaminated(spark, kept, str(tmp_path))
@@ -179,6 +180,45 @@ def test_page_text_follows_a_long_menu_without_end_tags():
     assert main_text(f"<body><nav>{'<dt>Name<dd>Entry' * 150}</nav><p>{text}</p></body>") == text
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='layout has-sidebar'><p>{}</p></div>",
+    "<article class='post'><div class='entry no-comments'><p>{}</p></div></article>",
+    "<form id='page' action='x'><nav>Home</nav><p>{}</p></form>",
+    "<form><p>Search this site</p></form><p>{}</p>",
+    "<p title=\"5\" tall\">{}</p>",
+    "<p>{}</p><div class='usercomments'><p>I read every word of it twice and would like to read it again tomorrow, and then once more.</p></div>",
+    "<p>{}</p><ul><li><a href='/a'>Imprint</a></li><li><a href='/b'>Help</a></li></ul>",
+])
+def test_page_text_of_pages_with_ordinary_names_and_stray_marks(page):
+    text = "The main text of this page is long enough to be found there, wherever it stands, and ends here."
+    assert main_text(f"<html><body>{page.format(text)}</body></html>") == text
+
+
+def test_page_text_keeps_links_between_its_lines():
+    text = "The main text of this page is long enough to be found there, wherever it stands, and ends here."
+    links = "".join(f"<li><a href='/{i}'>Part {i}</a></li>" for i in range(5))
+    assert main_text(f"<body><ul>{links}</ul><hr><div><p>{text}</p><ul>{links}</ul><p>{text}</p></div></body>") == "\n\n".join([text, *(f"Part {i}" for i in range(5)), text])
+
+
+def test_corpus_keeps_nothing_of_a_benchmark_item(spark, tmp_path):
+    rng = random.Random(4)
+
+    def prose(n: int, words: str = "the house is old and quiet today. we walk to town in rain") -> str:
+        return " ".join(rng.choice(words.split()) + rng.choice(["", "", str(rng.randrange(99))]) for _ in range(n))
+    item = " ".join(f"question{i}" for i in range(40))
+    start = " ".join(item.split()[:12])
+    docs = [(1, f"{prose(50)} {start} {prose(50)}"), (2, f"{prose(50)} {item} {prose(50)}"), (3, f"{prose(80)}"), (4, None), (5, "")]
+    docs += [(i, prose(60) if i % 2 else prose(60).upper().replace(" ", " ## ")) for i in range(10, 150)]
+    spark.createDataFrame([(i, t, len(t or "")) for i, t in docs], "doc_id long, text string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, i % 2) for i in range(10, 150)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(9, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    encoded = corpus_pipeline.run(spark, str(tmp_path))
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    texts = {r.doc_id: bytes(r.decoded).decode() for r in decode(encoded, ranks).collect()}
+    assert {1, 3, 11} <= set(texts) and 2 not in texts and 12 not in texts
+    assert not any("question20" in t for t in texts.values())
+
+
 def test_every_speaker_becomes_the_assistant_once(spark):
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|im_end|>"), (1, 2, "bob", None), (1, 2, "bob", None), (1, 3, "ann", "Bye"), (None, 1, "x", "y"), (2, 0, "system", "alone")]
     rows = rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
