@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rillet.llm.byte_pairs import encode
 from rillet.llm.components import saved, shared_folder
-from rillet.llm.contamination import find_contamination
+from rillet.llm.contamination import find_contamination, find_remains
 from rillet.llm.near_duplicates import group_near_duplicates
 from rillet.llm.quality import GOOD, score_quality, train_quality
 from rillet.llm.suffix_runs import remove_earlier_strings
@@ -54,10 +54,15 @@ def cut_earlier_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that hold a passage of the benchmark."""
-    keyed = _with_keys(docs)
-    found = find_contamination(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), key="_key")
-    return keyed.join(found.select("_key").distinct(), "_key", "left_anti").select(docs.columns)
+    """Leave out documents that hold a passage of the benchmark, or what an earlier stage has left of one.
+
+    A document from which a whole passage was cut stays. Documents without an id are judged by what they hold now.
+    """
+    keyed, items = _with_keys(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    found = find_contamination(keyed, items, key="_key").select("_key")
+    before = find_contamination(spark.read.parquet(f"{sf_dir}/documents.parquet"), items).withColumnRenamed("doc_id", "_key")
+    remains = find_remains(keyed, before, items, key="_key").select("_key")
+    return keyed.join(found.union(remains).distinct(), "_key", "left_anti").select(docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
