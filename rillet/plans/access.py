@@ -15,6 +15,7 @@ from rillet.operators.ordered import arrival_bucket, prefix_sum
 from rillet.operators.windows import top_n
 from rillet.session import ensure_utc
 from rillet.sources.access_log import domain_fields, flow_fields, parse_access_lines, rejected_access_lines
+from rillet.sources.framed import FramedLines
 from rillet.sources.tables import read_table
 
 # Arrival numbers per order bucket of the running totals; bounds one task's share of a hot domain.
@@ -162,6 +163,15 @@ def catalog_access_table(spark: SparkSession, base_dir: str, table: str = "acces
     return read_catalog_table(spark, table)
 
 
+def access_log_archive(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archive all raw lines in length-prefixed files and read the archive back: the lines and the bytes of their records."""
+    from rillet.streaming.replay import scratch_dir
+    spark.dataSource.register(FramedLines)
+    archive = scratch_dir(spark, "access-archive")
+    _lines(spark, base_dir).select("line_id", "line").write.format("framed_lines").mode("append").save(archive)
+    return spark.read.format("framed_lines").load(archive)
+
+
 def owner_table_copy(spark: SparkSession, base_dir: str, target: str = "domain_owners_copy") -> DataFrame:
     """Copy the owner table, unchanged, into a new table and read the target back.
 
@@ -197,6 +207,8 @@ WHERE len(f) = 8
   AND regexp_full_match(f[8], '-?[0-9]+') AND try_cast(f[8] AS INTEGER) IS NOT NULL
 """
 
+ACCESS_LOG_ARCHIVE_SQL = "SELECT line_id, line, octet_length(encode(line_id || chr(9) || line)) AS record_bytes FROM access_lines"
+
 ACCESS_LOG_LOAD_SQL = VALID_ACCESS_ROWS_SQL
 
 CATALOG_ACCESS_TABLE_SQL = VALID_ACCESS_ROWS_SQL

@@ -7,8 +7,8 @@ import os
 
 import pytest
 
-from rillet.plans import access, actions, cars, cdc, documents, logins, owners, shop, topic, trades, visits
-from rillet.streaming import rules
+from rillet.plans import access, actions, cars, cdc, documents, logins, owners, shop, topic, trades, trends, visits
+from rillet.streaming import retractions, rules
 from tests.conftest import assert_same_rows, data_root, duck
 
 JOBS = [
@@ -94,6 +94,10 @@ JOBS = [
     (cdc, "cdc_person_history", "CDC_PERSON_HISTORY_SQL"),
     (topic, "behavior_archive_daily", "BEHAVIOR_ARCHIVE_DAILY_SQL"),
     (owners, "domain_ownership_statement", "DOMAIN_OWNERSHIP_STATEMENT_SQL"),
+    (access, "access_log_archive", "ACCESS_LOG_ARCHIVE_SQL"),
+    (trends, "checkpoint_speed_shift", "CHECKPOINT_SPEED_SHIFT_SQL"),
+    (trends, "jam_speed_trend", "JAM_SPEED_TREND_SQL"),
+    (retractions, "purchase_count_distribution", "PURCHASE_COUNT_DISTRIBUTION_SQL"),
     (rules, "action_rule_stream_updates", "ACTION_RULE_STREAM_UPDATES_SQL"),
 ]
 
