@@ -10,8 +10,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.llm.arrays import slices, split_words, text_bytes, windows
@@ -136,16 +137,22 @@ def _scan(rows: DataFrame, ids: np.ndarray, texts: pa.Array, kind: str) -> DataF
     return rows.mapInArrow(run, f"key {kind}, {FOUND}")
 
 
-def _shingle_texts(text: Column) -> Column:
-    words = F.regexp_extract_all(F.lower(text), F.lit(r"([^\x20\x09-\x0D]+)"))
-    return F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(words) - (SHINGLE - 1))), lambda i: F.concat_ws(" ", F.slice(words, i, SHINGLE)))
+def _shares_shingle(a: str, b: str) -> bool:
+    """Whether two texts have five words in a row in common."""
+    data = [np.frombuffer(text.encode(), np.uint8) for text in (a, b)]
+    shingles = [_shingles(split_words(d, np.array([0, len(d)]), lower=True)[2]) for d in data]
+    return bool(np.isin(*shingles).any())
 
 
 def find_remains(docs: DataFrame, found: DataFrame, items: DataFrame, text: str = "text", key: str = "doc_id", item: str = "item_id", item_text: str = "text") -> DataFrame:
     """The (key, item) rows of ``found`` of which the texts, cut since then, still hold five words in a row."""
+    @F.pandas_udf("boolean")
+    def shares(texts: pd.Series, passages: pd.Series) -> pd.Series:
+        return pd.Series([_shares_shingle(a or "", b or "") for a, b in zip(texts, passages)], dtype=bool)
+
     texts = docs.select(key, F.col(text).alias("_text")).join(found.select(key, item), key)
     pairs = texts.join(items.select(F.col(item), F.col(item_text).alias("_item_text")), item)
-    return pairs.where(F.arrays_overlap(_shingle_texts(F.col("_text")), _shingle_texts(F.col("_item_text")))).select(key, item).distinct()
+    return pairs.where(shares("_text", "_item_text")).select(key, item).distinct()
 
 
 def contaminated_documents(spark: SparkSession, tables: str) -> DataFrame:
