@@ -1,9 +1,7 @@
-"""Remove long phrases that occur more than once, by relative Lempel-Ziv parsing.
+"""Remove long phrases that occur more than once.
 
-The corpus is cut into reference blocks, each indexed by the fingerprints of its 35-word phrases. Every document
-is factored greedily against all blocks: a factor grows as long as the phrase at its next word is indexed. Shorter
-factors can't hold a repeated phrase and stay literal; the phrases across a factor's end are looked up as well, so
-none is missed there.
+Every text looks up the fingerprints of all its 35-word phrases in an index of the whole corpus. Words are removed that
+lie in a phrase found elsewhere; neighbouring and overlapping phrases make one run.
 """
 
 from __future__ import annotations
@@ -28,8 +26,8 @@ def _phrases(data: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarray:
     return np.concatenate(found)
 
 
-def factor_cover(starts: np.ndarray, n_words: int, size: int) -> np.ndarray:
-    """Which words lie in factors, given the words at which an indexed phrase begins."""
+def phrase_cover(starts: np.ndarray, n_words: int, size: int) -> np.ndarray:
+    """Which words lie in repeated phrases, given the words at which an indexed phrase begins."""
     change = np.zeros(n_words + 1, np.int32)
     if len(starts):
         cut = np.flatnonzero(np.diff(starts) > size)
@@ -72,7 +70,7 @@ def remove_repeated_phrases(docs: DataFrame, text: str = "text", size: int = PHR
             part = data[offsets[first] : offsets[end]]
             starts, ends, _, texts = split_words(part, offsets[first : end + 1] - offsets[first])
             begins = np.flatnonzero(whole_windows(texts, size))
-            covered = factor_cover(begins[repeated[at : at + len(begins)]], len(starts), size)
+            covered = phrase_cover(begins[repeated[at : at + len(begins)]], len(starts), size)
             at += len(begins)
             kept += _kept_texts(part, starts, ends, texts, ~covered)
             n_words.append(np.diff(texts))
