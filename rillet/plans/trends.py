@@ -11,6 +11,7 @@ from itertools import accumulate
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from rillet.plans.cars import car_readings_typed, typed_readings
 from rillet.session import ensure_utc
 from rillet.sources.tables import read_table
 
-SHIFT = "point_id string, day date, shift_at timestamp, n_before long, n_after long, avg_before double, avg_after double"
+SHIFT = {"point_id": pa.string(), "day": pa.date32(), "at": pa.int64(), "n_before": pa.int64(), "n_after": pa.int64(), "avg_before": pa.float64(), "avg_after": pa.float64()}
 
 
 def best_split(counts: list[int], sums: list[int]) -> int:
@@ -35,23 +36,24 @@ def best_split(counts: list[int], sums: list[int]) -> int:
     return max(np.flatnonzero(rough >= rough.max() * (1 - 1e-9)).tolist(), key=lambda i: (exact(i), -i)) + 1
 
 
-def _shift(readings: pd.DataFrame) -> pd.DataFrame:
-    readings = readings.sort_values("event_ts")
-    if len(readings) < 2:
-        return pd.DataFrame([], columns=[c.split()[0] for c in SHIFT.split(", ")])
-    counts, sums = readings["n"].tolist(), readings["speed"].tolist()
+def _shift(seconds: pa.Table) -> pa.Table:
+    """The best split of one checkpoint's day, if it has readings at two or more times."""
+    seconds = seconds.sort_by("at")
+    if len(seconds) < 2:
+        return pa.table({name: pa.array([], kind) for name, kind in SHIFT.items()})
+    counts, sums = seconds["n"].to_pylist(), seconds["speed"].to_pylist()
     cut = best_split(counts, sums)
     before, after = sum(counts[:cut]), sum(counts[cut:])
-    first = readings.iloc[0]
-    return pd.DataFrame([(first["point_id"], first["day"], readings["event_ts"].iloc[cut], before, after, sum(sums[:cut]) / before, sum(sums[cut:]) / after)],
-                        columns=[c.split()[0] for c in SHIFT.split(", ")])
+    row = (seconds["point_id"][0].as_py(), seconds["day"][0].as_py(), seconds["at"][cut].as_py(), before, after, sum(sums[:cut]) / before, sum(sums[cut:]) / after)
+    return pa.table({name: pa.array([value], kind) for (name, kind), value in zip(SHIFT.items(), row)})
 
 
 def checkpoint_speed_shift(spark: SparkSession, base_dir: str) -> DataFrame:
     """The moment of each day at which the speed at a checkpoint changed most clearly, and the mean speeds around it."""
     rows = car_readings_typed(spark, base_dir).where(F.col("speed").isNotNull())
-    seconds = rows.groupBy("point_id", F.to_date("event_ts").alias("day"), "event_ts").agg(F.count("*").alias("n"), F.sum("speed").alias("speed"))
-    return seconds.groupBy("point_id", "day").applyInPandas(_shift, SHIFT)
+    seconds = rows.groupBy("point_id", F.to_date("event_ts").alias("day"), F.unix_seconds("event_ts").alias("at")).agg(F.count("*").alias("n"), F.sum("speed").alias("speed"))
+    shifts = seconds.groupBy("point_id", "day").applyInArrow(_shift, "point_id string, day date, at long, n_before long, n_after long, avg_before double, avg_after double")
+    return shifts.select("point_id", "day", F.timestamp_seconds("at").alias("shift_at"), "n_before", "n_after", "avg_before", "avg_after")
 
 
 def median_slope(at: np.ndarray, value: np.ndarray, count: np.ndarray) -> float | None:
