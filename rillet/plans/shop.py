@@ -28,6 +28,8 @@ HOURLY_UV_RSD = 0.005
 ITEM_DAILY_SKETCH_BITS = 13
 # Name under which the processed-row counter is published.
 ROWS_METRIC = "rows_processed"
+# Age at which an item left in a cart counts as abandoned.
+ABANDONED_AFTER_S = 86_400
 BEHAVIOR_COLUMNS = ["user_id", "item_id", "category_id", "behavior", "ts"]
 
 
@@ -193,6 +195,20 @@ def item_view_to_buy(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("buys"), F.count("_viewed").alias("viewed_buys"), F.avg(F.col("ts") - F.col("_viewed")).alias("avg_delay_s"))
 
 
+def abandoned_carts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Items that a user put in the cart at least a day before the log's end and hasn't bought since.
+
+    ``viewed_again`` tells whether the user has looked at the item after that.
+    """
+    rows = _log(spark, base_dir).where(F.col("item_id").isNotNull() & F.col("ts").isNotNull())
+    latest = [F.max(F.when(F.col("behavior") == kind, F.col("ts"))).alias(f"_{kind}") for kind in ("cart", "buy", "pv")]
+    per_item = rows.groupBy("user_id", "item_id").agg(*latest)
+    end = rows.agg(F.max("ts")).scalar()
+    left = per_item.where((F.col("_cart") <= end - ABANDONED_AFTER_S) & (F.col("_buy").isNull() | (F.col("_buy") < F.col("_cart"))))
+    return left.select("user_id", "item_id", F.timestamp_seconds("_cart").alias("carted_at"),
+                       F.coalesce(F.col("_pv") > F.col("_cart"), F.lit(False)).alias("viewed_again"))
+
+
 HOT_ITEMS_REPORT_SQL = """
 WITH v AS (SELECT item_id, ts FROM behavior_log WHERE behavior = 'pv' AND item_id IS NOT NULL AND ts IS NOT NULL),
      s AS (SELECT item_id, ts - (ts % 300 + 300) % 300 AS slot FROM v),
@@ -278,3 +294,13 @@ SELECT b.item_id, count(*) AS buys, count(v.ts) AS viewed_buys, avg(b.ts - v.ts)
 FROM b ASOF LEFT JOIN v ON b.user_id = v.user_id AND b.item_id = v.item_id AND b.ts >= v.ts
 GROUP BY b.item_id
 """
+
+ABANDONED_CARTS_SQL = """
+WITH r AS (SELECT * FROM behavior_log WHERE item_id IS NOT NULL AND ts IS NOT NULL),
+     c AS (SELECT user_id, item_id, max(ts) AS t FROM r WHERE behavior = 'cart' GROUP BY 1, 2)
+SELECT user_id, item_id, make_timestamp(t * 1000000) AS carted_at,
+       EXISTS (SELECT 1 FROM r WHERE r.user_id = c.user_id AND r.item_id = c.item_id AND behavior = 'pv' AND ts > t) AS viewed_again
+FROM c
+WHERE t <= (SELECT max(ts) FROM r) - 86400
+  AND NOT EXISTS (SELECT 1 FROM r WHERE r.user_id = c.user_id AND r.item_id = c.item_id AND behavior = 'buy' AND ts >= t)
+"""

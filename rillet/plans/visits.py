@@ -5,7 +5,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.functions.text import ascii_words
@@ -137,6 +137,23 @@ def visit_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
                            F.col("_entry.url").alias("entry_url"), F.col("_exit.url").alias("exit_url"))
 
 
+def page_flow(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which page follows each page within a session, a null one where the session ends, and how often.
+
+    A page is a url without its query. ``share`` is the part of all moves from the page.
+    """
+    v = _visits(spark, base_dir).select("user_id", "visit_id", F.substring_index("url", "?", 1).alias("page"),
+                                        F.unix_seconds(strict_second_ts("visit_time")).alias("_t"))
+    # Backwards in time, the previous row is the next visit.
+    backwards = [-F.col("_t"), -F.col("visit_id")]
+    bucket = -F.floor(F.col("_t") / F.lit(SESSION_BUCKET_S)).cast("long")
+    v = previous_row(v.where(F.col("_t").isNotNull()), ["user_id"], backwards, ["_t", "page"], bucket, "next_")
+    following = F.when(F.col("next__t") - F.col("_t") < SESSION_GAP_S, F.col("next_page"))
+    per_user = v.groupBy("page", following.alias("next_page"), "user_id").agg(F.count(F.lit(1)).alias("_n"))
+    moves = per_user.groupBy("page", "next_page").agg(F.sum("_n").alias("moves"), F.count(F.lit(1)).alias("users"))
+    return moves.withColumn("share", F.col("moves") / F.sum("moves").over(Window.partitionBy("page")))
+
+
 # DuckDB form of the readable visit times.
 _VISIT_TS = ("CASE WHEN regexp_full_match(visit_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
              "THEN try_strptime(visit_time, '%Y-%m-%d %H:%M:%S') END")
@@ -203,3 +220,12 @@ SELECT user_id, min(t) AS session_start, max(t) AS session_end, count(*) AS visi
        arg_min(url, (t, visit_id)) AS entry_url, arg_max(url, (t, visit_id)) AS exit_url
 FROM s GROUP BY user_id, n
 """
+
+PAGE_FLOW_SQL = f"""
+WITH v AS (SELECT user_id, visit_id, split_part(url, '?', 1) AS page, {_VISIT_TS} AS t FROM page_visits WHERE {_VISIT_TS} IS NOT NULL),
+     n AS (SELECT user_id, page, CASE WHEN lead(t) OVER w - t < INTERVAL 30 MINUTE THEN lead(page) OVER w END AS next_page
+           FROM v WINDOW w AS (PARTITION BY user_id ORDER BY t, visit_id))
+SELECT page, next_page, count(*) AS moves, count(DISTINCT user_id) AS users,
+       count(*) / sum(count(*)) OVER (PARTITION BY page) AS share
+FROM n GROUP BY 1, 2
+"""

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from rillet.plans import access, actions, cars, cdc, documents, logins, owners, shop, topic, trades, trends, visits
+from rillet.plans import access, actions, baskets, cars, cdc, documents, logins, owners, shop, topic, trades, trends, visits
 from rillet.streaming import retractions, rules
 from tests.conftest import assert_same_rows, data_root, duck
 
@@ -98,6 +98,9 @@ JOBS = [
     (trends, "checkpoint_speed_shift", "CHECKPOINT_SPEED_SHIFT_SQL"),
     (trends, "jam_speed_trend", "JAM_SPEED_TREND_SQL"),
     (retractions, "purchase_count_distribution", "PURCHASE_COUNT_DISTRIBUTION_SQL"),
+    (shop, "abandoned_carts", "ABANDONED_CARTS_SQL"),
+    (baskets, "bought_together", "BOUGHT_TOGETHER_SQL"),
+    (visits, "page_flow", "PAGE_FLOW_SQL"),
     (rules, "action_rule_stream_updates", "ACTION_RULE_STREAM_UPDATES_SQL"),
 ]
 
