@@ -11,7 +11,7 @@ from rillet.session import ensure_utc
 from rillet.sources.tables import read_table
 
 # Documents per order bucket of the occurrence numbering (bounds one task's share of a hot word).
-DOC_BUCKET = 1_000
+DOC_BUCKET = 100_000
 
 
 def _docs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -26,8 +26,7 @@ def word_counts(texts: DataFrame, col: str = "text") -> DataFrame:
 
 
 def batch_word_count_file(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Lower-cased word counts over all documents (written as ``(word,count)`` lines by
-    ``rillet.sinks.files.write_tuple_lines``)."""
+    """Lower-cased word counts over all documents."""
     return word_counts(_docs(spark, base_dir))
 
 

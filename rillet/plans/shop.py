@@ -108,14 +108,14 @@ def item_daily_uv_approx(spark: SparkSession, base_dir: str) -> DataFrame:
 def item_behavior_funnel_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per item and UTC day: views, carts, favourites, purchases, and distinct viewing/buying users."""
     rows = _log(spark, base_dir).where(F.col("item_id").isNotNull() & F.col("ts").isNotNull())
-    b = F.col("behavior")
-    return rows.groupBy("item_id", F.to_date(F.timestamp_seconds("ts")).alias("day")).agg(
-        F.count(F.when(b == "pv", F.lit(1))).alias("pv"),
-        F.count(F.when(b == "cart", F.lit(1))).alias("carts"),
-        F.count(F.when(b == "fav", F.lit(1))).alias("favs"),
-        F.count(F.when(b == "buy", F.lit(1))).alias("buys"),
-        F.countDistinct(F.when(b == "pv", F.col("user_id"))).alias("pv_users"),
-        F.countDistinct(F.when(b == "buy", F.col("user_id"))).alias("buy_users"))
+    kinds = {"pv": "pv", "carts": "cart", "favs": "fav", "buys": "buy"}
+    # Counting each user first leaves one row per user for the distinct counts.
+    per_user = rows.groupBy("item_id", F.to_date(F.timestamp_seconds("ts")).alias("day"), "user_id").agg(
+        *(F.count(F.when(F.col("behavior") == kind, F.lit(1))).alias(name) for name, kind in kinds.items()))
+    return per_user.groupBy("item_id", "day").agg(
+        *(F.sum(name).alias(name) for name in kinds),
+        F.count(F.when(F.col("pv") > 0, F.col("user_id"))).alias("pv_users"),
+        F.count(F.when(F.col("buys") > 0, F.col("user_id"))).alias("buy_users"))
 
 
 def category_hourly_pv_uv(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -45,6 +45,11 @@ def user_log_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return rejected_user_log(_topic(spark, base_dir), need_ts=True)
 
 
+def malformed_user_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages that the declared schema doesn't accept, with their offsets."""
+    return rejected_user_log(_topic(spark, base_dir))
+
+
 def accepted_views(spark: SparkSession, base_dir: str) -> DataFrame:
     """Messages counted by the hourly page views: typed rows with a readable ts."""
     return typed_user_log_rows(spark, base_dir).where(F.col("ts").isNotNull())

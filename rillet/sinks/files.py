@@ -72,4 +72,6 @@ def stream_bucketed_lines(rows: DataFrame, root: str, checkpoint: str, roll_inte
 
 
 def read_bucketed_lines(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.text(root).select("bucket", F.col("value").alias("line"))
+    """``bucket, line`` rows of all folders; only line feeds end a line."""
+    lines = spark.read.schema("value string, bucket string").option("lineSep", "\n").text(root)
+    return lines.select("bucket", F.col("value").alias("line"))

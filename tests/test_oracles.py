@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from rillet.plans import access, actions, baskets, cars, cdc, documents, logins, owners, shop, topic, trades, trends, visits
+from rillet.plans import access, actions, baskets, cars, cdc, deliveries, documents, logins, owners, shop, topic, trades, trends, visits
 from rillet.streaming import retractions, rules
 from tests.conftest import assert_same_rows, data_root, duck
 
@@ -107,6 +107,18 @@ JOBS = [
 FOLDERS = ["sf0.001", "odd"]
 
 
+# Jobs that return what their files hold, with the module of the statement.
+DELIVERIES = [
+    ("word_count_file", documents, "BATCH_WORD_COUNT_FILE_SQL"),
+    ("behavior_hour_folders", shop, "BEHAVIOR_HOURLY_FILES_SQL"),
+    ("access_partition_folders", access, "ACCESS_PARTITION_ROUTING_SQL"),
+    ("domain_flow_folders", access, "DOMAIN_FLOW_SPLIT_ROUTE_SQL"),
+    ("action_load", actions, "ACTION_PAYLOAD_PARSE_SQL"),
+    ("car_reading_load", cars, "CAR_READINGS_TYPED_SQL"),
+    ("user_log_load", topic, "TYPED_USER_LOG_SQL"),
+]
+
+
 @pytest.fixture(scope="module")
 def connections():
     return {f: duck(os.path.join(data_root(), f)) for f in FOLDERS}
@@ -119,3 +131,16 @@ def test_job_matches_sql(spark, connections, folder, module, job, sql):
     actual = getattr(module, job)(spark, base).toPandas()
     expected = connections[folder].execute(getattr(module, sql)).df()
     assert_same_rows(actual, expected)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("job,module,sql", DELIVERIES, ids=[d[0] for d in DELIVERIES])
+def test_files_match_sql(spark, connections, folder, job, module, sql):
+    actual = getattr(deliveries, job)(spark, os.path.join(data_root(), folder)).toPandas()
+    assert_same_rows(actual, connections[folder].execute(getattr(module, sql)).df())
+
+
+@pytest.mark.parametrize("job,module,sql", [("action_load", actions, "ACTION_PAYLOAD_REJECTS_SQL"), ("car_reading_load", cars, "CAR_READING_REJECTS_SQL")])
+def test_quarantines_match_sql(spark, connections, tmp_path, job, module, sql):
+    getattr(deliveries, job)(spark, os.path.join(data_root(), "odd"), str(tmp_path))
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/quarantine").toPandas(), connections["odd"].execute(getattr(module, sql)).df())
