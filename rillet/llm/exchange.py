@@ -19,6 +19,9 @@ from rillet.llm.arrays import text_bytes
 
 #: Text bytes of a bucket. A bucket fits in memory many times over.
 BUCKET_BYTES = 4 << 20
+#: Buckets whose fingerprints one range would hold on average. Every bucket sends a row to every range, so fewer ranges
+#: mean fewer and longer rows; a range has to fit in a task's memory.
+RANGE_BUCKETS = 8
 ASKED = "bucket int, part int, prints binary"
 ANSWERED = "kind string, bucket int, part int, answer binary"
 
@@ -31,7 +34,7 @@ def spread(docs: DataFrame, text: str) -> tuple[DataFrame, int]:
     size = docs.agg(F.sum(F.octet_length(f"`{text}`"))).first()[0] or 0
     buckets = max(1, math.ceil(size / BUCKET_BYTES))
     number = F.pmod(F.xxhash64(*(F.col(f"`{c}`") for c in docs.columns)), F.lit(buckets)).cast("int")
-    return docs.select(number.alias("bucket"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")), 1 << math.ceil(math.log2(buckets))
+    return docs.select(number.alias("bucket"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")), 1 << math.ceil(math.log2(math.ceil(buckets / RANGE_BUCKETS)))
 
 
 def texts_of(bucket: pa.Table, text: str) -> tuple[np.ndarray, np.ndarray]:
