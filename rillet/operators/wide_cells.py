@@ -47,10 +47,14 @@ def get_rows(cells: DataFrame, keys: DataFrame) -> DataFrame:
     return cells.join(keys.select("row_key").distinct(), "row_key", "left_semi")
 
 
-def mutate(cells: DataFrame, puts: DataFrame, deletes: DataFrame) -> DataFrame:
+def mutate(cells: DataFrame, puts: DataFrame, deletes: DataFrame, version: str | None = None) -> DataFrame:
     """Apply cell puts (overwriting equal ``row_key, family, qualifier``), then whole-row deletes
-    (``deletes`` has column ``row_key``), which also remove cells just put."""
-    tagged = (cells.select(*CELL_COLUMNS, F.lit(0).alias("_p"))
-              .unionByName(puts.select(*CELL_COLUMNS, F.lit(1).alias("_p"))))
+    (``deletes`` has column ``row_key``), which also remove cells just put. Of several puts to one
+    cell the one with the largest number in column ``version`` wins; without it, the largest value."""
+    number = (F.col(version) if version else F.lit(0)).cast("long")
+    put = F.struct(F.lit(1).alias("put"), number.alias("version"), F.col("value"))
+    stored = F.struct(F.lit(0).alias("put"), F.lit(0).cast("long").alias("version"), F.col("value"))
+    tagged = (cells.select(*CELL_COLUMNS, stored.alias("_p"))
+              .unionByName(puts.select(*CELL_COLUMNS, put.alias("_p"))))
     merged = tagged.groupBy("row_key", "family", "qualifier").agg(F.max_by("value", "_p").alias("value"))
     return merged.join(deletes.select("row_key").distinct(), "row_key", "left_anti").select(*CELL_COLUMNS)

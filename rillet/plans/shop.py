@@ -22,10 +22,10 @@ from rillet.sources.tables import read_table
 HOT_WINDOW_S = 3600
 HOT_SLIDE_S = 300
 HOT_TOP_N = 3
-# Relative standard deviation of the hourly distinct counts.
-HOURLY_UV_RSD = 0.005
-# Logarithm of the number of registers of an item's daily sketch.
-ITEM_DAILY_SKETCH_BITS = 13
+# Logarithms of the numbers of registers of an hour's sketch and of an item's daily one. The relative standard
+# deviation is about 0.8 by the root of the number of registers: 0.3% and 0.7%.
+HOURLY_SKETCH_BITS = 16
+ITEM_DAILY_SKETCH_BITS = 14
 # Name under which the processed-row counter is published.
 ROWS_METRIC = "rows_processed"
 # Age at which an item left in a cart counts as abandoned.
@@ -77,16 +77,17 @@ def hot_items_leaderboard_text(spark: SparkSession, base_dir: str) -> DataFrame:
     return leaderboard_text(hot_items_report(spark, base_dir))
 
 
-def hourly_uv_bloom(spark: SparkSession, base_dir: str, rsd: float = HOURLY_UV_RSD) -> DataFrame:
+def hourly_uv_bloom(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct viewing users per tumbling UTC hour.
 
-    A mergeable HyperLogLog++ sketch per hour: partial sketches are built in every task and merged
-    after the shuffle, so no single task sees all users of an hour.
+    One mergeable sketch per hour: partial sketches are built in every task and merged after the shuffle, so no
+    single task sees all users of an hour. Sketches of quiet hours stay small.
     """
     views = _log(spark, base_dir).where(
         (F.col("behavior") == "pv") & F.col("user_id").isNotNull() & F.col("ts").isNotNull())
     start = F.col("ts") - F.pmod(F.col("ts"), F.lit(3600))
-    agg = views.groupBy(start.alias("_s")).agg(F.approx_count_distinct("user_id", rsd).alias("_uv"))
+    agg = views.groupBy(start.alias("_s")).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(HOURLY_SKETCH_BITS))).alias("_uv"))
     return agg.select(F.timestamp_seconds("_s").alias("window_start"),
                       F.timestamp_seconds(F.col("_s") + 3600).alias("window_end"),
                       F.col("_uv").cast("double").alias("uv_estimate"))

@@ -16,6 +16,13 @@ def test_puts_overwrite_and_deletes_remove_whole_rows(spark):
     assert got == [("r1", "info", "age", "31"), ("r1", "info", "name", "a")]
 
 
+def test_latest_put_to_a_cell_wins(spark):
+    puts = spark.createDataFrame([(n, "r1", "info", "age", str(40 - n)) for n in (3, 9, 5)], f"n long, {CELLS}").repartition(3)
+    none = spark.createDataFrame([], CELLS)
+    assert [r.value for r in mutate(none, puts, none, "n").collect()] == ["31"]
+    assert [r.value for r in mutate(none, puts, none).collect()] == ["37"]
+
+
 def test_get_and_scan(spark):
     cells = spark.createDataFrame([("r1", "info", "name", "a"), ("r1", "info", "age", "3"),
                                    ("r1", "extra", "z", "q"), ("r2", "info", "age", "4")], CELLS)
