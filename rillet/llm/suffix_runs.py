@@ -56,7 +56,12 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> Stretches:
         real = anchor[first] >= 0
         first, last = first[real], last[real]
         found.append((first + low, last + low, anchor[first] + low, mix(prints[anchor[first]])))  # lowest hashes are small: spread them again
-    return Stretches(*(np.concatenate(x) for x in zip(*found))) if found else Stretches(*[np.zeros(0, np.int64)] * 3, np.zeros(0, np.uint64))
+    if not found:
+        return Stretches(*[np.zeros(0, np.int64)] * 3, np.zeros(0, np.uint64))
+    first, last, anchor, prints = (np.concatenate(x) for x in zip(*found))
+    # A stretch cut by a slice is one again: the same texts in another order must give the same stretches.
+    begins = np.flatnonzero(np.diff(anchor, prepend=-1))
+    return Stretches(first[begins], last[np.append(begins[1:], len(anchor)) - 1] if len(begins) else last, anchor[begins], prints[begins])
 
 
 def _entries(data: np.ndarray, s: Stretches) -> np.ndarray:

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from rillet.llm import exchange
+from rillet.llm import exchange, suffix_runs
 from rillet.llm.byte_pairs import SPLIT_PATTERN, decode, encode
 from rillet.llm.contamination import find_contamination
 from rillet.llm.near_duplicates import group_near_duplicates
@@ -101,6 +101,16 @@ def test_earlier_strings_equal_brute_force(docs):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(bytes(r.text)).hexdigest()) for r in rows} == want
 
 
+def test_strings_are_the_same_wherever_slices_cut_them(monkeypatch):
+    data = np.random.default_rng(2).integers(97, 101, 5000).astype(np.uint8)
+    offsets = np.array([0, 700, 730, 730, 2900, 5000])
+    whole = suffix_runs.stretches(data, offsets)
+    for size in (64, 333, 4096):
+        monkeypatch.setattr(suffix_runs, "SLICE_BYTES", size)
+        assert all(map(np.array_equal, suffix_runs.stretches(data, offsets), whole))
+    assert not len(suffix_runs.stretches(data[:40], np.array([0, 40])).first)
+
+
 def test_near_duplicates_equal_brute_force(docs):
     sets = {}
     for key, t in _texts():
