@@ -26,7 +26,7 @@ ASKED = "bucket int, part int, prints binary"
 ANSWERED = "kind string, bucket int, part int, answer binary"
 
 
-def spread(docs: DataFrame, text: str) -> tuple[DataFrame, int]:
+def spread(docs: DataFrame, text: str, range_buckets: int = RANGE_BUCKETS) -> tuple[DataFrame, int]:
     """The rows with a `bucket` column, and the number of fingerprint ranges, a power of two.
 
     Repeated ids, or a null id, don't crowd a bucket: all columns decide on it.
@@ -34,7 +34,7 @@ def spread(docs: DataFrame, text: str) -> tuple[DataFrame, int]:
     size = docs.agg(F.sum(F.octet_length(f"`{text}`"))).first()[0] or 0
     buckets = max(1, math.ceil(size / BUCKET_BYTES))
     number = F.pmod(F.xxhash64(*(F.col(f"`{c}`") for c in docs.columns)), F.lit(buckets)).cast("int")
-    return docs.select(number.alias("bucket"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")), 1 << math.ceil(math.log2(math.ceil(buckets / RANGE_BUCKETS)))
+    return docs.select(number.alias("bucket"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")), 1 << math.ceil(math.log2(math.ceil(buckets / range_buckets)))
 
 
 def texts_of(bucket: pa.Table, text: str) -> tuple[np.ndarray, np.ndarray]:

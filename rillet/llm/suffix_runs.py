@@ -221,7 +221,7 @@ def remove_earlier_strings(docs: DataFrame, text: str = "text", key: str = "doc_
     than all others.
     """
     rows = docs.drop("n_bytes", "n_removed", "n_spans")
-    buckets, parts = spread(rows, text)
+    buckets, parts = spread(rows, text, 1)  # suffix runs take far more memory than fingerprints
     bits = parts.bit_length() - 1
 
     def send(bucket: pa.Table, replies: pa.Table) -> pa.Table:
