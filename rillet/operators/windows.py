@@ -20,26 +20,44 @@ def top_n(df: DataFrame, group: Sequence[str], order: Sequence[Column], n: int,
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
 
 
-def sliding_counts(df: DataFrame, key: str, ts_seconds: str, size_s: int, slide_s: int,
-                   count_col: str = "views") -> DataFrame:
-    """Rows per ``key`` and sliding window ``[start, start + size)``, start a multiple of ``slide``.
+def slot_counts(df: DataFrame, key: str, ts_seconds: str, slide_s: int) -> DataFrame:
+    """``key, slot, rows``: rows per ``key`` and slot of ``slide_s`` seconds, all slots of a key in one partition.
 
-    Rows are first counted per key and slide-slot, which collapses repeats before the shuffle;
-    only those slot counts are fanned out to the ``size / slide`` windows that contain them.
-    Returns ``key, window_start, window_end, count_col`` with epoch-second bounds as timestamps.
+    Rows are counted before the key's slots meet, so a very common key brings one row per slot.
+    """
+    t = F.col(ts_seconds)
+    slots = df.select(F.col(key), (t - F.pmod(t, F.lit(slide_s))).cast("bigint").alias("slot"))
+    return slots.groupBy(key, "slot").agg(F.count(F.lit(1)).alias("rows")).repartition(key)
+
+
+def window_counts(slots: DataFrame, key: str, size_s: int, slide_s: int, count_col: str = "views") -> DataFrame:
+    """Sliding-window counts (see ``sliding_counts``) from the ``slot_counts`` of ``slide_s`` seconds.
+
+    A slot enters the count with the first window that reaches it and leaves with the first that
+    starts after it, so a running sum over these two changes gives the count of every window: two rows
+    per slot are sorted, however many windows overlap, and the windows are neither shuffled nor held.
     """
     if size_s % slide_s:
         raise ValueError("window size must be a multiple of the slide")
-    fan = size_s // slide_s
-    t = F.col(ts_seconds)
-    slots = (df.select(F.col(key), (t - F.pmod(t, F.lit(slide_s))).alias("_slot"))
-             .groupBy(key, "_slot").agg(F.count(F.lit(1)).alias("_n")))
-    starts = F.transform(F.sequence(F.lit(0), F.lit(fan - 1)),
-                         lambda i: F.col("_slot") - i * F.lit(slide_s))
-    expanded = slots.select(key, "_n", F.explode(starts).alias("_start"))
-    agg = expanded.groupBy(key, "_start").agg(F.sum("_n").alias(count_col))
-    return agg.select(
+    enters = F.struct((F.col("slot") - F.lit(size_s - slide_s)).alias("_from"), F.col("rows").alias("_change"))
+    leaves = F.struct((F.col("slot") + F.lit(slide_s)).alias("_from"), (-F.col("rows")).alias("_change"))
+    changes = slots.select(key, F.inline(F.array(enters, leaves)))
+    by_time = Window.partitionBy(key).orderBy("_from")
+    # Of two changes at the same time, which share their running sum, only the last has windows before the next change.
+    steps = changes.select(key, "_from", F.sum("_change").over(by_time).alias(count_col), F.lead("_from").over(by_time).alias("_to"))
+    steps = steps.where((F.col(count_col) > 0) & (F.col("_to") > F.col("_from")))
+    starts = F.sequence(F.col("_from"), F.col("_to") - F.lit(slide_s), F.lit(slide_s).cast("bigint"))
+    return steps.select(key, count_col, F.explode(starts).alias("_start")).select(
         key,
         F.timestamp_seconds("_start").alias("window_start"),
         F.timestamp_seconds(F.col("_start") + F.lit(size_s)).alias("window_end"),
-        F.col(count_col).cast("bigint").alias(count_col))
+        F.col(count_col))
+
+
+def sliding_counts(df: DataFrame, key: str, ts_seconds: str, size_s: int, slide_s: int,
+                   count_col: str = "views") -> DataFrame:
+    """Rows per ``key`` and sliding window ``[start, start + size)``, start a multiple of ``slide``.
+
+    Returns ``key, window_start, window_end, count_col`` with epoch-second bounds as timestamps.
+    """
+    return window_counts(slot_counts(df, key, ts_seconds, slide_s), key, size_s, slide_s, count_col)
