@@ -61,3 +61,27 @@ def sliding_counts(df: DataFrame, key: str, ts_seconds: str, size_s: int, slide_
     Returns ``key, window_start, window_end, count_col`` with epoch-second bounds as timestamps.
     """
     return window_counts(slot_counts(df, key, ts_seconds, slide_s), key, size_s, slide_s, count_col)
+
+
+def top_window_counts(df: DataFrame, key: str, ts_seconds: str, size_s: int, slide_s: int, n: int,
+                      count_col: str = "views") -> DataFrame:
+    """The rows of ``sliding_counts`` that can be among the ``n`` highest counts of their window, ties included.
+
+    Every window holds a whole block of about half its length, and a key counts at least as much in the
+    window as in the block. So the block's ``n``-th highest count is a floor for the window's, and what
+    lies below it needn't be sorted. Floors of 1 drop nothing and aren't broadcast.
+    """
+    slots = slot_counts(df, key, ts_seconds, slide_s)
+    block_s = (size_s // slide_s + 1) // 2 * slide_s
+    blocks = slots.groupBy(key, (F.col("slot") - F.pmod("slot", F.lit(block_s))).alias("_block")).agg(F.sum("rows").alias("_floor"))
+    # How many keys have each count gives the n-th highest one without sorting keys.
+    levels = blocks.groupBy("_block", "_floor").agg(F.count(F.lit(1)).alias("_keys"))
+    reached = F.sum("_keys").over(Window.partitionBy("_block").orderBy(F.col("_floor").desc()))
+    floors = (levels.select("_block", "_floor", reached.alias("_reached")).where(F.col("_reached") >= n)
+              .groupBy("_block").agg(F.max("_floor").alias("_floor")).where(F.col("_floor") > 1))
+    counts = window_counts(slots, key, size_s, slide_s, count_col)
+    start = F.unix_seconds("window_start")
+    first_block = start + F.pmod(-start, F.lit(block_s))
+    # A null-safe comparison leaves no filter on the blocks' side, so that both sides read the same shuffled slots.
+    near = counts.join(F.broadcast(floors), first_block.eqNullSafe(F.col("_block")), "left")
+    return near.where(F.col(count_col) >= F.coalesce("_floor", F.lit(1))).select(*counts.columns)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rillet.functions.json import encode_row
 from rillet.functions.time import hour_label
 from rillet.operators.ordered import running_max_before
-from rillet.operators.windows import sliding_counts, top_n
+from rillet.operators.windows import sliding_counts, top_n, top_window_counts
 from rillet.session import ensure_utc
 from rillet.sources.tables import read_table
 
@@ -53,7 +53,7 @@ def item_sliding_view_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def hot_items(views: DataFrame, item: str = "item_id", ts: str = "ts", size_s: int = HOT_WINDOW_S,
               slide_s: int = HOT_SLIDE_S, n: int = HOT_TOP_N) -> DataFrame:
     """Top ``n`` items per sliding window by views, ties by item ascending."""
-    counts = sliding_counts(views, item, ts, size_s, slide_s)
+    counts = top_window_counts(views, item, ts, size_s, slide_s, n)
     ranked = top_n(counts, ["window_start"], [F.col("views").desc(), F.col(item).asc()], n)
     return ranked.select("window_start", "window_end", F.col("rank").cast("int").alias("rank"),
                          item, "views")

@@ -7,7 +7,8 @@ from collections import Counter
 
 import pytest
 
-from rillet.operators.windows import sliding_counts
+from rillet.operators.windows import sliding_counts, top_window_counts
+from rillet.plans.shop import hot_items, leaderboard_text
 
 
 def _rows(seed: int) -> list[tuple]:
@@ -34,3 +35,36 @@ def test_windows_are_not_grouped_or_shuffled_once_they_are_listed(spark):
     counts = sliding_counts(spark.createDataFrame(_rows(0), "item long, ts long"), "item", "ts", 3600, 300)
     above = counts._jdf.queryExecution().executedPlan().toString().split("Generate explode")[0]
     assert "Exchange" not in above and "Aggregate" not in above and "Sort" not in above
+
+
+def _crowded(seed: int) -> list[tuple]:
+    """Five common items among 300 that are seen a few times."""
+    rng = random.Random(seed)
+    return [(rng.randrange(5), rng.randrange(20_000)) for _ in range(1500)] + [(rng.randrange(10, 310), rng.randrange(20_000)) for _ in range(900)]
+
+
+@pytest.mark.parametrize("size,slide,n", [(3600, 300, 3), (900, 300, 2), (600, 600, 1), (1200, 300, 20)])
+def test_counts_that_cannot_rank_are_dropped_and_no_others(spark, size, slide, n):
+    rows = _crowded(n)
+    counts = _counts(rows, size, slide)
+    by_window: dict[int, list[int]] = {}
+    for (_, start), views in counts.items():
+        by_window.setdefault(start, []).append(views)
+    lowest = {start: sorted(views, reverse=True)[:n][-1] for start, views in by_window.items()}
+    left = top_window_counts(spark.createDataFrame(rows, "item long, ts long"), "item", "ts", size, slide, n)
+    got = {(i, s): v for i, s, v in left.selectExpr("item", "unix_seconds(window_start)", "views").collect()}
+    assert got.items() <= counts.items()
+    assert {k for k, views in counts.items() if views >= lowest[k[1]]} <= got.keys()
+    if n == 3:
+        assert len(got) < len(counts) / 4
+
+
+def test_leaderboard_text_equals_brute_force(spark):
+    rows = _crowded(1)
+    by_window: dict[int, list[tuple]] = {}
+    for (item, start), views in _counts(rows, 3600, 300).items():
+        by_window.setdefault(start + 3600, []).append((-views, item))
+    want = {end: "\n".join(f"No{k}: item={item} views={-views}" for k, (views, item) in enumerate(sorted(found)[:3], 1))
+            for end, found in by_window.items()}
+    text = leaderboard_text(hot_items(spark.createDataFrame(rows, "item_id long, ts long")))
+    assert dict(map(tuple, text.selectExpr("unix_seconds(window_end)", "report").collect())) == want
