@@ -68,3 +68,11 @@ def test_leaderboard_text_equals_brute_force(spark):
             for end, found in by_window.items()}
     text = leaderboard_text(hot_items(spark.createDataFrame(rows, "item_id long, ts long")))
     assert dict(map(tuple, text.selectExpr("unix_seconds(window_end)", "report").collect())) == want
+
+
+def test_ranking_reads_the_log_once(spark, tmp_path):
+    spark.createDataFrame(_crowded(2), "item_id long, ts long").write.parquet(str(tmp_path / "views"))
+    top = hot_items(spark.read.parquet(str(tmp_path / "views")))
+    top.collect()
+    final = top._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "ReusedExchange" in final and final.count("FileScan") == 1
