@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from rillet.operators import windows
 from rillet.operators.windows import sliding_counts, top_window_counts
 from rillet.plans.shop import hot_items, leaderboard_text
 
@@ -76,3 +77,30 @@ def test_ranking_reads_the_log_once(spark, tmp_path):
     top.collect()
     final = top._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert "ReusedExchange" in final and final.count("FileScan") == 1
+
+
+def _bursts(seed: int) -> list[tuple]:
+    """Busy hours and a quiet one; items that are popular for minutes only, and 400 that are seen now and then."""
+    rng = random.Random(seed)
+    rows = [(rng.randrange(4), rng.choice([0, 14_400]) + rng.randrange(9000)) for _ in range(3000)]
+    for item in range(4, 40):
+        start = rng.randrange(-1800, 25_000)
+        rows += [(item, start + rng.randrange(1500)) for _ in range(rng.randrange(10, 200))]
+    return rows + [(rng.randrange(100, 500), rng.randrange(25_000)) for _ in range(2500)] + [(None, rng.randrange(9000)) for _ in range(600)]
+
+
+@pytest.mark.parametrize("size,slide,n", [(3600, 300, 3), (1500, 300, 2), (600, 600, 3)])
+def test_slots_that_cannot_rank_are_dropped_before_windows_are_counted(spark, monkeypatch, size, slide, n):
+    rows = _bursts(size)
+    counted = []
+    count = windows.window_counts
+    monkeypatch.setattr(windows, "window_counts", lambda slots, *rest: counted.append(slots) or count(slots, *rest))
+    left = top_window_counts(spark.createDataFrame(rows, "item long, ts long"), "item", "ts", size, slide, n)
+    got = {(i, s): v for i, s, v in left.selectExpr("item", "unix_seconds(window_start)", "views").collect()}
+    counts = _counts(rows, size, slide)
+    by_window: dict[int, list[int]] = {}
+    for (_, start), views in counts.items():
+        by_window.setdefault(start, []).append(views)
+    assert got.items() <= counts.items()
+    assert {k for k, views in counts.items() if views >= sorted(by_window[k[1]], reverse=True)[:n][-1]} <= got.keys()
+    assert counted[0].count() < 0.7 * len({(item, ts // slide) for item, ts in rows})
