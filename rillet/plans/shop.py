@@ -204,8 +204,10 @@ def abandoned_carts(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = _log(spark, base_dir).where(F.col("item_id").isNotNull() & F.col("ts").isNotNull())
     latest = [F.max(F.when(F.col("behavior") == kind, F.col("ts"))).alias(f"_{kind}") for kind in ("cart", "buy", "pv")]
     per_item = rows.groupBy("user_id", "item_id").agg(*latest)
-    end = rows.agg(F.max("ts")).scalar()
-    left = per_item.where((F.col("_cart") <= end - ABANDONED_AFTER_S) & (F.col("_buy").isNull() | (F.col("_buy") < F.col("_cart"))))
+    # The log's end is a day away if any day's last row is: one row per day to compare with.
+    day_ends = rows.groupBy((F.col("ts") - F.pmod("ts", F.lit(86_400))).alias("_day")).agg(F.max("ts").alias("_end"))
+    left = per_item.where(F.col("_buy").isNull() | (F.col("_buy") < F.col("_cart"))).join(
+        F.broadcast(day_ends), F.col("_end") >= F.col("_cart") + ABANDONED_AFTER_S, "left_semi")
     return left.select("user_id", "item_id", F.timestamp_seconds("_cart").alias("carted_at"),
                        F.coalesce(F.col("_pv") > F.col("_cart"), F.lit(False)).alias("viewed_again"))
 
