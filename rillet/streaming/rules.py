@@ -24,6 +24,8 @@ from rillet.streaming.stateful import ship_by_value, use_rocksdb_state
 
 #: Slots that users are dealt over. A query must keep its number across restarts.
 SLOTS = 64
+#: Rows that one value of a slot's state holds at most.
+ROWS_PER_VALUE = 10_000
 
 ACTION = ["at", "action_id", "user_key", "info"]
 RULE = ["at", "rule_seq", "first_action", "second_action", "topic"]
@@ -41,8 +43,16 @@ def judge(actions: pd.DataFrame, rules: pd.DataFrame) -> pd.DataFrame:
 
 def with_held(state, new: pd.DataFrame, order: list[str]) -> pd.DataFrame:
     """The rows that a list state holds and new ones, in an order of whole numbers."""
-    held = pd.DataFrame(list(state.get()) if state.exists() else [], columns=new.columns)
-    return pd.concat([rows for rows in (held, new) if len(rows)] or [new]).astype(dict.fromkeys(order, "int64")).sort_values(order).reset_index(drop=True)
+    held = [pd.DataFrame(dict(zip(new.columns, values))) for values in state.get()] if state.exists() else []
+    return pd.concat([rows for rows in (*held, new) if len(rows)] or [new]).astype(dict.fromkeys(order, "int64")).sort_values(order).reset_index(drop=True)
+
+
+def hold(state, rows: pd.DataFrame) -> None:
+    """Let a list state hold these rows only. A value has a list per column for many rows, as each value costs far more than a row."""
+    state.clear()
+    if len(rows):
+        blocks = (rows.iloc[start:start + ROWS_PER_VALUE].astype(object) for start in range(0, len(rows), ROWS_PER_VALUE))
+        state.put([tuple(block[c].tolist() for c in block) for block in blocks])
 
 
 class ActionsUnderRules(StatefulProcessor):
@@ -50,8 +60,8 @@ class ActionsUnderRules(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.waiting = handle.getListState("waiting", "at long, action_id long, user_key string, info string")
-        self.rules = handle.getListState("rules", "at long, rule_seq long, first_action string, second_action string, topic string")
+        self.waiting = handle.getListState("waiting", "at array<long>, action_id array<long>, user_key array<string>, info array<string>")
+        self.rules = handle.getListState("rules", "at array<long>, rule_seq array<long>, first_action array<string>, second_action array<string>, topic array<string>")
         self.last = handle.getMapState("last_info", "user_key string", "info string")
 
     def _with_previous(self, actions: pd.DataFrame) -> pd.DataFrame:
@@ -73,10 +83,8 @@ class ActionsUnderRules(StatefulProcessor):
             yield judge(self._with_previous(actions[passed]), rules)
         left = actions[~passed]
         ended = int((rules["at"] // 1000 <= watermark_ms).sum()) - 1
-        for state, rows in ((self.waiting, left), (self.rules, rules.iloc[max(ended, 0):])):
-            state.clear()
-            if len(rows):
-                state.put([tuple(row) for row in rows.astype(object).itertuples(index=False)])
+        hold(self.waiting, left)
+        hold(self.rules, rules.iloc[max(ended, 0):])
         for timer in list(self.handle.listTimers()):
             self.handle.deleteTimer(timer)
         if len(left):

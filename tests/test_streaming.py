@@ -380,6 +380,36 @@ def test_rules_change_while_actions_stream_in(spark, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "out")).toPandas(), want)
 
 
+def test_waiting_rows_share_few_state_values(monkeypatch):
+    """Each value of a list state is encoded by itself, so a slot packs its rows; odd texts and rows on a block's edge come back whole."""
+    import pandas as pd
+    from rillet.streaming import rules as module
+
+    class Held:
+        values = []
+
+        def exists(self):
+            return bool(self.values)
+
+        def get(self):
+            return iter(self.values)
+
+        def put(self, values):
+            self.values = values
+
+        def clear(self):
+            self.values = []
+
+    monkeypatch.setattr(module, "ROWS_PER_VALUE", 4)
+    for count in (0, 1, 4, 9):
+        rows = pd.DataFrame({"at": range(count, 0, -1), "action_id": range(count), "user_key": ["", None, "u"] * 3 if count == 9 else ["u"] * count, "info": ["x"] * count})
+        state = Held()
+        module.hold(state, rows)
+        assert len(state.values) == -(-count // 4)
+        again = module.with_held(state, rows.iloc[:0], ["at", "action_id"])
+        assert list(again.itertuples(index=False, name=None)) == sorted(rows.itertuples(index=False, name=None))
+
+
 def test_interval_join_of_two_streams_drops_old_state(spark, tmp_path):
     from rillet.plans import trades
     from rillet.streaming.joins import stream_interval_join
