purchase_count_distribution: change shoppers' counts without pandas

Symptom: Keeping the purchase counts current spent nearly all its CPU time in the Python workers.
Evidence: For each shopper, one or two rows were turned into a pandas frame and a new frame was built for the output; the state was asked whether it exists and then read.
Fix: The processor takes and returns plain rows, and reads the state once. Purchases without a shopper now also count as one group within a batch.
Effect: at 1 GB of input CPU 1988 -> 1031 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 9808 -> 5528 s, shuffle 0.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 2.61 -> 2.61 GB, longest task 62 -> 60 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 1 GB of input CPU 2116 -> 1207 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -5,8 +5,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
@@ -20,12 +19,13 @@ class CountChanges(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.sent = handle.getValueState("sent", "n long")
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        before = self.sent.get()[0] if self.sent.exists() else 0
-        now = before + sum(len(batch) for batch in rows)
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        (before,) = self.sent.get() or (0,)
+        now = before + sum(1 for _ in rows)
         self.sent.update((now,))
-        changes = [(key[0], before, -1), (key[0], now, 1)]
-        yield pd.DataFrame(changes if before else changes[1:], columns=["user_id", "purchases", "change"])
+        if before:
+            yield Row(user_id=key[0], purchases=before, change=-1)
+        yield Row(user_id=key[0], purchases=now, change=1)
 
     def close(self) -> None:
         pass
@@ -39,7 +39,7 @@ def purchase_count_changes(behavior: DataFrame) -> DataFrame:
     use_rocksdb_state(behavior.sparkSession)
     ship_by_value(sys.modules[__name__])
     bought = behavior.where("behavior = 'buy'").dropDuplicates().select("user_id")
-    return bought.groupBy("user_id").transformWithStateInPandas(
+    return bought.groupBy("user_id").transformWithState(
         statefulProcessor=CountChanges(), outputStructType="user_id long, purchases long, change long", outputMode="Append", timeMode="None")
 
 

@@ -16,7 +16,7 @@ from rillet.plans.lockouts import lockouts
 from rillet.plans.trends import best_split, median_slope
 from rillet.sources.framed import FramedLines, frame, frames
 from rillet.streaming.replay import folder_stream, run_available
-from rillet.streaming.retractions import purchase_count_changes, shoppers_by_purchases
+from rillet.streaming.retractions import CountChanges, purchase_count_changes, shoppers_by_purchases
 
 LINES = ["", " ", "a\tb", "two\nlines\r\n", "12 3\t", "é日本\u0000", "x" * 3_000_000]
 
@@ -110,3 +110,38 @@ def test_withdrawn_and_added_rows_give_the_table(spark, tmp_path):
     changes = spark.read.parquet(str(tmp_path / "out"))
     assert sorted((r.purchases, r.change) for r in changes.where("user_id = 2").collect()) == [(1, -1), (1, 1), (2, 1)]
     assert sorted(map(tuple, shoppers_by_purchases(changes).collect())) == [(2, 2), (3, 1)]
+
+
+def test_a_count_change_takes_one_read_and_one_write_of_state():
+    """Each call on a key's state is a message to another process, which costs more than the counting."""
+    calls = []
+
+    class Sent:
+        value = None
+
+        def __getattr__(self, name):
+            return lambda *new: calls.append(name)
+
+        def get(self):
+            calls.append("get")
+            return self.value
+
+        def update(self, value):
+            calls.append("update")
+            self.value = value
+
+    counts = CountChanges()
+    counts.sent = Sent()
+    first, second = (list(counts.handleInputRows((None,), iter(["row"] * n), None)) for n in (2, 1))
+    assert [tuple(row) for row in first + second] == [(None, 2, 1), (None, 2, -1), (None, 3, 1)]
+    assert calls == ["get", "update"] * 2
+
+
+def test_purchases_without_a_shopper_are_counted_together(spark, tmp_path):
+    schema = "user_id long, item_id long, behavior string"
+    rows = [(None, 1, "buy"), (None, 1, "buy"), (None, None, "buy"), (7, None, "buy"), (7, 1, None), (2**60 + 1, 1, "buy")]
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(tmp_path / "in"))
+    changes = purchase_count_changes(folder_stream(spark, str(tmp_path / "in"), spark.createDataFrame(rows, schema)))
+    run_available(changes.writeStream.format("parquet").option("path", str(tmp_path / "out"))
+                  .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
+    assert {tuple(row) for row in spark.read.parquet(str(tmp_path / "out")).collect()} == {(None, 2, 1), (7, 1, 1), (2**60 + 1, 1, 1)}
