@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _B = "__order_bucket"
+#: Column of rows that ``by_bucket`` has dealt out.
+PLACE = "__place"
 
 
 def _cols(cs) -> list[Column]:
@@ -90,12 +92,39 @@ def prefix_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], value,
     return prefix_sums(df, keys, order, {out: value}, bucket, exclusive)
 
 
+def by_bucket(df: DataFrame, bucket: Column) -> DataFrame:
+    """Bring the rows of each bucket into one partition, and name the bucket in the column ``PLACE``.
+
+    There are four times the partitions that the session has for shuffles: whole buckets spread less evenly than single
+    rows, and each row is going to unfold into many."""
+    n = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.withColumn(PLACE, bucket).repartition(n, PLACE)
+
+
 def prefix_count(df: DataFrame, keys: Sequence[str], order: Sequence[str], out: str,
                  bucket: Column) -> DataFrame:
-    """1-based position of each row within its key along ``order`` (a skew-safe ``row_number``)."""
+    """1-based position of each row within its key along ``order`` (a skew-safe ``row_number``).
+
+    If ``df`` comes from rows that ``by_bucket`` dealt out by the same ``bucket``, its rows aren't moved again. This pays
+    where they have unfolded into many since, such as documents into words.
+    """
+    if PLACE in df.columns:
+        return _count_in_place(df, keys, order, out, bucket)
     return prefix_sum(df, keys, order, F.lit(1).cast("long"), out, bucket)
 
 
+def _count_in_place(df: DataFrame, keys: Sequence[str], order: Sequence[str], out: str, bucket: Column) -> DataFrame:
+    """Put a row with the count of all earlier buckets before each bucket's rows of a key, and add up from there."""
+    base = df.withColumn(_B, bucket)
+    earlier = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    starts = base.groupBy(PLACE, _B, *keys).agg(F.count(F.lit(1)).alias("__n")).withColumn("__before", F.sum("__n").over(earlier))
+    starts = by_bucket(starts.where("__before > 0").drop("__n", PLACE), F.col(_B))
+    w = Window.partitionBy(*keys, PLACE, _B).orderBy(F.col("__before").desc_nulls_last(), *_cols(order))
+    rows = base.unionByName(starts, allowMissingColumns=True).withColumn(
+        out, F.sum(F.coalesce("__before", F.lit(1))).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return rows.where(F.col("__before").isNull()).withColumn(out, F.when(F.col(_B).isNotNull(), F.col(out))).drop("__before", _B, PLACE)
+
+
 def previous_row(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str],
                  bucket: Column, prefix: str = "prev_") -> DataFrame:
     """Add ``prev_<c>`` for each ``c`` in ``cols``: the values of the key's previous row along

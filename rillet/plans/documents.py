@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.text import ascii_words, split_keep, tuple_text, whitespace_tokens
-from rillet.operators.ordered import arrival_bucket, prefix_count
+from rillet.operators.ordered import PLACE, arrival_bucket, by_bucket, prefix_count
 from rillet.session import ensure_utc
 from rillet.sources.tables import read_table
 
-# Documents per order bucket of the occurrence numbering (bounds one task's share of a hot word).
-DOC_BUCKET = 100_000
+# Documents per order bucket of the occurrence numbering. A bucket's words are numbered in one task.
+DOC_BUCKET = 1_000
 
 
 def _docs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -51,12 +51,14 @@ def word_occurrence_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each white-space token with its position and its running occurrence number in text order.
 
     Text order is doc_id, then position; numbering runs per word over document buckets, so a word
-    as common as "the" still spreads over many tasks.
+    as common as "the" still spreads over many tasks. Documents are brought together by bucket before
+    they are split, as their text is much smaller than a row per word.
     """
-    toks = _docs(spark, base_dir).select(
-        "doc_id", F.posexplode(whitespace_tokens("text")).alias("pos0", "word"))
-    toks = toks.select("doc_id", (F.col("pos0") + 1).cast("int").alias("position"), "word")
-    out = prefix_count(toks, ["word"], ["doc_id", "position"], "occurrence", arrival_bucket("doc_id", DOC_BUCKET))
+    bucket = arrival_bucket("doc_id", DOC_BUCKET)
+    toks = by_bucket(_docs(spark, base_dir), bucket).select(
+        PLACE, "doc_id", F.posexplode(whitespace_tokens("text")).alias("pos0", "word"))
+    toks = toks.select(PLACE, "doc_id", (F.col("pos0") + 1).cast("int").alias("position"), "word")
+    out = prefix_count(toks, ["word"], ["doc_id", "position"], "occurrence", bucket)
     return out.select("doc_id", "position", "word", F.col("occurrence").cast("bigint").alias("occurrence"))
 
 

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rillet.operators.ordered import arrival_bucket, prefix_count, prefix_sum, previous_row, running_max_before
+from rillet.operators.ordered import arrival_bucket, by_bucket, prefix_count, prefix_sum, previous_row, running_max_before
 
 
 @pytest.fixture(scope="module")
@@ -62,3 +62,28 @@ def test_running_max_before_global(rows, width):
     w = Window.orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     want = rows.withColumn("m", F.max("value").over(w))
     assert got.select("seq", "m").exceptAll(want.select("seq", "m")).count() == 0
+
+
+@pytest.mark.parametrize("width", [1, 7, 1000])
+def test_rows_dealt_out_by_bucket_are_numbered_in_place(spark, width):
+    # Texts made up for the test: none, empty, only spaces, one word many times, and words shared by far documents.
+    texts = [None, "", "  ", "a a a b", "a", "b c a", "A a\tb", "é a"] * 5
+    docs = spark.createDataFrame([(i * 3 - 20, text) for i, text in enumerate(texts)] + [(None, "a b")], "doc long, text string")
+
+    def words(df):
+        return df.select("*", F.posexplode(F.split("text", r"\s+")).alias("pos", "word")).drop("text").withColumn("word", F.nullif("word", F.lit("c")))
+
+    bucket = arrival_bucket("doc", width)
+    got = prefix_count(words(by_bucket(docs, bucket)), ["word"], ["doc", "pos"], "n", bucket)
+    want = prefix_count(words(docs), ["word"], ["doc", "pos"], "n", bucket)
+    assert got.columns == want.columns and got.schema["n"].dataType == want.schema["n"].dataType
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_word_numbering_moves_documents_not_words(spark, tmp_path):
+    from rillet.plans.documents import word_occurrence_numbers
+    spark.createDataFrame([(1, "a b a"), (2500, "b a"), (2500, "b a")], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    numbered = word_occurrence_numbers(spark, str(tmp_path))
+    assert sorted(row.occurrence for row in numbered.where("word = 'a'").collect()) == [1, 2, 3, 4]
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan.split("Generate")[0] and "Join" not in plan
